@@ -63,3 +63,23 @@ def read_rank_state(spark: SparkSession, path: str) -> DataFrame:
     """Load a saved rank state folder (text lines) as ``title, rank, links``; bad lines dropped."""
     parsed = parse_rank_state_lines(spark.read.text(path))
     return parsed.where(F.col("reason").isNull()).select("title", "rank", "links")
+
+
+def read_counts_tsv(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Read ``key TAB n`` lines back as ``key, n`` (the key may itself hold TABs)."""
+    lines = spark.read.text(path)
+    pattern = r"^(.*)\t(-?[0-9]+)\z"
+    return lines.select(
+        F.regexp_extract("value", pattern, 1).alias(key),
+        F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"),
+    )
+
+
+def read_counts_tuple(spark: SparkSession, path: str, key: str = "word") -> DataFrame:
+    """Read ``(key,n)`` lines back as ``key, n`` (the key may hold commas)."""
+    lines = spark.read.text(path)
+    pattern = r"^\((.*),(-?[0-9]+)\)\z"
+    return lines.select(
+        F.regexp_extract("value", pattern, 1).alias(key),
+        F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"),
+    )
