@@ -13,3 +13,19 @@ link and rank tables, and runs the batch and streaming jobs built on them:
 """
 
 __all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming", "session"]
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers inside the task closure.
+
+    Executors then need no installed copy of the package to run its pandas UDFs
+    and stateful stream functions.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
