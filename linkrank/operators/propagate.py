@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_root, shuffle_partitions
+from linkrank.session import checkpoint_laid_out, checkpoint_root, shuffle_partitions
 
 # Edges per salt slice of one key; a key with more edges is split across tasks.
 DEFAULT_PER_SLICE = 1 << 20
@@ -42,6 +42,8 @@ class SaltedEdges:
 
     def values_by_slice(self, values: DataFrame, value_cols: list[str]) -> DataFrame:
         """Copy each key's value row once per salt slice of that key."""
+        if self.hot_rows == 0:
+            return values.select(self.key, F.lit(0).alias("salt"), *value_cols)
         hot = maybe_broadcast(self.hot, self.hot_rows)
         joined = values.join(hot, on=self.key, how="left")
         n = F.coalesce(F.col("salts"), F.lit(1))
@@ -61,27 +63,30 @@ class SaltedEdges:
 
 
 def salt_edges(edges: DataFrame, key: str, target: str, weight: str | None = None,
-               per_slice: int = DEFAULT_PER_SLICE) -> SaltedEdges:
+               per_slice: int = DEFAULT_PER_SLICE, degree: DataFrame | None = None) -> SaltedEdges:
     """Lay out ``edges`` for repeated propagation from ``key`` to ``target``.
 
-    The result is checkpointed into the session's checkpoint folder, which both
-    cuts the lineage and survives the loss of executors.
+    ``degree`` (``key, degree``) may be given when it is already known; otherwise
+    it is counted.  The result is checkpointed into the session's checkpoint
+    folder, which both cuts the lineage and survives the loss of executors.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     parts = shuffle_partitions(spark)
     w = F.col(weight) if weight else F.lit(1.0)
     base = edges.select(F.col(key), F.col(target), w.cast("double").alias("weight"))
-    degree = base.groupBy(key).agg(F.count(F.lit(1)).alias("degree"))
+    if degree is None:
+        degree = base.groupBy(key).agg(F.count(F.lit(1)).alias("degree"))
     hot = degree.where(F.col("degree") > per_slice).select(
         key, F.ceil(F.col("degree") / F.lit(per_slice)).cast("int").alias("salts")
     ).checkpoint()
     hot_rows = hot.count()
-    salted = base.join(maybe_broadcast(hot, hot_rows), on=key, how="left").select(
-        key,
-        F.pmod(F.xxhash64(F.col(target)), F.coalesce(F.col("salts"), F.lit(1)).cast("bigint")).cast("int").alias("salt"),
-        target,
-        "weight",
-    )
-    laid_out = salted.repartition(parts, key, "salt").sortWithinPartitions(key, "salt").checkpoint()
+    if hot_rows == 0:
+        salted = base.select(key, F.lit(0).alias("salt"), target, "weight")
+    else:
+        salts = F.coalesce(F.col("salts"), F.lit(1)).cast("bigint")
+        salted = base.join(maybe_broadcast(hot, hot_rows), on=key, how="left").select(
+            key, F.pmod(F.xxhash64(F.col(target)), salts).cast("int").alias("salt"), target, "weight"
+        )
+    laid_out = checkpoint_laid_out(salted.repartition(parts, key, "salt").sortWithinPartitions(key, "salt"))
     return SaltedEdges(edges=laid_out, hot=hot, hot_rows=hot_rows, key=key, target=target)

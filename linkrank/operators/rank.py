@@ -21,10 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from linkrank.operators.propagate import DEFAULT_PER_SLICE, SaltedEdges, salt_edges
-from linkrank.session import checkpoint_root, shuffle_partitions
+from linkrank.session import checkpoint_laid_out, checkpoint_root, path_exists, shuffle_partitions
 
 DAMPING = 0.85
 INITIAL_RANK = 1.0
@@ -44,17 +43,16 @@ def build_rank_graph(adj: DataFrame, per_slice: int = DEFAULT_PER_SLICE) -> Rank
     spark = adj.sparkSession
     checkpoint_root(spark)
     parts = shuffle_partitions(spark)
-    adj_laid = adj.select("title", "links").repartition(parts, "title").checkpoint()
+    adj_laid = checkpoint_laid_out(adj.select("title", "links").repartition(parts, "title"))
     edges = adj_laid.where(F.size("links") > 0).select(
         F.col("title").alias("src"),
         F.explode("links").alias("dst"),
         (F.lit(1.0) / F.size("links")).alias("weight"),
     )
-    salted = salt_edges(edges, key="src", target="dst", weight="weight", per_slice=per_slice)
+    degree = adj_laid.select(F.col("title").alias("src"), F.size("links").alias("degree"))
+    salted = salt_edges(edges, key="src", target="dst", weight="weight", per_slice=per_slice, degree=degree)
     targets = salted.edges.select(F.col("dst").alias("title"))
-    nodes = (
-        adj_laid.select("title").unionByName(targets).distinct().repartition(parts, "title").checkpoint()
-    )
+    nodes = checkpoint_laid_out(adj_laid.select("title").unionByName(targets).distinct().repartition(parts, "title"))
     return RankGraph(adjacency=adj_laid, nodes=nodes, edges=salted)
 
 
@@ -99,11 +97,7 @@ class RoundStore:
         return f"{self.path}/iteration={k}"
 
     def has(self, k: int) -> bool:
-        try:
-            self.spark.read.text(f"{self.round_path(k)}/_SUCCESS").limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, f"{self.round_path(k)}/_SUCCESS")
 
     def write(self, k: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.round_path(k))

@@ -42,16 +42,19 @@ def tag_text(lines: Column, tag: str) -> Column:
     return F.transform(_tagged(lines, tag), lambda line: F.substring(line, len(tag) + 2, 1 << 30))
 
 
-def split_revisions(value: Column) -> Column:
-    """array<array<string>>: the record's lines grouped into revisions."""
-    lines = lines_lf(value)
-    heads = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: first_token(F.get(lines, i)) == "REVISION")
+def split_revisions(lines: Column, heads: Column) -> Column:
+    """array<array<string>>: the lines grouped into revisions, one per header index."""
     return F.transform(
         heads,
         lambda p, j: F.slice(lines, p + 1, F.coalesce(F.get(heads, j + 1), F.size(lines)) - p),
     )
 
 
+def header_positions(lines: Column) -> Column:
+    """array<int>: 0-based indexes of the lines tagged exactly ``REVISION``."""
+    return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: first_token(F.get(lines, i)) == "REVISION")
+
+
 def parse_revisions_wide(records: DataFrame) -> DataFrame:
     """Every revision of every record, with its lines kept for further extraction.
 
@@ -59,14 +62,20 @@ def parse_revisions_wide(records: DataFrame) -> DataFrame:
     article_id, rev_id, title, ts_raw, user_name, editor (token 6), links, rev_lines.
     ``links`` is null without a ``MAIN`` line and ``[]`` for a bare one; several
     ``MAIN`` lines are concatenated.
+
+    Intermediate arrays (lines, header positions, header tokens) are projected
+    as columns of their own so each is computed once per row.
     """
-    exploded = records.select(
+    lined = records.select("record_id", "file_name", lines_lf(F.col("value")).alias("lines"))
+    headed = lined.select("record_id", "file_name", "lines", header_positions(F.col("lines")).alias("heads"))
+    exploded = headed.select(
         "record_id",
         "file_name",
-        F.posexplode(split_revisions(F.col("value"))).alias("rev_pos", "rev_lines"),
+        F.posexplode(split_revisions(F.col("lines"), F.col("heads"))).alias("rev_pos", "rev_lines"),
     )
-    header = F.split(F.col("rev_lines").getItem(0), " ", -1)
-    return exploded.where(F.size(header) >= 4).select(
+    tokened = exploded.select("*", F.split(F.col("rev_lines").getItem(0), " ", -1).alias("header"))
+    header = F.col("header")
+    return tokened.where(F.size(header) >= 4).select(
         "record_id",
         "file_name",
         "rev_pos",

@@ -13,8 +13,21 @@ from linkrank.sources.tables import read_table
 DUMP = "revision_dump"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large dump is read as many splits and is left alone; only a scan with
+    fewer splits than the cluster's parallelism (a small file of few row groups)
+    is spread by a round-robin shuffle, so parsing uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, DUMP).select("record_id", "file_name", "value")
+    return spread(read_table(spark, tables_dir, DUMP).select("record_id", "file_name", "value"))
 
 
 def wide_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators import links as L
 from linkrank.plans.dump import occurrences
 from linkrank.plans.ranking import pagerank_rounds
-from linkrank.session import scratch_dir
+from linkrank.session import checkpoint_root, scratch_dir
 from linkrank.sinks.text import link_list_lines as format_link_lists
 from linkrank.sinks.text import rank_state_lines as format_rank_state
 from linkrank.sinks.text import write_lines
@@ -27,7 +27,8 @@ def link_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
     Saved as ``title TAB link,link,`` lines, one per title.
     """
-    adj = link_list_table(spark, tables_dir)
+    checkpoint_root(spark)
+    adj = link_list_table(spark, tables_dir).checkpoint()
     write_lines(format_link_lists(adj), _out(spark, out_dir, "link-lists"))
     return adj
 

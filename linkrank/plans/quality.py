@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import first_token, lines_lf
-from linkrank.plans.dump import dump_records, occurrences, union_adjacency, wide_revisions
+from linkrank.operators import links as L
+from linkrank.plans.dump import dump_records, wide_revisions
+from linkrank.session import checkpoint_root
 
 BLANK_REGEX = r"^\s*\z"
 
@@ -64,11 +66,12 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of link-graph size figures, each computed by a distributed aggregate."""
-    revs = wide_revisions(spark, tables_dir)
-    occ = occurrences(spark, tables_dir)
+    checkpoint_root(spark)
+    revs = wide_revisions(spark, tables_dir).select("title", "links").checkpoint()
+    occ = L.link_occurrences(revs)
     links = occ.where(F.col("dst").isNotNull())
     edges = links.select("src", "dst").distinct()
-    adj = union_adjacency(spark, tables_dir)
+    adj = L.adjacency(occ)
     titles = adj.select("title").unionByName(edges.select(F.col("dst").alias("title"))).distinct()
     figures = [
         revs.agg(F.count(F.lit(1)).alias("v")).select(F.lit("revisions").alias("k"), "v"),

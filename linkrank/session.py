@@ -42,3 +42,30 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system directly (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
+def checkpoint_laid_out(df):
+    """Checkpoint ``df`` keeping its hash partitioning visible to later plans.
+
+    An adaptive plan reports its output partitioning as unknown, so a checkpoint
+    taken from it would make every later join shuffle the data again.  The
+    layout is therefore planned without adaptive execution; the setting is put
+    back right after.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, before)
