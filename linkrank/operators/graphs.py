@@ -86,8 +86,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def hits(edges: DataFrame, rounds: int = 20, per_slice: int = DEFAULT_PER_SLICE) -> DataFrame:
     """Hub and authority scores, ``title, hub, authority``, normalized each round.
 
-    Edges are laid out twice -- by source for the hub step and by target for the
-    authority step -- so neither step shuffles edges.
+    Edges are laid out twice -- by source for the authority step and by target
+    for the hub step -- so neither step shuffles edges.  Each round saves the raw
+    authority and hub vectors and reads both Euclidean norms back as two scalars
+    from one aggregate; the division is applied when the next round reads them.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -96,23 +98,25 @@ def hits(edges: DataFrame, rounds: int = 20, per_slice: int = DEFAULT_PER_SLICE)
     by_dst = salt_edges(e, key="dst", target="src", per_slice=per_slice)
     nodes = e.select(F.col("src").alias("title")).unionByName(e.select(F.col("dst").alias("title"))).distinct()
     nodes = nodes.checkpoint()
-    scores = nodes.select("title", F.lit(1.0).alias("hub"), F.lit(1.0).alias("authority")).checkpoint()
-
-    def normalized(df: DataFrame, col: str) -> DataFrame:
-        norm = df.agg(F.sqrt(F.sum(F.col(col) * F.col(col)))).first()[0] or 0.0
-        return df if norm == 0.0 else df.withColumn(col, F.col(col) / F.lit(norm))
-
+    hub = nodes.select("title", F.lit(1.0).alias("hub"))
+    auth = None
     for _ in range(rounds):
-        auth = by_src.propagate(scores.select(F.col("title").alias("src"), "hub"), "hub", "authority")
-        auth = nodes.join(auth.withColumnRenamed("dst", "title"), on="title", how="left").select(
+        sent = by_src.propagate(hub.select(F.col("title").alias("src"), "hub"), "hub", "authority")
+        auth = nodes.join(sent.withColumnRenamed("dst", "title"), on="title", how="left").select(
             "title", F.coalesce("authority", F.lit(0.0)).alias("authority")
         ).checkpoint()
-        hub = by_dst.propagate(auth.select(F.col("title").alias("dst"), "authority"), "authority", "hub")
-        hub = nodes.join(hub.withColumnRenamed("src", "title"), on="title", how="left").select(
-            "title", F.coalesce("hub", F.lit(0.0)).alias("hub")
+        back = by_dst.propagate(auth.select(F.col("title").alias("dst"), "authority"), "authority", "hub")
+        raw = auth.join(back.withColumnRenamed("src", "title"), on="title", how="left").select(
+            "title", "authority", F.coalesce("hub", F.lit(0.0)).alias("hub")
         ).checkpoint()
-        scores = normalized(hub, "hub").join(normalized(auth, "authority"), on="title").checkpoint()
-    return scores.select("title", "hub", "authority")
+        norms = raw.agg(F.sqrt(F.sum(F.col("hub") * F.col("hub"))).alias("h"),
+                        F.sqrt(F.sum(F.col("authority") * F.col("authority"))).alias("a")).first()
+        nh = norms["h"] or 0.0
+        na = norms["a"] or 0.0
+        hub = raw.select("title", (F.col("hub") / F.lit(nh) if nh else F.col("hub")).alias("hub"),
+                         (F.col("authority") / F.lit(na) if na else F.col("authority")).alias("authority"))
+        auth = hub
+    return hub.select("title", "hub", "authority")
 
 
 def triangles_per_node(edges: DataFrame) -> DataFrame:

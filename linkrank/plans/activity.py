@@ -94,20 +94,18 @@ def article_title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: distinct titles and revisions carrying it."""
-    revs = unique_revisions(spark, tables_dir)
+    revs = unique_revisions(spark, tables_dir, categories=tag_tokens(F.col("rev_lines"), "CATEGORY"))
     cats = revs.select(
-        "title", F.explode(F.array_distinct(F.coalesce(tag_tokens(F.col("rev_lines"), "CATEGORY"),
-                                                        F.array().cast("array<string>")))).alias("category")
+        "title", F.explode(F.array_distinct(F.coalesce("categories", F.array().cast("array<string>")))).alias("category")
     )
     return cats.groupBy("category").agg(F.count_distinct("title").alias("pages"), F.count(F.lit(1)).alias("revisions"))
 
 
 def external_link_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per external host (lower case): link occurrences and distinct linking titles."""
-    revs = unique_revisions(spark, tables_dir)
+    revs = unique_revisions(spark, tables_dir, externals=tag_tokens(F.col("rev_lines"), "EXTERNAL"))
     toks = revs.select(
-        "title", F.explode(F.coalesce(tag_tokens(F.col("rev_lines"), "EXTERNAL"),
-                                       F.array().cast("array<string>"))).alias("url")
+        "title", F.explode(F.coalesce("externals", F.array().cast("array<string>"))).alias("url")
     ).where(F.col("url").contains("://"))
     hosts = toks.select("title", F.lower(F.regexp_extract("url", r"://([^/]*)", 1)).alias("host"))
     return hosts.groupBy("host").agg(F.count(F.lit(1)).alias("links"), F.count_distinct("title").alias("pages"))
@@ -115,8 +113,8 @@ def external_link_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case-folded (NFC, then lower case) token counts of edit comments."""
-    revs = unique_revisions(spark, tables_dir)
-    comments = revs.select("rev_id", F.explode(tag_text(F.col("rev_lines"), "COMMENT")).alias("comment"))
+    revs = unique_revisions(spark, tables_dir, comments=tag_text(F.col("rev_lines"), "COMMENT"))
+    comments = revs.select("rev_id", F.explode("comments").alias("comment"))
     toks = comments.select("rev_id", F.explode(whitespace_tokens("comment")).alias("raw"))
     # Fold each distinct (revision, token) once, then weigh by its count.
     per = toks.groupBy("rev_id", "raw").agg(F.count(F.lit(1)).alias("n"))

@@ -34,9 +34,20 @@ def wide_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.parse_revisions_wide(dump_records(spark, tables_dir))
 
 
-def unique_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revisions once per rev_id (the copy with the smallest record_id), with epoch_ms."""
-    first = R.first_copy_per_rev_id(wide_revisions(spark, tables_dir))
+BASE_COLUMNS = ["record_id", "rev_pos", "article_id", "title", "ts_raw", "editor"]
+
+
+def unique_revisions(spark: SparkSession, tables_dir: str, **extra) -> DataFrame:
+    """Revisions once per rev_id (the copy with the smallest record_id), with epoch_ms.
+
+    Only the header fields travel through the deduplicating shuffle, plus the
+    ``extra`` columns asked for (name=expression over the parsed revision, e.g.
+    its category tokens), which are extracted before the shuffle so the
+    revision text itself never moves.
+    """
+    wide = wide_revisions(spark, tables_dir)
+    slim = wide.select("rev_id", *BASE_COLUMNS, *[expr.alias(name) for name, expr in extra.items()])
+    first = R.first_copy_per_rev_id(slim)
     return first.withColumn("epoch_ms", parse_iso8601_ms("ts_raw"))
 
 

@@ -8,10 +8,11 @@ has arrived), then reads the table the stream maintains.  Passing the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
+from linkrank.operators.ordered import lag_in_time_order
 from linkrank.operators.rank import attach_links, build_rank_graph, rank_step
 from linkrank.plans.dump import union_adjacency
 from linkrank.plans.feed import FEED, FEED_COLUMNS, read_feed
@@ -93,10 +94,12 @@ def stream_latest_links_upsert(spark: SparkSession, tables_dir: str, base: str |
 
 def link_churn(candidates: DataFrame) -> DataFrame:
     """Links added and removed by each revision against the article's previous one."""
-    w = Window.partitionBy("article_id").orderBy("epoch_ms", "rev_id")
     cur = F.array_distinct("links")
-    prev = F.coalesce(F.lag(cur).over(w), F.array().cast("array<string>"))
-    staged = candidates.select("rev_id", "article_id", cur.alias("cur"), prev.alias("prev"))
+    with_prev = lag_in_time_order(candidates.select("rev_id", "article_id", "epoch_ms", "links"),
+                                  "article_id", "epoch_ms", "rev_id", cur, "prev")
+    staged = with_prev.select(
+        "rev_id", "article_id", cur.alias("cur"), F.coalesce("prev", F.array().cast("array<string>")).alias("prev")
+    )
     return staged.select(
         "rev_id", "article_id",
         F.array_sort(F.array_except("cur", "prev")).alias("added"),
