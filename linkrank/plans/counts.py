@@ -13,6 +13,29 @@ from linkrank.sinks.text import counts_tsv_lines, counts_tuple_lines, sorted_sha
 from linkrank.sources.text import read_counts_tsv, read_counts_tuple
 
 
+# Reference SQL (DuckDB) for the word counts: runs of characters other than
+# space, TAB, LF, CR and form feed, counted over every record.
+WORD_COUNTS_SQL = r"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM revision_dump)
+GROUP BY word
+"""
+
+# Reference SQL (DuckDB) for revision header lines per article id: lines split at
+# CR LF, LF or CR, a final terminator starting no further line.
+REVISION_COUNTS_SQL = r"""
+WITH parts AS (
+  SELECT regexp_split_to_array(value, '\r\n|\n|\r') AS p, regexp_matches(value, '[\r\n]$') AS ends
+  FROM revision_dump),
+lines AS (
+  SELECT unnest(CASE WHEN ends THEN list_slice(p, 1, len(p) - 1) ELSE p END) AS line FROM parts)
+SELECT string_split(line, ' ')[2] AS article_id, count(*) AS n
+FROM lines
+WHERE string_split(line, ' ')[1] = 'REVISION' AND len(string_split(line, ' ')) >= 2
+GROUP BY 1
+"""
+
+
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return (out_dir or scratch_dir(spark, label)).rstrip("/")
 

@@ -17,6 +17,14 @@ FEED_COLUMNS = ["rev_id", "event_id", "article_id", "title", "ts_raw", "epoch_ms
                 "arrival_ts"]
 
 
+# Reference SQL (DuckDB) for the feed's arrival times as floored epoch
+# milliseconds and UTC text.
+TIMESTAMP_ISO_UTC_SQL = r"""
+SELECT event_id, ms AS epoch_ms, strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%SZ') AS iso_utc
+FROM (SELECT event_id, floor(epoch_us(arrival_ts) / 1000)::BIGINT AS ms FROM revision_feed)
+"""
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED)
 

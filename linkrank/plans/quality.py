@@ -15,6 +15,16 @@ from linkrank.session import checkpoint_root
 BLANK_REGEX = r"^\s*\z"
 
 
+# Reference SQL (DuckDB) for repeated record texts, blank records left out.
+DUPLICATE_RECORDS_SQL = r"""
+SELECT min(record_id) AS first_record_id, count(*) AS copies, list_sort(list_distinct(list(file_name))) AS files
+FROM revision_dump
+WHERE NOT regexp_full_match(value, '[\s\x0B]*')
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
+
 def malformed_reasons(records: DataFrame) -> DataFrame:
     """``record_id, file_name, reason`` for every problem of every record.
 

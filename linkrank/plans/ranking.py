@@ -220,6 +220,32 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tolerance: float =
 
 SNAPSHOT = "rank_snapshot"
 
+# Reference SQL (DuckDB) for the well-formed lines of a saved rank state and the
+# shares they send along their links in one round.
+RANK_STATE_SQL = r"""
+WITH f AS (
+  SELECT string_split(regexp_replace(value, '\r$', ''), chr(9)) AS t FROM rank_snapshot)
+SELECT t[1] AS title, CAST(t[2] AS DOUBLE) AS rank,
+       list_sort(list_distinct(regexp_extract_all(coalesce(t[3], ''), '\S+'))) AS links
+FROM f
+WHERE t[1] <> '' AND len(t) >= 2
+  AND regexp_full_match(t[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+"""
+
+RANK_INFLOW_SQL = r"""
+WITH f AS (
+  SELECT string_split(regexp_replace(value, '\r$', ''), chr(9)) AS t FROM rank_snapshot),
+s AS (
+  SELECT t[1] AS title, CAST(t[2] AS DOUBLE) AS rank,
+         list_distinct(regexp_extract_all(coalesce(t[3], ''), '\S+')) AS links
+  FROM f
+  WHERE t[1] <> '' AND len(t) >= 2
+    AND regexp_full_match(t[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+SELECT dst AS title, sum(share) AS inflow
+FROM (SELECT unnest(links) AS dst, rank / len(links) AS share FROM s WHERE len(links) > 0)
+GROUP BY dst
+"""
+
 
 def snapshot_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_rank_state_lines(read_table(spark, tables_dir, SNAPSHOT))
