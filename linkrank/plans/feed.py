@@ -67,12 +67,12 @@ def timestamp_iso_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_titles_in_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles edited in the feed that never appear as a revision title in the dump."""
     feed = deduplicated_feed(spark, tables_dir)
-    known = wide_revisions(spark, tables_dir).select("title").distinct()
-    fresh = feed.join(known, on="title", how="left_anti")
-    return fresh.groupBy("title").agg(
+    per_title = feed.groupBy("title").agg(
         F.min_by("article_id", F.struct("arrival_ts", "event_id")).alias("article_id"),
-        F.count_distinct("rev_id").alias("revisions"),
+        F.count(F.lit(1)).alias("revisions"),
     )
+    known = wide_revisions(spark, tables_dir).select("title").distinct()
+    return per_title.join(known, on="title", how="left_anti")
 
 
 def hot_articles_last_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

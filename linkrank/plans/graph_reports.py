@@ -45,11 +45,21 @@ def known_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_revisions(spark, tables_dir).select("title").distinct()
 
 
+def linking_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct linking pages per link target: ``title, linking_pages``.
+
+    Counted per (target, source) pair first, so a hub target is spread over
+    its sources before the per-target total; later joins then see one row per
+    target instead of one per linking page.
+    """
+    occ = occurrences(spark, tables_dir).where(F.col("dst").isNotNull())
+    pairs = occ.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("linking_pages"))
+
+
 def red_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link targets that never appear as a revision title, with distinct linking pages."""
-    occ = occurrences(spark, tables_dir).where(F.col("dst").isNotNull()).select("src", "dst").distinct()
-    red = occ.join(known_titles(spark, tables_dir).withColumnRenamed("title", "dst"), on="dst", how="left_anti")
-    return red.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("linking_pages"))
+    return linking_pages(spark, tables_dir).join(known_titles(spark, tables_dir), on="title", how="left_anti")
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,9 +128,8 @@ def hits_scores(spark: SparkSession, tables_dir: str, rounds: int = 20) -> DataF
 def title_variant_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links that miss a known page only by letter case or Unicode form."""
     known = known_titles(spark, tables_dir)
-    targets = occurrences(spark, tables_dir).where(F.col("dst").isNotNull()).select("src", "dst").distinct()
-    unknown = targets.join(known.withColumnRenamed("title", "dst"), on="dst", how="left_anti")
-    link_pages = unknown.groupBy(F.col("dst").alias("link")).agg(F.count(F.lit(1)).alias("linking_pages"))
+    unknown = linking_pages(spark, tables_dir).join(known, on="title", how="left_anti")
+    link_pages = unknown.withColumnRenamed("title", "link")
     folded_links = with_fold(link_pages, "link", "key")
     folded_known = with_fold(known, "title", "key")
     matched = folded_links.join(folded_known, on="key").groupBy("link", "linking_pages").agg(
