@@ -3,6 +3,7 @@ history, resuming from a saved state, and the ranking variants."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,13 +57,20 @@ def rank_graph_job(spark: SparkSession, adj: DataFrame, rounds: int = ROUNDS, da
     if mode == "overwrite":
         store = _ForgetfulStore(spark, store.path)
     graph = build_rank_graph(adj)
-
-    def export(k: int, ranks: DataFrame) -> None:
-        if write_text:
-            lines = rank_state_lines(attach_links(ranks, graph.adjacency))
-            write_lines(lines, _round_folder(out, first_round_number + k), mode="overwrite")
-
-    final = run_rounds(graph, rounds, store, damping, start=start, on_round=export)
+    pending = []
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        # A round's text export reads the saved round and feeds nothing else, so
+        # it runs as a concurrent Spark job while the next round is computed.
+        def export(k: int, ranks: DataFrame) -> None:
+            if write_text:
+                lines = rank_state_lines(attach_links(ranks, graph.adjacency))
+                folder = _round_folder(out, first_round_number + k)
+                pending.append(pool.submit(write_lines, lines, folder, "overwrite"))
+
+        final = run_rounds(graph, rounds, store, damping, start=start, on_round=export)
+        for job in pending:
+            job.result()
     return attach_links(final, graph.adjacency)
 
 
