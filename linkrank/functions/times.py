@@ -7,7 +7,7 @@ seconds, ``+hhmm``, 30 February, trailing text) is null rather than an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shape gate: the whole text must be a second-precision instant with a zone.
@@ -63,3 +63,13 @@ def month_from_epoch_ms(ms: Column | str) -> Column:
 
 def timestamp_from_epoch_ms(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms))
+
+
+def parse_timestamps(df: DataFrame, column: str, out: str = "epoch_ms") -> DataFrame:
+    """``df`` plus ``out``: ``column`` read as an ISO-8601 instant in epoch ms (null if invalid)."""
+    return df.withColumn(out, parse_iso8601_ms(column))
+
+
+def format_timestamps(df: DataFrame, column: str, out: str = "iso_utc") -> DataFrame:
+    """``df`` plus ``out``: epoch-ms ``column`` as ``yyyy-MM-ddTHH:mm:ssZ`` UTC text."""
+    return df.withColumn(out, iso_utc_from_epoch_ms(column))

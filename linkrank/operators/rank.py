@@ -69,6 +69,37 @@ def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> D
     return joined.select("title", rank.alias("rank"))
 
 
+def rank_contributions(state: DataFrame) -> DataFrame:
+    """``src, dst, share``: each state row sends rank / |links| along each link.
+
+    Rows with no links send nothing.  Works on any ``title, rank, links`` state,
+    such as one loaded from saved text lines.
+    """
+    return state.where(F.size("links") > 0).select(
+        F.col("title").alias("src"), F.explode("links").alias("dst"), (F.col("rank") / F.size("links")).alias("share")
+    )
+
+
+def rank_inflow(contributions: DataFrame) -> DataFrame:
+    """``title, inflow``: the sum of shares reaching each title (partial aggregation)."""
+    return contributions.groupBy("dst").agg(F.sum("share").alias("inflow")).withColumnRenamed("dst", "title")
+
+
+def attach_inflow(state: DataFrame, inflow: DataFrame) -> DataFrame:
+    """Full match of link lists and inflow on title; missing inflow is 0, missing links []."""
+    both = state.select("title", "links").join(inflow, on="title", how="full")
+    return both.select(
+        "title",
+        F.coalesce(F.col("inflow"), F.lit(0.0)).alias("inflow"),
+        F.coalesce(F.col("links"), F.array().cast("array<string>")).alias("links"),
+    )
+
+
+def init_ranks(adj: DataFrame) -> DataFrame:
+    """Round 0 state: every page with a link set at rank 1.0."""
+    return adj.select("title", F.lit(INITIAL_RANK).alias("rank"), "links")
+
+
 def initial_ranks(graph: RankGraph) -> DataFrame:
     return graph.adjacency.select("title", F.lit(INITIAL_RANK).alias("rank"))
 

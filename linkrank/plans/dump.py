@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.times import iso_utc_from_epoch_ms, parse_iso8601_ms
 from linkrank.operators import links as L
 from linkrank.operators import revisions as R
+from linkrank.operators.rank import init_ranks
 from linkrank.sources.tables import read_table
 
 DUMP = "revision_dump"
@@ -99,8 +100,7 @@ def adjacency_all_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def initial_rank_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round 0 of the ranking: every page with a link section at 1.0."""
-    adj = union_adjacency(spark, tables_dir)
-    return adj.select("title", F.lit(1.0).alias("rank"), "links")
+    return init_ranks(union_adjacency(spark, tables_dir))
 
 
 def revision_times_utc(spark: SparkSession, tables_dir: str) -> DataFrame:

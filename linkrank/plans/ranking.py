@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import parse_iso8601_ms
 from linkrank.operators import links as L
+from linkrank.operators import rank as R
 from linkrank.operators.rank import (
     DAMPING,
     RoundStore,
@@ -287,41 +288,20 @@ def rank_snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def contributions(state: DataFrame) -> DataFrame:
-    """``src, dst, share``: each page sends rank / |links| along each link."""
-    return state.where(F.size("links") > 0).select(
-        F.col("title").alias("src"), F.explode("links").alias("dst"), (F.col("rank") / F.size("links")).alias("share")
-    )
-
-
-def inflow(contrib: DataFrame) -> DataFrame:
-    return contrib.groupBy("dst").agg(F.sum("share").alias("inflow")).withColumnRenamed("dst", "title")
-
-
-def with_links(state: DataFrame, inflow_df: DataFrame) -> DataFrame:
-    """Full match of link lists and inflow on title; missing inflow is 0, missing links []."""
-    both = state.select("title", "links").join(inflow_df, on="title", how="full")
-    return both.select(
-        "title",
-        F.coalesce(F.col("inflow"), F.lit(0.0)).alias("inflow"),
-        F.coalesce(F.col("links"), F.array().cast("array<string>")).alias("links"),
-    )
-
-
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares each page of the saved state sends along its links in one round."""
-    return contributions(snapshot_state(spark, tables_dir))
+    return R.rank_contributions(snapshot_state(spark, tables_dir))
 
 
 def rank_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of the shares reaching each title in one round of the saved state."""
-    return inflow(contributions(snapshot_state(spark, tables_dir)))
+    return R.rank_inflow(R.rank_contributions(snapshot_state(spark, tables_dir)))
 
 
 def rank_with_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each title's inflow with its link list, keeping titles that have only one of them."""
     state = snapshot_state(spark, tables_dir)
-    return with_links(state, inflow(contributions(state)))
+    return R.attach_inflow(state, R.rank_inflow(R.rank_contributions(state)))
 
 
 def pagerank_step(spark: SparkSession, tables_dir: str, damping: float = DAMPING) -> DataFrame:

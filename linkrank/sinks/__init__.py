@@ -6,7 +6,11 @@ from linkrank.sinks.text import (
     link_list_lines,
     rank_state_lines,
     sorted_shards,
+    write_counts_tsv,
+    write_counts_tuple,
     write_lines,
+    write_link_list,
+    write_rank_state,
 )
 
 __all__ = [
@@ -15,5 +19,9 @@ __all__ = [
     "link_list_lines",
     "rank_state_lines",
     "sorted_shards",
+    "write_counts_tsv",
+    "write_counts_tuple",
     "write_lines",
+    "write_link_list",
+    "write_rank_state",
 ]

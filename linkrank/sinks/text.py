@@ -52,3 +52,23 @@ def sorted_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
     shard = F.spark_partition_id()
     position = F.monotonically_increasing_id() - (shard.cast("bigint") * F.lit(1 << 33))
     return laid.select(shard.alias("shard"), position.alias("position"), *df.columns)
+
+
+def write_rank_state(state: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Save ``title, rank, links`` as ``title TAB rank TAB link link ...`` lines."""
+    write_lines(rank_state_lines(state), path, mode)
+
+
+def write_link_list(adj: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Save ``title, links`` as ``title TAB link,link,`` lines."""
+    write_lines(link_list_lines(adj), path, mode)
+
+
+def write_counts_tsv(counts: DataFrame, path: str, key: str = "word", mode: str = "errorifexists") -> None:
+    """Save ``key, n`` as ``key TAB n`` lines."""
+    write_lines(counts_tsv_lines(counts, key), path, mode)
+
+
+def write_counts_tuple(counts: DataFrame, path: str, key: str = "word", mode: str = "errorifexists") -> None:
+    """Save ``key, n`` as ``(key,n)`` lines."""
+    write_lines(counts_tuple_lines(counts, key), path, mode)
