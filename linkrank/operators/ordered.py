@@ -32,3 +32,31 @@ def lag_in_time_order(df: DataFrame, key: str, time_ms: str, tiebreak: str, valu
     joined = within.join(carried, on=[key, "_bucket"], how="left")
     result = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_prev"))
     return joined.withColumn(out, result).drop("_bucket", "_value", "_prev", "_first", "_carried")
+
+
+def sessions_in_time_order(df: DataFrame, key: str, time_ms: str, gap_ms: int,
+                           bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Maximal runs of rows per ``key`` whose neighbours are at most ``gap_ms`` apart.
+
+    Returns ``key, start_ms, end_ms, rows``.  Runs are first cut inside (key, time
+    bucket) windows, then the bucket-local runs -- at most a few per key and
+    bucket -- are merged across bucket edges in a second, per-key window.
+    """
+    bucket = F.floor(F.col(time_ms) / F.lit(bucket_ms))
+    staged = df.select(key, F.col(time_ms).alias("_t"), bucket.alias("_b"))
+    inner = Window.partitionBy(key, "_b").orderBy("_t")
+    prev = F.lag("_t").over(inner)
+    cut = (prev.isNull() | (F.col("_t") - prev > F.lit(gap_ms))).cast("int")
+    running = Window.partitionBy(key, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = staged.withColumn("_cut", cut).withColumn("_local", F.sum("_cut").over(running))
+    local = numbered.groupBy(key, "_b", "_local").agg(
+        F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n")
+    )
+    outer = Window.partitionBy(key).orderBy("_s", "_e")
+    prev_end = F.lag("_e").over(outer)
+    cut2 = (prev_end.isNull() | (F.col("_s") - prev_end > F.lit(gap_ms))).cast("int")
+    running2 = Window.partitionBy(key).orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = local.withColumn("_cut", cut2).withColumn("_g", F.sum("_cut").over(running2))
+    return merged.groupBy(key, "_g").agg(
+        F.min("_s").alias("start_ms"), F.max("_e").alias("end_ms"), F.sum("_n").alias("rows")
+    ).drop("_g")

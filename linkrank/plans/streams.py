@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
-from linkrank.operators.ordered import lag_in_time_order
+from linkrank.operators.ordered import lag_in_time_order, sessions_in_time_order
 from linkrank.operators.rank import attach_links, build_rank_graph, rank_step
 from linkrank.plans.dump import union_adjacency
 from linkrank.plans.feed import FEED, FEED_COLUMNS, read_feed
@@ -81,8 +81,19 @@ def stream_editor_sessions(spark: SparkSession, tables_dir: str, base: str | Non
     base, schema = start_revision_stage(spark, tables_dir, base)
     S.run(S.start_editor_sessions(spark, base, schema))
     emitted = S.read_table_or_none(spark, f"{base}/editor_sessions")
-    recomputed = S.sessions(S.on_time(revision_table(spark, base)))
-    return _final_and_open(emitted, recomputed, ["editor", "session_start"])
+    return _final_and_open(emitted, batch_sessions(revision_table(spark, base)), ["editor", "session_start"])
+
+
+def batch_sessions(revisions: DataFrame) -> DataFrame:
+    """The same sessions as the stream, from a table of revisions seen so far."""
+    keyed = S.on_time(revisions).withColumn("editor", S.editor_column()).where(F.col("editor").isNotNull())
+    runs = sessions_in_time_order(keyed, "editor", "epoch_ms", 30 * 60 * 1000)
+    return runs.select(
+        "editor",
+        F.timestamp_millis("start_ms").alias("session_start"),
+        F.timestamp_millis("end_ms").alias("session_end"),
+        F.col("rows").cast("bigint").alias("revisions"),
+    )
 
 
 def stream_latest_links_upsert(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:

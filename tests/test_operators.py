@@ -122,3 +122,31 @@ def test_scan_records(spark, tmp_dir):
     assert [r.value.split("\n")[0] for r in recs] == ["REVISION 1 1 A t u 1", "REVISION 2 2 B t u 1"]
     recs = scan_records(spark, f"{tmp_dir}/crlf", line_sep="\r\n\r\n").collect()
     assert len(recs) == 2 and all(r.file_name.endswith("part-0.txt") for r in recs)
+
+
+def test_sessions_across_buckets(spark):
+    from linkrank.operators.ordered import sessions_in_time_order
+
+    rnd = random.Random(5)
+    rows = []
+    for key in ["hot", "a", "b"]:
+        t = 0
+        for _ in range(300 if key == "hot" else 20):
+            t += rnd.choice([60_000, 600_000, 1_800_000, 1_800_001, 7_200_000])
+            rows.append((key, t))
+    df = spark.createDataFrame(rows, "k string, t long")
+    got = {(r.k, r.start_ms, r.end_ms, r.rows) for r in sessions_in_time_order(df, "k", "t", 1_800_000).collect()}
+    want = set()
+    for key in ["hot", "a", "b"]:
+        ts = sorted(t for k, t in rows if k == key)
+        start = last = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if t - last <= 1_800_000:
+                last, n = t, n + 1
+            else:
+                want.add((key, start, last, n))
+                start = last = t
+                n = 1
+        want.add((key, start, last, n))
+    assert got == want
