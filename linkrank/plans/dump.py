@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.functions.times import iso_utc_from_epoch_ms, parse_iso8601_ms
 from linkrank.operators import links as L

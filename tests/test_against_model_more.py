@@ -342,3 +342,21 @@ def test_title_variants(spark, case):
     want = {t: (sorted(folds[B.fold(t)]), len(p)) for t, p in pages.items()}
     got = {r.link: (r.matches, r.linking_pages) for r in graph_reports.title_variant_links(spark, d).collect()}
     assert got == want
+
+
+def test_renamed_articles(spark):
+    from helpers import dump_folder
+
+    # Made-up dump: article 1 is renamed from A to A2, article 2 keeps its title.
+    folder = dump_folder([
+        "REVISION 1 11 A 2008-01-01T00:00:00Z u 5\nMAIN B",
+        "REVISION 1 12 A2 2008-02-01T00:00:00Z u 5\nMAIN B",
+        "REVISION 1 13 A2 2008-03-01T00:00:00Z u 6\nMAIN B",
+        "REVISION 2 21 B 2008-01-01T00:00:00Z u 5\nMAIN A",
+        "REVISION 1 12 A2 2008-02-01T00:00:00Z u 5\nMAIN B",
+    ])
+    rows = {tuple(r) for r in activity.article_title_history(spark, folder).collect()}
+    assert rows == {("1", "A", 1, 1199145600000, 1199145600000), ("1", "A2", 2, 1201824000000, 1204329600000)}
+    first_last = activity.article_first_last_revision(spark, folder).collect()
+    assert {(r.article_id, r.first_title, r.last_title, r.revisions) for r in first_last} == {
+        ("1", "A", "A2", 3), ("2", "B", "B", 1)}
