@@ -32,7 +32,8 @@ def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS_LIMIT)
 
 @dataclass
 class SaltedEdges:
-    """Edges ``key, salt, target, weight`` partitioned by ``(key, salt)``."""
+    """Edges ``key, [salt,] target, weight`` partitioned by ``(key, salt)``, or by
+    ``key`` alone when no key needed splitting."""
 
     edges: DataFrame
     hot: DataFrame  # key, salts -- only keys split into more than one slice
@@ -40,10 +41,15 @@ class SaltedEdges:
     key: str
     target: str
 
+    @property
+    def join_keys(self) -> list[str]:
+        """Without hot keys the layout is by key alone, so the join is on the key alone."""
+        return [self.key, "salt"] if self.hot_rows else [self.key]
+
     def values_by_slice(self, values: DataFrame, value_cols: list[str]) -> DataFrame:
         """Copy each key's value row once per salt slice of that key."""
         if self.hot_rows == 0:
-            return values.select(self.key, F.lit(0).alias("salt"), *value_cols)
+            return values.select(self.key, *value_cols)
         hot = maybe_broadcast(self.hot, self.hot_rows)
         joined = values.join(hot, on=self.key, how="left")
         n = F.coalesce(F.col("salts"), F.lit(1))
@@ -57,7 +63,7 @@ class SaltedEdges:
         """
         extra = extra_keys or []
         sliced = self.values_by_slice(values, [value, *extra])
-        sent = self.edges.join(sliced, on=[self.key, "salt"], how="inner")
+        sent = self.edges.join(sliced, on=self.join_keys, how="inner")
         share = F.col(value) * F.col("weight")
         return sent.groupBy(*extra, self.target).agg(F.sum(share).alias(out))
 
@@ -82,11 +88,11 @@ def salt_edges(edges: DataFrame, key: str, target: str, weight: str | None = Non
     ).checkpoint()
     hot_rows = hot.count()
     if hot_rows == 0:
-        salted = base.select(key, F.lit(0).alias("salt"), target, "weight")
+        laid_out = checkpoint_laid_out(base.repartition(parts, key).sortWithinPartitions(key))
     else:
         salts = F.coalesce(F.col("salts"), F.lit(1)).cast("bigint")
         salted = base.join(maybe_broadcast(hot, hot_rows), on=key, how="left").select(
             key, F.pmod(F.xxhash64(F.col(target)), salts).cast("int").alias("salt"), target, "weight"
         )
-    laid_out = checkpoint_laid_out(salted.repartition(parts, key, "salt").sortWithinPartitions(key, "salt"))
+        laid_out = checkpoint_laid_out(salted.repartition(parts, key, "salt").sortWithinPartitions(key, "salt"))
     return SaltedEdges(edges=laid_out, hot=hot, hot_rows=hot_rows, key=key, target=target)

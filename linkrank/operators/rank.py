@@ -43,7 +43,7 @@ def build_rank_graph(adj: DataFrame, per_slice: int = DEFAULT_PER_SLICE) -> Rank
     spark = adj.sparkSession
     checkpoint_root(spark)
     parts = shuffle_partitions(spark)
-    adj_laid = checkpoint_laid_out(adj.select("title", "links").repartition(parts, "title"))
+    adj_laid = checkpoint_laid_out(adj.select("title", "links").repartition(parts, "title").sortWithinPartitions("title"))
     edges = adj_laid.where(F.size("links") > 0).select(
         F.col("title").alias("src"),
         F.explode("links").alias("dst"),
@@ -52,7 +52,9 @@ def build_rank_graph(adj: DataFrame, per_slice: int = DEFAULT_PER_SLICE) -> Rank
     degree = adj_laid.select(F.col("title").alias("src"), F.size("links").alias("degree"))
     salted = salt_edges(edges, key="src", target="dst", weight="weight", per_slice=per_slice, degree=degree)
     targets = salted.edges.select(F.col("dst").alias("title"))
-    nodes = checkpoint_laid_out(adj_laid.select("title").unionByName(targets).distinct().repartition(parts, "title"))
+    nodes = checkpoint_laid_out(
+        adj_laid.select("title").unionByName(targets).distinct().repartition(parts, "title").sortWithinPartitions("title")
+    )
     return RankGraph(adjacency=adj_laid, nodes=nodes, edges=salted)
 
 
