@@ -12,6 +12,29 @@ from linkrank.sources.tables import read_table
 
 DUMP = "revision_dump"
 
+# Reference SQL (DuckDB) for the dump's lines: split at CR LF, LF or CR, a final
+# terminator starting no further line, an empty value giving one empty line.
+DUMP_LINES_SQL = r"""
+WITH parts AS (
+  SELECT record_id, regexp_split_to_array(value, '\r\n|\n|\r') AS p, regexp_matches(value, '[\r\n]$') AS ends
+  FROM revision_dump),
+kept AS (SELECT record_id, CASE WHEN ends THEN list_slice(p, 1, len(p) - 1) ELSE p END AS l FROM parts)
+SELECT record_id, (i - 1)::INTEGER AS line_no, l[i] AS value
+FROM kept, range(1, len(l) + 1) r(i)
+"""
+
+# Reference SQL (DuckDB) for the article id of every revision header line.
+REVISION_HEADER_IDS_SQL = r"""
+WITH parts AS (
+  SELECT record_id, regexp_split_to_array(value, '\r\n|\n|\r') AS p, regexp_matches(value, '[\r\n]$') AS ends
+  FROM revision_dump),
+lines AS (
+  SELECT record_id, unnest(CASE WHEN ends THEN list_slice(p, 1, len(p) - 1) ELSE p END) AS line FROM parts)
+SELECT record_id, string_split(line, ' ')[2] AS article_id
+FROM lines
+WHERE string_split(line, ' ')[1] = 'REVISION' AND len(string_split(line, ' ')) >= 2
+"""
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core.

@@ -241,6 +241,51 @@ WHERE t[1] <> '' AND len(t) >= 2
   AND regexp_full_match(t[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
 """
 
+# Well-formed saved-state lines as (title, rank, distinct links, file_name); the
+# reference SQL below builds on it.
+_STATE_CTE = r"""
+f AS (
+  SELECT file_name, string_split(regexp_replace(value, '\r$', ''), chr(9)) AS t FROM rank_snapshot),
+s AS (
+  SELECT file_name, t[1] AS title, CAST(t[2] AS DOUBLE) AS rank,
+         list_sort(list_distinct(regexp_extract_all(coalesce(t[3], ''), '\S+'))) AS links
+  FROM f
+  WHERE t[1] <> '' AND len(t) >= 2
+    AND regexp_full_match(t[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))"""
+
+RANK_CONTRIBUTIONS_SQL = "WITH" + _STATE_CTE + r"""
+SELECT title AS src, unnest(links) AS dst, rank / len(links) AS share FROM s WHERE len(links) > 0
+"""
+
+RANK_WITH_LINKS_SQL = "WITH" + _STATE_CTE + r""",
+i AS (
+  SELECT dst AS title, sum(share) AS inflow
+  FROM (SELECT unnest(links) AS dst, rank / len(links) AS share FROM s WHERE len(links) > 0)
+  GROUP BY dst)
+SELECT coalesce(s.title, i.title) AS title, coalesce(i.inflow, 0.0) AS inflow,
+       coalesce(s.links, []::VARCHAR[]) AS links
+FROM s FULL OUTER JOIN i ON s.title = i.title
+"""
+
+PAGERANK_STEP_SQL = "WITH" + _STATE_CTE + r""",
+i AS (
+  SELECT dst AS title, sum(share) AS inflow
+  FROM (SELECT unnest(links) AS dst, rank / len(links) AS share FROM s WHERE len(links) > 0)
+  GROUP BY dst)
+SELECT coalesce(s.title, i.title) AS title, 0.15::DOUBLE + 0.85::DOUBLE * coalesce(i.inflow, 0.0) AS rank,
+       coalesce(s.links, []::VARCHAR[]) AS links
+FROM s FULL OUTER JOIN i ON s.title = i.title
+"""
+
+RANK_SNAPSHOT_REPORT_SQL = "WITH" + _STATE_CTE + r""",
+g AS (SELECT file_name, count(*) AS good, sum(rank) AS rank_sum, count(*) FILTER (WHERE len(links) = 0) AS dangling
+      FROM s GROUP BY file_name),
+a AS (SELECT file_name, count(*) AS lines FROM rank_snapshot GROUP BY file_name)
+SELECT a.file_name, a.lines, coalesce(g.good, 0) AS good, a.lines - coalesce(g.good, 0) AS bad,
+       coalesce(g.rank_sum, 0.0) AS rank_sum, coalesce(g.dangling, 0) AS dangling
+FROM a LEFT JOIN g ON a.file_name = g.file_name
+"""
+
 RANK_INFLOW_SQL = r"""
 WITH f AS (
   SELECT string_split(regexp_replace(value, '\r$', ''), chr(9)) AS t FROM rank_snapshot),

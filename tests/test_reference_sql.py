@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from linkrank.plans import counts, feed, quality, ranking
+from linkrank.plans import counts, dump, feed, quality, ranking
 
 TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds"]
 
@@ -16,6 +16,12 @@ CASES = [
     ("duplicate_records", quality.duplicate_records, quality.DUPLICATE_RECORDS_SQL),
     ("rank_state_parse", ranking.rank_state_parse, ranking.RANK_STATE_SQL),
     ("rank_inflow", ranking.rank_inflow, ranking.RANK_INFLOW_SQL),
+    ("rank_contributions", ranking.rank_contributions, ranking.RANK_CONTRIBUTIONS_SQL),
+    ("rank_with_links", ranking.rank_with_links, ranking.RANK_WITH_LINKS_SQL),
+    ("pagerank_step", ranking.pagerank_step, ranking.PAGERANK_STEP_SQL),
+    ("rank_snapshot_report", ranking.rank_snapshot_report, ranking.RANK_SNAPSHOT_REPORT_SQL),
+    ("dump_lines", dump.dump_lines, dump.DUMP_LINES_SQL),
+    ("revision_header_ids", dump.revision_header_ids, dump.REVISION_HEADER_IDS_SQL),
 ]
 
 
