@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.propagate import DEFAULT_PER_SLICE, salt_edges
-from linkrank.session import checkpoint_root
+from linkrank.session import checkpoint_laid_out, checkpoint_root, shuffle_partitions
 
 
 def hop_distances(edges: DataFrame, start: str, max_hops: int | None = None) -> DataFrame:
@@ -23,7 +23,11 @@ def hop_distances(edges: DataFrame, start: str, max_hops: int | None = None) ->
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct().checkpoint()
+    parts = shuffle_partitions(spark)
+    e = checkpoint_laid_out(
+        edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct()
+        .repartition(parts, "src").sortWithinPartitions("src")
+    )
     reached = spark.range(1).select(F.lit(start).alias("title"), F.lit(0).alias("hops")).checkpoint()
     frontier = reached
     hops = 0
@@ -61,9 +65,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_root(spark)
     pairs = undirected_simple(edges)
-    both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).checkpoint()
+    parts = shuffle_partitions(spark)
+    both = checkpoint_laid_out(
+        pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        .repartition(parts, "v").sortWithinPartitions("v")
+    )
     labels = nodes.select("title", F.col("title").alias("label")).distinct().checkpoint()
     while True:
         neighbour_min = both.join(labels.withColumnRenamed("title", "v"), on="v").groupBy("u").agg(
