@@ -140,3 +140,16 @@ def test_restart_resumes_exactly_once(spark, feed_case):
     for r in best.values():
         per[r["article_id"]] += 1
     assert {r.article_id: r.revisions for r in counts} == dict(per)
+
+
+def test_incremental_rank(spark, feed_case, data_root):
+    """Warm-started ranks cover the union graph of dump and feed, and every
+    rank keeps the floor of one minus the damping."""
+    from linkrank.plans import feed
+
+    d, _ = feed_case
+    inc = {r.title: (r.rank, r.links) for r in streams.stream_incremental_rank(spark, d).collect()}
+    full = {r.title: r.links for r in feed.pagerank_with_feed(spark, d).collect()}
+    assert set(inc) == set(full)
+    assert all(links == full[t] for t, (_, links) in inc.items())
+    assert all(rank >= 0.15 - 1e-12 for rank, _ in inc.values())
