@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import links as L
 from linkrank.operators.ordered import lag_in_time_order, sessions_in_time_order
-from linkrank.operators.rank import attach_links, build_rank_graph, rank_step
+from linkrank.operators.incremental import GrowingRankGraph
+from linkrank.operators.rank import attach_links
 from linkrank.plans.dump import union_adjacency
 from linkrank.plans.feed import FEED, FEED_COLUMNS, read_feed
 from linkrank.plans.ranking import pagerank_rounds
@@ -126,41 +126,25 @@ def stream_link_churn(spark: SparkSession, tables_dir: str, base: str | None = N
 
 def stream_incremental_rank(spark: SparkSession, tables_dir: str, base: str | None = None,
                             rounds_per_batch: int = 2) -> DataFrame:
-    """Keep ranks current as streamed edits change link sets.
-
-    Starts from the dump's five-round ranking.  Each micro-batch merges its
-    revisions' links into the union link sets and runs ``rounds_per_batch``
-    rounds warm-started from the current ranks, instead of rerunning every round
-    from 1.0.  Each batch's state is saved as ``<base>/incremental_rank/batch_id=<n>``.
+    """Keep ranks current as streamed edits add links to the union link sets.
+
+    Starts from the dump's five-round ranking.  Each micro-batch appends only the
+    edges that are new, updates the out-degrees they change, and runs
+    ``rounds_per_batch`` rounds warm-started from the current ranks over the
+    laid-out dump graph plus the new edges -- no round is rerun from 1.0 and
+    the dump graph is never laid out again.  State lives in
+    ``<base>/incremental_rank``; a replayed batch overwrites its own entries.
     """
     base, schema = start_revision_stage(spark, tables_dir, base)
-    state = f"{base}/incremental_rank"
     seed_adj = union_adjacency(spark, tables_dir)
     seed = pagerank_rounds(spark, tables_dir, out_dir=f"{base}/seed_ranks", mode="resume")
-
-    def latest():
-        log = S.read_table_or_none(spark, state)
-        if log is None:
-            return seed_adj, seed.select("title", "rank")
-        last = log.agg(F.max("batch_id")).first()[0]
-        cur = log.where(F.col("batch_id") == last)
-        return cur.where(F.col("links").isNotNull()).select("title", "links"), cur.select("title", "rank")
+    graph = GrowingRankGraph(spark, seed_adj, seed, f"{base}/incremental_rank")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        adj, ranks = latest()
-        fresh = L.adjacency(L.link_occurrences(batch.select("title", "links")))
-        merged = adj.unionByName(fresh).groupBy("title").agg(
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("links")))).alias("links")
-        )
-        graph = build_rank_graph(merged)
-        for _ in range(rounds_per_batch):
-            ranks = rank_step(graph, ranks).checkpoint()
-        out = ranks.join(graph.adjacency, on="title", how="left")
-        out.select("title", "rank", "links").write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        graph.apply(batch.select("title", "links"), batch_id, rounds_per_batch)
 
     revs = S.revisions_stream(spark, base, schema)
     q = (revs.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/_checkpoints/incremental_rank")
          .trigger(availableNow=True).start())
     S.run(q)
-    adj, ranks = latest()
-    return attach_links(ranks, adj)
+    return attach_links(graph.ranks(), graph.adjacency())

@@ -150,3 +150,30 @@ def test_sessions_across_buckets(spark):
                 n = 1
         want.add((key, start, last, n))
     assert got == want
+
+
+def test_growing_graph_matches_rounds_on_union(spark, tmp_dir):
+    from linkrank.operators.incremental import GrowingRankGraph
+
+    base = {"A": ["B", "C"], "B": ["C"], "C": ["A"], "D": []}
+    start = {"A": 1.0, "B": 0.5, "C": 2.0, "D": 1.0}
+    adj_df = spark.createDataFrame(list(base.items()), "title string, links array<string>")
+    ranks_df = spark.createDataFrame(list(start.items()), "title string, rank double")
+    g = GrowingRankGraph(spark, adj_df, ranks_df, tmp_dir, per_slice=1)
+    batch1 = spark.createDataFrame([("A", ["D", "B"]), ("E", ["A", "E"]), ("F", None)], "title string, links array<string>")
+    g.apply(batch1, 0, rounds=2)
+    union1 = {"A": ["B", "C", "D"], "B": ["C"], "C": ["A"], "D": [], "E": ["A", "E"]}
+    want = B.rank_rounds(union1, 2, start=start)[2]
+    got = {r.title: r.rank for r in g.ranks().collect()}
+    assert set(got) == set(want) and all(close(got[t], v, 1e-12) for t, v in want.items())
+    batch2 = spark.createDataFrame([("A", ["X"]), ("D", ["A"])], "title string, links array<string>")
+    g.apply(batch2, 1, rounds=3)
+    union2 = dict(union1, A=["B", "C", "D", "X"], D=["A"])
+    want = B.rank_rounds(union2, 3, start=got)[3]
+    got = {r.title: r.rank for r in g.ranks().collect()}
+    assert set(got) == set(want) and all(close(got[t], v, 1e-12) for t, v in want.items())
+    assert {r.title: r.links for r in g.adjacency().collect()} == union2
+    # A replayed batch replaces its own log entries.
+    g.apply(batch2, 1, rounds=3)
+    again = {r.title: r.rank for r in g.ranks().collect()}
+    assert all(close(again[t], v, 1e-12) for t, v in got.items())
