@@ -299,3 +299,22 @@ def test_quality(spark, case):
     want = {min(x["record_id"] for x in g): (len(g), sorted({x["file_name"] for x in g})) for g in groups.values() if len(g) > 1}
     got = {r.first_record_id: (r.copies, r.files) for r in quality.duplicate_records(spark, d).collect()}
     assert got == want
+
+
+def test_rank_change_and_initial_state(spark, case):
+    d, _, revs = case
+
+    def as_of(cutoff):
+        cut = B.epoch_ms(cutoff)
+        kept = [r for r in revs if B.epoch_ms(r["ts_raw"]) is not None and B.epoch_ms(r["ts_raw"]) < cut]
+        return B.rank_rounds(B.adjacency(B.occurrences(kept)), 5)[5]
+
+    before, after = as_of("2007-01-01T00:00:00Z"), as_of("2008-01-01T00:00:00Z")
+    got = {r.title: (r.rank_before, r.rank_after, r.change) for r in ranking.rank_change_between_dates(spark, d).collect()}
+    assert set(got) == set(before) | set(after)
+    for t, (rb, ra, ch) in got.items():
+        assert close(rb, before.get(t)) and close(ra, after.get(t))
+        assert close(ch, after[t] - before[t] if t in before and t in after else None)
+    adj = B.adjacency(B.occurrences(revs))
+    init = {r.title: (r.rank, r.links) for r in dump.initial_rank_state(spark, d).collect()}
+    assert init == {t: (1.0, ls) for t, ls in adj.items()}
