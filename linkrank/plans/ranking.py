@@ -22,7 +22,7 @@ from linkrank.operators.rank import (
     teleport,
 )
 from linkrank.plans.dump import union_adjacency, wide_revisions
-from linkrank.session import scratch_dir
+from linkrank.session import path_exists, scratch_dir
 from linkrank.sinks.text import rank_state_lines, write_lines
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import parse_rank_state_lines
@@ -69,6 +69,10 @@ def rank_graph_job(spark: SparkSession, adj: DataFrame, rounds: int = ROUNDS, da
                 folder = _round_folder(out, first_round_number + k)
                 pending.append(pool.submit(write_lines, lines, folder, "overwrite"))
 
+        # Rounds saved by an earlier, stopped run may lack their text export.
+        for k in range(store.last_written(rounds) + 1):
+            if write_text and not path_exists(spark, f"{_round_folder(out, first_round_number + k)}/_SUCCESS"):
+                export(k, store.read(k))
         final = run_rounds(graph, rounds, store, damping, start=start, on_round=export)
         for job in pending:
             job.result()

@@ -99,3 +99,14 @@ def test_awkward_records(spark):
     assert revs["G"].links == ["TV/news", "B"]
     assert revs["H"].links == ["K"] and revs["I"].links == ["J"]
     assert "" not in revs and len(revs) == 7
+
+
+def test_resume_rewrites_missing_text_rounds(spark, small, tmp_dir):
+    # A run whose rounds 0 and 1 were saved but whose text exports never happened.
+    adj = dump.union_adjacency(spark, small)
+    ranking.rank_graph_job(spark, adj, rounds=1, out_dir=tmp_dir, write_text=False)
+    ranking.pagerank_rounds(spark, small, rounds=2, out_dir=tmp_dir, mode="resume")
+    assert len(spark.read.text(f"{tmp_dir}/iter00").collect()) == len(EXPECTED_ROUNDS[0])
+    lines = spark.read.text(f"{tmp_dir}/iter01").collect()
+    assert len(lines) == len(EXPECTED_ROUNDS[1])
+    assert len(spark.read.text(f"{tmp_dir}/iter02").collect()) == len(EXPECTED_ROUNDS[2])
