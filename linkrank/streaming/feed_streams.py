@@ -120,16 +120,25 @@ def _file_sink(df: DataFrame, base: str, name: str, trigger_now: bool, mode: str
     return writer.start()
 
 
-def _upsert_log_sink(df: DataFrame, base: str, name: str, trigger_now: bool) -> StreamingQuery:
-    """Write each micro-batch's changed rows under ``batch_id=<n>``.
+SNAPSHOT_EVERY = 50
+
+
+def _upsert_log_sink(df: DataFrame, base: str, name: str, trigger_now: bool, keys: list[str],
+                     order: F.Column | None = None) -> StreamingQuery:
+    """Write each micro-batch's changed rows under ``<name>/batch_id=<n>``.
 
     A replayed batch overwrites its own folder, so a restart never adds rows
-    twice; readers take each key's row from the greatest batch id.
+    twice.  Every ``SNAPSHOT_EVERY`` batches the current table is also written to
+    ``<name>_snapshots/upto=<n>``, so a reader folds one snapshot plus the
+    batches after it instead of the whole log.
     """
     path = f"{base}/{name}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            current = read_upsert_log(batch.sparkSession, base, name, keys, order, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{base}/{name}_snapshots/upto={batch_id}")
 
     writer = (df.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{base}/_checkpoints/{name}").outputMode("update"))
@@ -138,12 +147,25 @@ def _upsert_log_sink(df: DataFrame, base: str, name: str, trigger_now: bool) ->
     return writer.start()
 
 
-def read_upsert_log(spark: SparkSession, base: str, name: str, keys: list[str]) -> DataFrame | None:
+def read_upsert_log(spark: SparkSession, base: str, name: str, keys: list[str], order: F.Column | None = None,
+                    upto: int | None = None) -> DataFrame | None:
+    """The table an upsert log describes: per key, the row of the latest batch (or,
+    with ``order``, the row greatest by it), starting from the newest snapshot."""
     log = read_table_or_none(spark, f"{base}/{name}")
     if log is None:
         return None
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    snaps = read_table_or_none(spark, f"{base}/{name}_snapshots")
+    if snaps is not None:
+        bound = snaps if upto is None else snaps.where(F.col("upto") < upto)
+        last = bound.agg(F.max("upto")).first()[0]
+        if last is not None:
+            snap = snaps.where(F.col("upto") == last).drop("upto").withColumn("batch_id", F.lit(last).cast("int"))
+            log = snap.unionByName(log.where(F.col("batch_id") > last).withColumn("batch_id", F.col("batch_id").cast("int")))
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*cols), F.col("batch_id"))
+    rank = order if order is not None else F.col("batch_id")
+    latest = F.max_by(F.struct(*cols), rank)
     return log.groupBy(*keys).agg(latest.alias("r")).select(*keys, "r.*")
 
 
@@ -156,7 +178,7 @@ def start_article_counts(spark: SparkSession, base: str, schema: StructType, tri
     counts = revs.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("revisions"), F.max("arrival_ts").alias("last_arrival")
     )
-    return _upsert_log_sink(counts, base, "article_counts", trigger_now)
+    return _upsert_log_sink(counts, base, "article_counts", trigger_now, ["article_id"])
 
 
 def hourly_counts(df: DataFrame) -> DataFrame:
@@ -223,12 +245,14 @@ def start_latest_links(spark: SparkSession, base: str, schema: StructType, trigg
     latest = cand.groupBy("title").agg(best.alias("r")).select(
         "title", "r.article_id", "r.rev_id", "r.epoch_ms", F.array_sort(F.array_distinct("r.links")).alias("links")
     )
-    return _upsert_log_sink(latest, base, "latest_links", trigger_now)
+    return _upsert_log_sink(latest, base, "latest_links", trigger_now, ["title"], latest_order())
+
+
+def latest_order() -> F.Column:
+    """Newer revision first: greater revision time, then greater rev_id."""
+    return F.struct(F.col("epoch_ms"), F.col("rev_id"))
 
 
 def read_latest_links(spark: SparkSession, base: str) -> DataFrame | None:
-    log = read_table_or_none(spark, f"{base}/latest_links")
-    if log is None:
-        return None
-    best = F.max_by(F.struct("article_id", "rev_id", "epoch_ms", "links"), F.struct("epoch_ms", "rev_id"))
-    return log.groupBy("title").agg(best.alias("r")).select("title", "r.*")
+    """Per title the newest link list: the maximum by (epoch_ms, rev_id) over the log."""
+    return read_upsert_log(spark, base, "latest_links", ["title"], latest_order())

@@ -153,3 +153,26 @@ def test_incremental_rank(spark, feed_case, data_root):
     assert set(inc) == set(full)
     assert all(links == full[t] for t, (_, links) in inc.items())
     assert all(rank >= 0.15 - 1e-12 for rank, _ in inc.values())
+
+
+def test_upsert_log_snapshots(spark, feed_case, monkeypatch):
+    """With a snapshot every batch, the served table equals the one without."""
+    d, best = feed_case
+    table = pq.read_table(f"{d}/revision_feed.parquet").sort_by("arrival_ts")
+    src = tempfile.mkdtemp(prefix="linkrank-feed-")
+    base = tempfile.mkdtemp(prefix="linkrank-stream-")
+    step = table.num_rows // 4 + 1
+    schema = spark.read.parquet(f"{d}/revision_feed.parquet").schema
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 1)
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), os.path.join(src, f"part-{i}.parquet"))
+        S.run(S.start_dedup(S.feed_stream(spark, src, schema, files_per_trigger=1), base))
+        S.run(S.start_latest_links(spark, base, schema))
+    assert S.read_table_or_none(spark, f"{base}/latest_links_snapshots") is not None
+    got = {r.title: r.rev_id for r in S.read_latest_links(spark, base).collect()}
+    cand = [r for r in best.values() if r["links"] is not None and r["epoch_ms"] is not None]
+    latest = {}
+    for r in cand:
+        if r["title"] not in latest or (r["epoch_ms"], r["rev_id"]) > latest[r["title"]]:
+            latest[r["title"]] = (r["epoch_ms"], r["rev_id"])
+    assert got == {t: v[1] for t, v in latest.items()}
