@@ -63,7 +63,9 @@ class SaltedEdges:
         """
         extra = extra_keys or []
         sliced = self.values_by_slice(values, [value, *extra])
-        sent = self.edges.join(sliced, on=self.join_keys, how="inner")
+        # The value side is the hash build side: one node row per key and slice, far
+        # smaller than the edges, which stream through in their laid-out partitions.
+        sent = self.edges.join(sliced.hint("shuffle_hash"), on=self.join_keys, how="inner")
         share = F.col(value) * F.col("weight")
         return sent.groupBy(*extra, self.target).agg(F.sum(share).alias(out))
 

@@ -66,7 +66,7 @@ def teleport(damping: float) -> float:
 def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One synchronous round: ``title, rank`` for every node of the graph."""
     inflow = graph.edges.propagate(ranks.select(F.col("title").alias("src"), "rank"), "rank", "inflow")
-    joined = graph.nodes.join(inflow.withColumnRenamed("dst", "title"), on="title", how="left")
+    joined = graph.nodes.join(inflow.withColumnRenamed("dst", "title").hint("shuffle_hash"), on="title", how="left")
     rank = F.lit(teleport(damping)) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
     return joined.select("title", rank.alias("rank"))
 
