@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.session import checkpoint_root
+
 SUMMARY_SCHEMA = "item string, count long, decrement long, total long"
 
 
@@ -49,6 +51,7 @@ def heavy_hitter_counts(df: DataFrame, column: str, counters: int) -> tuple[Data
     most ``D <= T / (counters + 1)``; items absent from the summary occur at most
     ``D`` times.
     """
+    checkpoint_root(df.sparkSession)
     parts = df.select(F.col(column)).mapInPandas(_summarize(column, counters), SUMMARY_SCHEMA).checkpoint()
     scalars = parts.agg(F.sum("decrement").alias("d"), F.sum("total").alias("t")).first()
     merged = parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
