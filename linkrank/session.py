@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,11 +46,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system directly (no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    """Whether ``path`` exists.
+
+    Planning a read lists the path on the driver and fails for a missing one;
+    no Spark job is launched.
+    """
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException:
+        return False
 
 
 def checkpoint_laid_out(df):
