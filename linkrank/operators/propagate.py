@@ -87,8 +87,10 @@ def salt_edges(edges: DataFrame, key: str, target: str, weight: str | None = Non
         degree = base.groupBy(key).agg(F.count(F.lit(1)).alias("degree"))
     hot = degree.where(F.col("degree") > per_slice).select(
         key, F.ceil(F.col("degree") / F.lit(per_slice)).cast("int").alias("salts")
-    ).checkpoint()
+    )
     hot_rows = hot.count()
+    if hot_rows:
+        hot = hot.checkpoint()
     if hot_rows == 0:
         laid_out = checkpoint_laid_out(base.repartition(parts, key).sortWithinPartitions(key))
     else:

@@ -52,9 +52,9 @@ def build_rank_graph(adj: DataFrame, per_slice: int = DEFAULT_PER_SLICE) -> Rank
     degree = adj_laid.select(F.col("title").alias("src"), F.size("links").alias("degree"))
     salted = salt_edges(edges, key="src", target="dst", weight="weight", per_slice=per_slice, degree=degree)
     targets = salted.edges.select(F.col("dst").alias("title"))
-    nodes = checkpoint_laid_out(
-        adj_laid.select("title").unionByName(targets).distinct().repartition(parts, "title").sortWithinPartitions("title")
-    )
+    # The distinct is hash-partitioned by title over the session's partition
+    # count already, which is the layout the rounds need.
+    nodes = checkpoint_laid_out(adj_laid.select("title").unionByName(targets).distinct().sortWithinPartitions("title"))
     return RankGraph(adjacency=adj_laid, nodes=nodes, edges=salted)
 
 
