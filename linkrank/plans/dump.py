@@ -23,6 +23,60 @@ SELECT record_id, (i - 1)::INTEGER AS line_no, l[i] AS value
 FROM kept, range(1, len(l) + 1) r(i)
 """
 
+# Reference SQL (DuckDB) for parsing: lines split at LF with one trailing CR
+# removed, a revision from each line tagged REVISION to the next, headers of at
+# least four tokens, and links from every line tagged MAIN (null without one).
+# The WITH-list below ends in ``parsed`` and ``occ`` (one row per link
+# occurrence, a null dst for an empty link section) for the queries built on it.
+PARSED_CTE = r"""
+l AS (
+  SELECT record_id,
+         list_transform(string_split(value, chr(10)),
+                        lambda x: CASE WHEN suffix(x, chr(13)) THEN x[1:length(x) - 1] ELSE x END) AS lines
+  FROM revision_dump),
+h AS (
+  SELECT record_id, lines,
+         list_filter(range(1, len(lines) + 1), lambda i: split_part(lines[i], ' ', 1) = 'REVISION') AS heads
+  FROM l),
+r AS (
+  SELECT record_id,
+         unnest(list_transform(heads, lambda p, j: lines[p:coalesce(heads[j + 1] - 1, len(lines))])) AS rl
+  FROM h),
+revs AS (SELECT record_id, string_split(rl[1], ' ') AS hdr, rl FROM r),
+parsed AS (
+  SELECT record_id, hdr[2] AS article_id, hdr[3] AS rev_id, hdr[4] AS title, hdr[5] AS ts_raw,
+         CASE WHEN len(list_filter(rl, lambda x: split_part(x, ' ', 1) = 'MAIN')) = 0 THEN NULL
+              ELSE flatten(list_transform(list_filter(rl, lambda x: split_part(x, ' ', 1) = 'MAIN'),
+                                          lambda x: list_filter(string_split(x, ' ')[2:], lambda t: t <> '')))
+         END AS links
+  FROM revs WHERE len(hdr) >= 4),
+occ AS (
+  SELECT title AS src, unnest(CASE WHEN len(links) = 0 THEN [NULL::VARCHAR] ELSE links END) AS dst
+  FROM parsed WHERE links IS NOT NULL),
+adj AS (
+  SELECT src AS title, coalesce(list_sort(list_distinct(list(dst) FILTER (WHERE dst IS NOT NULL))), []::VARCHAR[]) AS links
+  FROM occ GROUP BY src)"""
+
+REVISIONS_PARSED_SQL = "WITH" + PARSED_CTE + """
+SELECT record_id, article_id, rev_id, title, ts_raw, links FROM parsed
+"""
+
+LINK_OCCURRENCES_SQL = "WITH" + PARSED_CTE + """
+SELECT src, dst FROM occ
+"""
+
+EDGES_WITHOUT_SELF_LINKS_SQL = "WITH" + PARSED_CTE + """
+SELECT src, dst FROM occ WHERE dst IS NULL OR dst <> src
+"""
+
+ADJACENCY_ALL_LINKS_SQL = "WITH" + PARSED_CTE + """
+SELECT title, links FROM adj
+"""
+
+INITIAL_RANK_STATE_SQL = "WITH" + PARSED_CTE + """
+SELECT title, 1.0::DOUBLE AS rank, links FROM adj
+"""
+
 # Reference SQL (DuckDB) for the article id of every revision header line.
 REVISION_HEADER_IDS_SQL = r"""
 WITH parts AS (

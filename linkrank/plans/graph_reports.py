@@ -9,10 +9,36 @@ from linkrank.functions.fold import with_fold
 from linkrank.operators import graphs as G
 from linkrank.operators import links as L
 from linkrank.operators.rank import build_rank_graph, teleport
-from linkrank.plans.dump import occurrences, union_adjacency, wide_revisions
+from linkrank.plans.dump import PARSED_CTE, occurrences, union_adjacency, wide_revisions
 from linkrank.sources.tables import read_table
 
 
+# Reference SQL (DuckDB) for the reports below, built on the parsing CTE.
+IN_DEGREE_SQL = "WITH" + PARSED_CTE + """
+SELECT dst AS title, count(DISTINCT src) AS linking_pages, count(*) AS occurrences
+FROM occ WHERE dst IS NOT NULL AND dst <> src GROUP BY dst
+"""
+
+OUT_DEGREE_HISTOGRAM_SQL = "WITH" + PARSED_CTE + """
+SELECT len(links)::INTEGER AS out_degree, count(*) AS pages FROM adj GROUP BY 1
+"""
+
+DANGLING_PAGES_SQL = "WITH" + PARSED_CTE + """
+SELECT a.title, (SELECT count(*) FROM parsed p WHERE p.title = a.title AND p.links IS NOT NULL) AS revisions
+FROM adj a WHERE len(a.links) = 0
+"""
+
+RED_LINKS_SQL = "WITH" + PARSED_CTE + """
+SELECT dst AS title, count(DISTINCT src) AS linking_pages
+FROM occ WHERE dst IS NOT NULL AND dst NOT IN (SELECT title FROM parsed) GROUP BY dst
+"""
+
+RECIPROCAL_LINKS_SQL = "WITH" + PARSED_CTE + """,
+e AS (SELECT title AS src, unnest(links) AS dst FROM adj)
+SELECT a.src AS page_a, a.dst AS page_b FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
+"""
+
+
 def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per link target: distinct linking pages and total link occurrences (self-links excluded).
 

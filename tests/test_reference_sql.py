@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from linkrank.plans import counts, dump, feed, quality, ranking
+from linkrank.plans import counts, dump, feed, graph_reports, quality, ranking
 
 TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds"]
 
@@ -22,6 +22,16 @@ CASES = [
     ("rank_snapshot_report", ranking.rank_snapshot_report, ranking.RANK_SNAPSHOT_REPORT_SQL),
     ("dump_lines", dump.dump_lines, dump.DUMP_LINES_SQL),
     ("revision_header_ids", dump.revision_header_ids, dump.REVISION_HEADER_IDS_SQL),
+    ("revisions_parsed", dump.revisions_parsed, dump.REVISIONS_PARSED_SQL),
+    ("link_occurrences", dump.link_occurrences, dump.LINK_OCCURRENCES_SQL),
+    ("edges_without_self_links", dump.edges_without_self_links, dump.EDGES_WITHOUT_SELF_LINKS_SQL),
+    ("adjacency_all_links", dump.adjacency_all_links, dump.ADJACENCY_ALL_LINKS_SQL),
+    ("initial_rank_state", dump.initial_rank_state, dump.INITIAL_RANK_STATE_SQL),
+    ("in_degree", graph_reports.in_degree, graph_reports.IN_DEGREE_SQL),
+    ("out_degree_histogram", graph_reports.out_degree_histogram, graph_reports.OUT_DEGREE_HISTOGRAM_SQL),
+    ("dangling_pages", graph_reports.dangling_pages, graph_reports.DANGLING_PAGES_SQL),
+    ("red_links", graph_reports.red_links, graph_reports.RED_LINKS_SQL),
+    ("reciprocal_links", graph_reports.reciprocal_links, graph_reports.RECIPROCAL_LINKS_SQL),
 ]
 
 
@@ -40,8 +50,8 @@ def test_job_matches_sql(spark, data_root, dataset, name, job, sql):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
-    want = sorted(tuple(_norm(x) for x in row) for row in con.execute(sql).fetchall())
-    got = sorted(tuple(_norm(x) for x in row) for row in job(spark, str(d)).collect())
+    want = sorted((tuple(_norm(x) for x in row) for row in con.execute(sql).fetchall()), key=repr)
+    got = sorted((tuple(_norm(x) for x in row) for row in job(spark, str(d)).collect()), key=repr)
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(a == b or (isinstance(a, float) and math.isclose(a, b, rel_tol=1e-9)) for a, b in zip(g, w)), (g, w)
