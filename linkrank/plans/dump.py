@@ -57,6 +57,18 @@ adj AS (
   SELECT src AS title, coalesce(list_sort(list_distinct(list(dst) FILTER (WHERE dst IS NOT NULL))), []::VARCHAR[]) AS links
   FROM occ GROUP BY src)"""
 
+# An ISO-8601 instant with Z or a +hh:mm/-hh:mm offset as epoch milliseconds (DuckDB).
+ISO_EPOCH_MS_SQL = (
+    r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(Z|[+-]\d{{2}}:\d{{2}})') "
+    r"THEN epoch_ms(try_strptime(replace({c}, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')) END"
+)
+
+REVISION_TIMES_UTC_SQL = "WITH" + PARSED_CTE + """,
+t AS (SELECT record_id, rev_id, ts_raw, """ + ISO_EPOCH_MS_SQL.format(c="ts_raw") + """ AS epoch_ms FROM parsed)
+SELECT record_id, rev_id, ts_raw, epoch_ms, strftime(make_timestamp(epoch_ms * 1000), '%Y-%m-%dT%H:%M:%SZ') AS iso_utc
+FROM t
+"""
+
 REVISIONS_PARSED_SQL = "WITH" + PARSED_CTE + """
 SELECT record_id, article_id, rev_id, title, ts_raw, links FROM parsed
 """

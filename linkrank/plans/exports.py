@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import links as L
-from linkrank.plans.dump import occurrences
+from linkrank.plans.dump import PARSED_CTE, occurrences
 from linkrank.plans.ranking import pagerank_rounds
 from linkrank.session import checkpoint_root, scratch_dir
 from linkrank.sinks.text import link_list_lines as format_link_lists
@@ -14,6 +14,13 @@ from linkrank.sinks.text import write_lines
 from linkrank.sources.text import read_rank_state
 
 
+# Reference SQL (DuckDB) for the link lists: distinct links without self-links.
+LINK_LISTS_SQL = "WITH" + PARSED_CTE + """
+SELECT src AS title, coalesce(list_sort(list_distinct(list(dst) FILTER (WHERE dst IS NOT NULL))), []::VARCHAR[]) AS links
+FROM occ WHERE dst IS NULL OR dst <> src GROUP BY src
+"""
+
+
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return (out_dir or scratch_dir(spark, label)).rstrip("/")
 

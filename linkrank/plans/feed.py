@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import epoch_ms_from_timestamp, iso_utc_from_epoch_ms, parse_iso8601_ms
 from linkrank.operators import links as L
-from linkrank.plans.dump import wide_revisions
+from linkrank.plans.dump import ISO_EPOCH_MS_SQL, wide_revisions
 from linkrank.plans.ranking import ROUNDS, rank_graph_job
 from linkrank.sources.tables import read_table
 
@@ -25,6 +25,10 @@ FROM (SELECT event_id, floor(epoch_us(arrival_ts) / 1000)::BIGINT AS ms FROM rev
 """
 
 
+# Reference SQL (DuckDB) for the feed's revision times on the epoch-ms axis.
+TIMESTAMP_EPOCH_MS_SQL = "SELECT event_id, ts_raw, " + ISO_EPOCH_MS_SQL.format(c="ts_raw") + " AS epoch_ms FROM revision_feed"
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import first_token, lines_lf
 from linkrank.operators import links as L
-from linkrank.plans.dump import dump_records, wide_revisions
+from linkrank.plans.dump import PARSED_CTE, dump_records, wide_revisions
 from linkrank.session import checkpoint_root
 
 BLANK_REGEX = r"^\s*\z"
@@ -25,6 +25,18 @@ HAVING count(*) >= 2
 """
 
 
+# Reference SQL (DuckDB) for the graph size figures, built on the parsing CTE.
+GRAPH_STATISTICS_SQL = "WITH" + PARSED_CTE + """
+SELECT (SELECT count(*) FROM parsed) AS revisions,
+       (SELECT count(*) FROM occ WHERE dst IS NOT NULL) AS link_occurrences,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM occ WHERE dst IS NOT NULL)) AS distinct_edges,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM occ WHERE dst = src)) AS self_links,
+       (SELECT count(*) FROM adj) AS nodes_round0,
+       (SELECT count(*) FROM adj WHERE len(links) = 0) AS nodes_without_links,
+       (SELECT count(*) FROM (SELECT title FROM adj UNION SELECT dst FROM occ WHERE dst IS NOT NULL)) AS nodes_round1
+"""
+
+
 def malformed_reasons(records: DataFrame) -> DataFrame:
     """``record_id, file_name, reason`` for every problem of every record.
 

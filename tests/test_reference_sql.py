@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from linkrank.plans import counts, dump, feed, graph_reports, quality, ranking
+from linkrank.plans import counts, dump, exports, feed, graph_reports, quality, ranking
 
 TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds"]
 
@@ -32,6 +32,10 @@ CASES = [
     ("dangling_pages", graph_reports.dangling_pages, graph_reports.DANGLING_PAGES_SQL),
     ("red_links", graph_reports.red_links, graph_reports.RED_LINKS_SQL),
     ("reciprocal_links", graph_reports.reciprocal_links, graph_reports.RECIPROCAL_LINKS_SQL),
+    ("revision_times_utc", dump.revision_times_utc, dump.REVISION_TIMES_UTC_SQL),
+    ("timestamp_epoch_ms", feed.timestamp_epoch_ms, feed.TIMESTAMP_EPOCH_MS_SQL),
+    ("graph_statistics", quality.graph_statistics, quality.GRAPH_STATISTICS_SQL),
+    ("link_lists", exports.link_lists, exports.LINK_LISTS_SQL),
 ]
 
 
