@@ -36,6 +36,34 @@ GROUP BY 1
 """
 
 
+# Reference SQL (DuckDB) for the single-space word counts: each line split at
+# every space, trailing empty pieces dropped; an empty line is one empty token.
+_LINES_CTE = r"""
+parts AS (
+  SELECT regexp_split_to_array(value, '\r\n|\n|\r') AS p, regexp_matches(value, '[\r\n]$') AS ends
+  FROM revision_dump),
+lines AS (SELECT unnest(CASE WHEN ends THEN list_slice(p, 1, len(p) - 1) ELSE p END) AS line FROM parts),
+tokens AS (
+  SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM lines)"""
+
+WORD_COUNTS_SINGLE_SPACE_SQL = "WITH" + _LINES_CTE + """
+SELECT word, count(*) AS n FROM tokens GROUP BY word
+"""
+
+COUNT_TUPLE_LINES_SQL = "WITH" + _LINES_CTE + """
+SELECT '(' || word || ',' || count(*) || ')' AS value FROM tokens GROUP BY word
+"""
+
+COUNT_TSV_LINES_SQL = "SELECT article_id || chr(9) || n AS value FROM (" + REVISION_COUNTS_SQL + ")"
+
+TOP_WORDS_SQL = """
+SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS position, word, n
+FROM (""" + WORD_COUNTS_SQL + """) ORDER BY n DESC, word LIMIT 100
+"""
+
+
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return (out_dir or scratch_dir(spark, label)).rstrip("/")
 

@@ -21,6 +21,13 @@ FROM occ WHERE dst IS NULL OR dst <> src GROUP BY src
 """
 
 
+LINK_LIST_LINES_SQL = (
+    "SELECT title || chr(9) || coalesce(list_aggregate(list_transform(links, lambda x: x || ','), 'string_agg', ''), '') "
+    "AS value "
+    "FROM (" + LINK_LISTS_SQL + ")"
+)
+
+
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return (out_dir or scratch_dir(spark, label)).rstrip("/")
 

@@ -36,6 +36,11 @@ CASES = [
     ("timestamp_epoch_ms", feed.timestamp_epoch_ms, feed.TIMESTAMP_EPOCH_MS_SQL),
     ("graph_statistics", quality.graph_statistics, quality.GRAPH_STATISTICS_SQL),
     ("link_lists", exports.link_lists, exports.LINK_LISTS_SQL),
+    ("link_list_lines", exports.link_list_lines, exports.LINK_LIST_LINES_SQL),
+    ("word_counts_single_space", counts.word_counts_single_space, counts.WORD_COUNTS_SINGLE_SPACE_SQL),
+    ("count_tuple_lines", counts.count_tuple_lines, counts.COUNT_TUPLE_LINES_SQL),
+    ("count_tsv_lines", counts.count_tsv_lines, counts.COUNT_TSV_LINES_SQL),
+    ("top_words", counts.top_words, counts.TOP_WORDS_SQL),
 ]
 
 
