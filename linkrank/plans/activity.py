@@ -14,10 +14,58 @@ from linkrank.functions.fold import with_fold
 from linkrank.functions.text import whitespace_tokens
 from linkrank.functions.times import month_from_epoch_ms
 from linkrank.operators.revisions import tag_text, tag_tokens
-from linkrank.plans.dump import unique_revisions, wide_revisions
+from linkrank.plans.dump import UNIQUE_CTE, unique_revisions, wide_revisions
 from linkrank.plans.ranking import pagerank_rounds
 
 
+# Reference SQL (DuckDB) for the reports below, on revisions once per rev_id.
+_MONTH = "strftime(make_timestamp(epoch_ms * 1000), '%Y-%m')"
+
+MONTHLY_REVISIONS_SQL = "WITH" + UNIQUE_CTE + """
+SELECT article_id, """ + _MONTH + """ AS month, count(*) AS revisions, count(DISTINCT title) AS titles
+FROM uniq WHERE epoch_ms IS NOT NULL GROUP BY 1, 2
+"""
+
+EDITOR_REVISION_COUNTS_SQL = "WITH" + UNIQUE_CTE + """
+SELECT editor, starts_with(editor, 'ip:') AS anonymous, count(*) AS revisions,
+       count(DISTINCT article_id) AS articles, min(epoch_ms) AS first_ms, max(epoch_ms) AS last_ms
+FROM uniq WHERE editor IS NOT NULL GROUP BY editor
+"""
+
+ANONYMOUS_EDIT_SHARE_SQL = "WITH" + UNIQUE_CTE + """
+SELECT """ + _MONTH + """ AS month, count(*) AS revisions,
+       count(*) FILTER (WHERE coalesce(starts_with(editor, 'ip:'), false)) AS anonymous,
+       count(*) FILTER (WHERE coalesce(starts_with(editor, 'ip:'), false)) / count(*) AS share
+FROM uniq WHERE epoch_ms IS NOT NULL GROUP BY 1
+"""
+
+TOP_EDITORS_PER_ARTICLE_SQL = "WITH" + UNIQUE_CTE + """,
+c AS (SELECT article_id, editor, count(*) AS revisions FROM uniq WHERE editor IS NOT NULL GROUP BY 1, 2)
+SELECT article_id, position::INTEGER AS position, editor, revisions FROM (
+  SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY revisions DESC, editor) AS position FROM c)
+WHERE position <= 3
+"""
+
+ARTICLE_FIRST_LAST_REVISION_SQL = "WITH" + UNIQUE_CTE + """,
+t AS (SELECT * FROM uniq WHERE epoch_ms IS NOT NULL)
+SELECT article_id,
+       arg_min(rev_id, (epoch_ms, rev_id::HUGEINT)) AS first_rev, min(epoch_ms) AS first_ms,
+       arg_min(title, (epoch_ms, rev_id::HUGEINT)) AS first_title,
+       arg_max(rev_id, (epoch_ms, rev_id::HUGEINT)) AS last_rev, max(epoch_ms) AS last_ms,
+       arg_max(title, (epoch_ms, rev_id::HUGEINT)) AS last_title, count(*) AS revisions
+FROM t GROUP BY article_id
+"""
+
+CATEGORY_PAGE_COUNTS_SQL = "WITH" + UNIQUE_CTE + """,
+c AS (
+  SELECT title, unnest(list_distinct(flatten(list_transform(
+           list_filter(rl, lambda x: split_part(x, ' ', 1) = 'CATEGORY'),
+           lambda x: list_filter(string_split(x, ' ')[2:], lambda t: t <> ''))))) AS category
+  FROM uniq)
+SELECT category, count(DISTINCT title) AS pages, count(*) AS revisions FROM c GROUP BY category
+"""
+
+
 def _rev_number():
     return F.col("rev_id").try_cast("decimal(38,0)")
 

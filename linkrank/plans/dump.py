@@ -40,11 +40,13 @@ h AS (
   FROM l),
 r AS (
   SELECT record_id,
-         unnest(list_transform(heads, lambda p, j: lines[p:coalesce(heads[j + 1] - 1, len(lines))])) AS rl
+         unnest(list_transform(heads, lambda p, j: {'pos': j - 1,
+                                                    'rl': lines[p:coalesce(heads[j + 1] - 1, len(lines))]})) AS rv
   FROM h),
-revs AS (SELECT record_id, string_split(rl[1], ' ') AS hdr, rl FROM r),
+revs AS (SELECT record_id, rv.pos AS rev_pos, string_split(rv.rl[1], ' ') AS hdr, rv.rl AS rl FROM r),
 parsed AS (
-  SELECT record_id, hdr[2] AS article_id, hdr[3] AS rev_id, hdr[4] AS title, hdr[5] AS ts_raw,
+  SELECT record_id, rev_pos, rl, hdr[7] AS editor,
+         hdr[2] AS article_id, hdr[3] AS rev_id, hdr[4] AS title, hdr[5] AS ts_raw,
          CASE WHEN len(list_filter(rl, lambda x: split_part(x, ' ', 1) = 'MAIN')) = 0 THEN NULL
               ELSE flatten(list_transform(list_filter(rl, lambda x: split_part(x, ' ', 1) = 'MAIN'),
                                           lambda x: list_filter(string_split(x, ' ')[2:], lambda t: t <> '')))
@@ -63,6 +65,12 @@ ISO_EPOCH_MS_SQL = (
     r"THEN epoch_ms(try_strptime(replace({c}, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')) END"
 )
 
+# Revisions once per rev_id (the copy from the smallest record_id), with epoch_ms.
+UNIQUE_CTE = PARSED_CTE + """,
+uniq AS (
+  SELECT *, """ + ISO_EPOCH_MS_SQL.format(c="ts_raw") + """ AS epoch_ms
+  FROM parsed QUALIFY row_number() OVER (PARTITION BY rev_id ORDER BY record_id, rev_pos) = 1)"""
+
 REVISION_TIMES_UTC_SQL = "WITH" + PARSED_CTE + """,
 t AS (SELECT record_id, rev_id, ts_raw, """ + ISO_EPOCH_MS_SQL.format(c="ts_raw") + """ AS epoch_ms FROM parsed)
 SELECT record_id, rev_id, ts_raw, epoch_ms, strftime(make_timestamp(epoch_ms * 1000), '%Y-%m-%dT%H:%M:%SZ') AS iso_utc

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from linkrank.plans import counts, dump, exports, feed, graph_reports, quality, ranking
+from linkrank.plans import activity, counts, dump, exports, feed, graph_reports, quality, ranking
 
 TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds"]
 
@@ -41,6 +41,12 @@ CASES = [
     ("count_tuple_lines", counts.count_tuple_lines, counts.COUNT_TUPLE_LINES_SQL),
     ("count_tsv_lines", counts.count_tsv_lines, counts.COUNT_TSV_LINES_SQL),
     ("top_words", counts.top_words, counts.TOP_WORDS_SQL),
+    ("monthly_revisions", activity.monthly_revisions, activity.MONTHLY_REVISIONS_SQL),
+    ("editor_revision_counts", activity.editor_revision_counts, activity.EDITOR_REVISION_COUNTS_SQL),
+    ("anonymous_edit_share", activity.anonymous_edit_share, activity.ANONYMOUS_EDIT_SHARE_SQL),
+    ("top_editors_per_article", activity.top_editors_per_article, activity.TOP_EDITORS_PER_ARTICLE_SQL),
+    ("article_first_last_revision", activity.article_first_last_revision, activity.ARTICLE_FIRST_LAST_REVISION_SQL),
+    ("category_page_counts", activity.category_page_counts, activity.CATEGORY_PAGE_COUNTS_SQL),
 ]
 
 
