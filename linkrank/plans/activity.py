@@ -66,6 +66,17 @@ SELECT category, count(DISTINCT title) AS pages, count(*) AS revisions FROM c GR
 """
 
 
+EXTERNAL_LINK_HOSTS_SQL = "WITH" + UNIQUE_CTE + """,
+u AS (
+  SELECT title, unnest(flatten(list_transform(
+           list_filter(rl, lambda x: split_part(x, ' ', 1) = 'EXTERNAL'),
+           lambda x: list_filter(string_split(x, ' ')[2:], lambda t: t <> '')))) AS url
+  FROM uniq)
+SELECT lower(split_part(url[strpos(url, '://') + 3:], '/', 1)) AS host, count(*) AS links, count(DISTINCT title) AS pages
+FROM u WHERE strpos(url, '://') > 0 GROUP BY 1
+"""
+
+
 def _rev_number():
     return F.col("rev_id").try_cast("decimal(38,0)")
 

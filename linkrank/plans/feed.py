@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import epoch_ms_from_timestamp, iso_utc_from_epoch_ms, parse_iso8601_ms
 from linkrank.operators import links as L
-from linkrank.plans.dump import ISO_EPOCH_MS_SQL, wide_revisions
+from linkrank.plans.dump import ISO_EPOCH_MS_SQL, PARSED_CTE, wide_revisions
 from linkrank.plans.ranking import ROUNDS, rank_graph_job
 from linkrank.sources.tables import read_table
 
@@ -29,6 +29,42 @@ FROM (SELECT event_id, floor(epoch_us(arrival_ts) / 1000)::BIGINT AS ms FROM rev
 TIMESTAMP_EPOCH_MS_SQL = "SELECT event_id, ts_raw, " + ISO_EPOCH_MS_SQL.format(c="ts_raw") + " AS epoch_ms FROM revision_feed"
 
 
+# Reference SQL (DuckDB): the feed once per rev_id, earliest arrival first.
+FIRST_ARRIVALS_CTE = """
+fa AS (SELECT * FROM revision_feed QUALIFY row_number() OVER (PARTITION BY rev_id ORDER BY arrival_ts, event_id) = 1),
+f AS (SELECT *, """ + ISO_EPOCH_MS_SQL.format(c="ts_raw") + """ AS epoch_ms FROM fa)"""
+
+NEW_TITLES_IN_FEED_SQL = "WITH" + PARSED_CTE + "," + FIRST_ARRIVALS_CTE + """
+SELECT title, arg_min(article_id, (arrival_ts, event_id)) AS article_id, count(*) AS revisions
+FROM f WHERE title NOT IN (SELECT title FROM parsed) GROUP BY title
+"""
+
+HOT_ARTICLES_LAST_DAY_SQL = "WITH" + FIRST_ARRIVALS_CTE + """,
+t AS (SELECT * FROM f WHERE epoch_ms IS NOT NULL),
+d AS (SELECT * FROM t WHERE epoch_ms > (SELECT max(epoch_ms) FROM t) - 86400000),
+a AS (SELECT article_id, count(*) AS revisions, arg_max(title, (epoch_ms, rev_id)) AS title FROM d GROUP BY article_id)
+SELECT row_number() OVER (ORDER BY revisions DESC, article_id)::INTEGER AS position, article_id, revisions, title
+FROM a ORDER BY revisions DESC, article_id LIMIT 10
+"""
+
+STREAM_LATEST_LINKS_SQL = "WITH" + FIRST_ARRIVALS_CTE + """
+SELECT title, arg_max(article_id, (epoch_ms, rev_id)) AS article_id, max((epoch_ms, rev_id))[2] AS rev_id,
+       max(epoch_ms) AS epoch_ms, list_sort(list_distinct(arg_max(links, (epoch_ms, rev_id)))) AS links
+FROM f WHERE links IS NOT NULL AND epoch_ms IS NOT NULL GROUP BY title
+"""
+
+STREAM_LINK_CHURN_SQL = "WITH" + FIRST_ARRIVALS_CTE + """,
+c AS (
+  SELECT rev_id, article_id, list_distinct(links) AS cur,
+         coalesce(lag(list_distinct(links)) OVER (PARTITION BY article_id ORDER BY epoch_ms, rev_id), []::VARCHAR[]) AS prev
+  FROM f WHERE links IS NOT NULL AND epoch_ms IS NOT NULL)
+SELECT rev_id, article_id,
+       list_sort(list_filter(cur, lambda x: NOT list_contains(prev, x))) AS added,
+       list_sort(list_filter(prev, lambda x: NOT list_contains(cur, x))) AS removed
+FROM c
+"""
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED)
 

@@ -25,6 +25,29 @@ HAVING count(*) >= 2
 """
 
 
+# Reference SQL (DuckDB) for the malformed-record reasons.
+MALFORMED_RECORD_QUARANTINE_SQL = r"""
+WITH l AS (
+  SELECT record_id, file_name, value,
+         list_transform(string_split(value, chr(10)),
+                        lambda x: CASE WHEN suffix(x, chr(13)) THEN x[1:length(x) - 1] ELSE x END) AS lines
+  FROM revision_dump),
+h AS (
+  SELECT *, list_filter(range(1, len(lines) + 1), lambda i: split_part(lines[i], ' ', 1) = 'REVISION') AS heads,
+         regexp_full_match(value, '[\s\x0B]*') AS blank
+  FROM l),
+reasons AS (
+  SELECT record_id, file_name, unnest([
+    CASE WHEN blank THEN 'blank' END,
+    CASE WHEN NOT blank AND len(list_filter(lines[1:coalesce(heads[1] - 1, len(lines))],
+                                            lambda x: NOT regexp_full_match(x, '[\s\x0B]*'))) > 0
+         THEN 'no_header' END,
+    CASE WHEN len(list_filter(heads, lambda i: len(string_split(lines[i], ' ')) < 4)) > 0 THEN 'short_header' END,
+    CASE WHEN len(heads) >= 2 THEN 'multiple_revisions' END]) AS reason
+  FROM h)
+SELECT record_id, file_name, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
 # Reference SQL (DuckDB) for the graph size figures, built on the parsing CTE.
 GRAPH_STATISTICS_SQL = "WITH" + PARSED_CTE + """
 SELECT (SELECT count(*) FROM parsed) AS revisions,

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from linkrank.plans import activity, counts, dump, exports, feed, graph_reports, quality, ranking
+from linkrank.plans import activity, counts, dump, exports, feed, graph_reports, quality, ranking, streams
 
 TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds"]
 
@@ -47,6 +47,12 @@ CASES = [
     ("top_editors_per_article", activity.top_editors_per_article, activity.TOP_EDITORS_PER_ARTICLE_SQL),
     ("article_first_last_revision", activity.article_first_last_revision, activity.ARTICLE_FIRST_LAST_REVISION_SQL),
     ("category_page_counts", activity.category_page_counts, activity.CATEGORY_PAGE_COUNTS_SQL),
+    ("external_link_hosts", activity.external_link_hosts, activity.EXTERNAL_LINK_HOSTS_SQL),
+    ("malformed_record_quarantine", quality.malformed_record_quarantine, quality.MALFORMED_RECORD_QUARANTINE_SQL),
+    ("new_titles_in_feed", feed.new_titles_in_feed, feed.NEW_TITLES_IN_FEED_SQL),
+    ("hot_articles_last_day", feed.hot_articles_last_day, feed.HOT_ARTICLES_LAST_DAY_SQL),
+    ("stream_latest_links_upsert", streams.stream_latest_links_upsert, feed.STREAM_LATEST_LINKS_SQL),
+    ("stream_link_churn", streams.stream_link_churn, feed.STREAM_LINK_CHURN_SQL),
 ]
 
 
