@@ -21,7 +21,7 @@ from linkrank.operators.rank import (
     run_rounds,
     teleport,
 )
-from linkrank.plans.dump import union_adjacency, wide_revisions
+from linkrank.plans.dump import ISO_EPOCH_MS_SQL, PARSED_CTE, union_adjacency, wide_revisions
 from linkrank.session import path_exists, scratch_dir
 from linkrank.sinks.text import rank_state_lines, write_lines
 from linkrank.sources.tables import read_table
@@ -31,6 +31,65 @@ ROUNDS = 5
 MODES = ("error", "overwrite", "resume")
 
 
+def rank_rounds_sql(adj: str, rounds: int, damping: float = DAMPING) -> str:
+    """DuckDB CTEs ``r0`` .. ``r<rounds>`` ranking the link sets of CTE ``adj``.
+
+    One CTE per round: every node gets (1 - d) + d * the shares of its linkers.
+    """
+    base = float(f"{1.0 - damping:.12g}")
+    parts = [
+        f"w AS (SELECT title AS src, unnest(links) AS dst, 1.0 / len(links) AS wt FROM {adj} WHERE len(links) > 0)",
+        f"v AS (SELECT title FROM {adj} UNION SELECT dst FROM w)",
+        f"r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM {adj})",
+    ]
+    for k in range(1, rounds + 1):
+        parts.append(
+            f"r{k} AS (SELECT v.title, {base}::DOUBLE + {damping}::DOUBLE * coalesce(sum(p.rank * w.wt), 0) AS rank "
+            f"FROM v LEFT JOIN w ON w.dst = v.title LEFT JOIN r{k - 1} p ON p.title = w.src GROUP BY v.title)"
+        )
+    return ",\n".join(parts)
+
+
+def _final_sql(adj: str, rounds: int, damping: float = DAMPING) -> str:
+    return (
+        f",\n{rank_rounds_sql(adj, rounds, damping)}\n"
+        f"SELECT r{rounds}.title, r{rounds}.rank, coalesce({adj}.links, []::VARCHAR[]) AS links "
+        f"FROM r{rounds} LEFT JOIN {adj} USING (title)"
+    )
+
+
+# Reference SQL (DuckDB) for the ranking jobs, on the parsing CTE's link sets.
+PAGERANK_ROUNDS_SQL = "WITH" + PARSED_CTE + _final_sql("adj", ROUNDS)
+
+PAGERANK_DAMPING_SQL = "WITH" + PARSED_CTE + _final_sql("adj", ROUNDS, 0.9)
+
+PAGERANK_NO_SELF_LINKS_SQL = (
+    "WITH" + PARSED_CTE + ",\nadj2 AS (SELECT title, list_filter(links, lambda x: x <> title) AS links FROM adj)"
+    + _final_sql("adj2", ROUNDS)
+)
+
+PAGERANK_AS_OF_SQL = (
+    "WITH" + PARSED_CTE + ",\nkept AS (SELECT * FROM parsed WHERE " + ISO_EPOCH_MS_SQL.format(c="ts_raw")
+    + " < 1167609600000),\nocc2 AS (SELECT title AS src, unnest(CASE WHEN len(links) = 0 THEN [NULL::VARCHAR] "
+    "ELSE links END) AS dst FROM kept WHERE links IS NOT NULL),\nadj2 AS (SELECT src AS title, "
+    "coalesce(list_sort(list_distinct(list(dst) FILTER (WHERE dst IS NOT NULL))), []::VARCHAR[]) AS links "
+    "FROM occ2 GROUP BY src)" + _final_sql("adj2", ROUNDS)
+)
+
+PAGERANK_HISTORY_SQL = (
+    "WITH" + PARSED_CTE + ",\n" + rank_rounds_sql("adj", ROUNDS) + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {k}::INTEGER AS iteration, r{k}.title, r{k}.rank, coalesce(adj.links, []::VARCHAR[]) AS links "
+        f"FROM r{k} LEFT JOIN adj USING (title)" for k in range(ROUNDS + 1)
+    )
+)
+
+TOP_RANKED_PAGES_SQL = (
+    "SELECT row_number() OVER (ORDER BY rank DESC, title)::INTEGER AS position, title, rank, "
+    "len(links)::INTEGER AS out_degree FROM (" + PAGERANK_ROUNDS_SQL + ") ORDER BY rank DESC, title LIMIT 100"
+)
+
+
 def _round_folder(out_dir: str, k: int) -> str:
     return f"{out_dir}/iter{k:02d}"
 

@@ -53,6 +53,12 @@ CASES = [
     ("hot_articles_last_day", feed.hot_articles_last_day, feed.HOT_ARTICLES_LAST_DAY_SQL),
     ("stream_latest_links_upsert", streams.stream_latest_links_upsert, feed.STREAM_LATEST_LINKS_SQL),
     ("stream_link_churn", streams.stream_link_churn, feed.STREAM_LINK_CHURN_SQL),
+    ("pagerank_rounds", ranking.pagerank_rounds, ranking.PAGERANK_ROUNDS_SQL),
+    ("pagerank_damping", ranking.pagerank_damping, ranking.PAGERANK_DAMPING_SQL),
+    ("pagerank_no_self_links", ranking.pagerank_no_self_links, ranking.PAGERANK_NO_SELF_LINKS_SQL),
+    ("pagerank_as_of", ranking.pagerank_as_of, ranking.PAGERANK_AS_OF_SQL),
+    ("pagerank_history", ranking.pagerank_history, ranking.PAGERANK_HISTORY_SQL),
+    ("top_ranked_pages", ranking.top_ranked_pages, ranking.TOP_RANKED_PAGES_SQL),
 ]
 
 
