@@ -14,8 +14,8 @@ from linkrank.functions.fold import with_fold
 from linkrank.functions.text import whitespace_tokens
 from linkrank.functions.times import month_from_epoch_ms
 from linkrank.operators.revisions import tag_text, tag_tokens
-from linkrank.plans.dump import UNIQUE_CTE, unique_revisions, wide_revisions
-from linkrank.plans.ranking import pagerank_rounds
+from linkrank.plans.dump import PARSED_CTE, UNIQUE_CTE, unique_revisions, wide_revisions
+from linkrank.plans.ranking import PAGERANK_ROUNDS_SQL, pagerank_rounds
 
 
 # Reference SQL (DuckDB) for the reports below, on revisions once per rev_id.
@@ -77,6 +77,22 @@ FROM u WHERE strpos(url, '://') > 0 GROUP BY 1
 """
 
 
+ARTICLE_TITLE_HISTORY_SQL = "WITH" + UNIQUE_CTE + """,
+p AS (SELECT article_id, title, count(*) AS revisions, min(epoch_ms) AS first_ms, max(epoch_ms) AS last_ms
+      FROM uniq GROUP BY 1, 2)
+SELECT * FROM p WHERE article_id IN (SELECT article_id FROM p GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+RANK_BY_CATEGORY_SQL = (
+    "WITH r AS (" + PAGERANK_ROUNDS_SQL + "),\n"
+    "c AS (SELECT DISTINCT title, category FROM (WITH" + PARSED_CTE + "\n"
+    "  SELECT title, unnest(flatten(list_transform(list_filter(rl, lambda x: split_part(x, ' ', 1) = 'CATEGORY'),"
+    " lambda x: list_filter(string_split(x, ' ')[2:], lambda t: t <> '')))) AS category FROM parsed))\n"
+    "SELECT category, count(*) AS pages, avg(rank) AS mean_rank, max(rank) AS max_rank "
+    "FROM c JOIN r USING (title) GROUP BY category"
+)
+
+
 def _rev_number():
     return F.col("rev_id").try_cast("decimal(38,0)")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.times import epoch_ms_from_timestamp, iso_utc_from_epoch_ms, parse_iso8601_ms
 from linkrank.operators import links as L
 from linkrank.plans.dump import ISO_EPOCH_MS_SQL, PARSED_CTE, wide_revisions
-from linkrank.plans.ranking import ROUNDS, rank_graph_job
+from linkrank.plans.ranking import ROUNDS, _final_sql, rank_graph_job
 from linkrank.sources.tables import read_table
 
 FEED = "revision_feed"
@@ -65,6 +65,16 @@ FROM c
 """
 
 
+PAGERANK_WITH_FEED_SQL = (
+    "WITH" + PARSED_CTE + "," + FIRST_ARRIVALS_CTE + ",\n"
+    "allrev AS (SELECT title, links FROM parsed UNION ALL SELECT title, links FROM f),\n"
+    "occ2 AS (SELECT title AS src, unnest(CASE WHEN len(links) = 0 THEN [NULL::VARCHAR] ELSE links END) AS dst "
+    "FROM allrev WHERE links IS NOT NULL),\n"
+    "adj2 AS (SELECT src AS title, coalesce(list_sort(list_distinct(list(dst) FILTER (WHERE dst IS NOT NULL))), "
+    "[]::VARCHAR[]) AS links FROM occ2 GROUP BY src)" + _final_sql("adj2", 5)
+)
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED)
 

@@ -39,6 +39,26 @@ SELECT a.src AS page_a, a.dst AS page_b FROM e a JOIN e b ON a.src = b.dst AND a
 """
 
 
+TWO_HOP_REACH_SQL = "WITH" + PARSED_CTE + """,
+e AS (SELECT title AS src, unnest(links) AS dst FROM adj),
+e1 AS (SELECT * FROM e WHERE src <> dst),
+w AS (SELECT src, dst FROM e1 UNION SELECT a.src, b.dst FROM e1 a JOIN e1 b ON a.dst = b.src)
+SELECT title, (SELECT count(*) FROM e1 WHERE e1.src = adj.title) AS reach1,
+       (SELECT count(*) FROM w WHERE w.src = adj.title AND w.dst <> adj.title) AS reach2
+FROM adj
+"""
+
+LINK_TRIANGLES_SQL = "WITH" + PARSED_CTE + """,
+e AS (SELECT DISTINCT least(title, x) AS a, greatest(title, x) AS b
+      FROM (SELECT title, unnest(links) AS x FROM adj) WHERE title <> x),
+n AS (SELECT a AS t, b AS o FROM e UNION ALL SELECT b, a FROM e),
+tri AS (SELECT e1.a, e1.b, e2.b AS c FROM e e1 JOIN e e2 ON e1.a = e2.a AND e1.b < e2.b
+        JOIN e e3 ON e3.a = e1.b AND e3.b = e2.b)
+SELECT t AS title, (SELECT count(*) FROM tri WHERE t IN (tri.a, tri.b, tri.c)) AS triangles
+FROM (SELECT DISTINCT t FROM n)
+"""
+
+
 def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per link target: distinct linking pages and total link occurrences (self-links excluded).
 

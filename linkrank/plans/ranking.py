@@ -84,6 +84,30 @@ PAGERANK_HISTORY_SQL = (
     )
 )
 
+PAGERANK_ROUND_SUMMARY_SQL = (
+    "WITH h AS (" + PAGERANK_HISTORY_SQL + "),\n"
+    "p AS (SELECT iteration + 1 AS iteration, title, rank AS prev FROM h WHERE iteration < " + str(ROUNDS) + "),\n"
+    "b AS (SELECT coalesce(h.iteration, p.iteration) AS iteration, h.rank, p.prev "
+    "FROM h FULL OUTER JOIN p ON h.iteration = p.iteration AND h.title = p.title)\n"
+    "SELECT iteration::INTEGER AS iteration, count(rank) AS nodes, coalesce(sum(rank), 0.0) AS rank_sum, "
+    "CASE WHEN iteration > 0 THEN sum(abs(coalesce(rank, 0.0) - coalesce(prev, 0.0))) END AS l1_change, "
+    "CASE WHEN iteration > 0 THEN max(abs(coalesce(rank, 0.0) - coalesce(prev, 0.0))) END AS max_change "
+    "FROM b GROUP BY iteration"
+)
+
+PAGERANK_LATEST_LINKS_SQL = (
+    "WITH" + PARSED_CTE + ",\nt AS (SELECT *, " + ISO_EPOCH_MS_SQL.format(c="ts_raw") + " AS ms FROM parsed),\n"
+    "adj2 AS (SELECT title, list_sort(list_distinct(arg_max(links, (ms, rev_id::HUGEINT)))) AS links "
+    "FROM t WHERE links IS NOT NULL AND ms IS NOT NULL GROUP BY title)" + _final_sql("adj2", ROUNDS)
+)
+
+RANK_CHANGE_BETWEEN_DATES_SQL = (
+    "WITH a AS (" + PAGERANK_AS_OF_SQL + "),\nb AS ("
+    + PAGERANK_AS_OF_SQL.replace("1167609600000", "1199145600000") + ")\n"
+    "SELECT coalesce(a.title, b.title) AS title, a.rank AS rank_before, b.rank AS rank_after, "
+    "b.rank - a.rank AS change FROM a FULL OUTER JOIN b ON a.title = b.title"
+)
+
 TOP_RANKED_PAGES_SQL = (
     "SELECT row_number() OVER (ORDER BY rank DESC, title)::INTEGER AS position, title, rank, "
     "len(links)::INTEGER AS out_degree FROM (" + PAGERANK_ROUNDS_SQL + ") ORDER BY rank DESC, title LIMIT 100"

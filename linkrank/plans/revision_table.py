@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from linkrank.functions.times import parse_iso8601_ms
 from linkrank.operators.revisions import first_copy_per_rev_id, parse_revisions_wide
-from linkrank.plans.dump import dump_records
+from linkrank.plans.dump import UNIQUE_CTE, dump_records
 from linkrank.plans.feed import deduplicated_feed
 from linkrank.plans.quality import malformed_reasons
 from linkrank.session import scratch_dir
@@ -32,6 +32,13 @@ SAMPLE_SEED = 20090101
 SAMPLE_BUCKETS = 1_000_000
 
 
+# Reference SQL (DuckDB) for the ingested table: one row per rev_id.
+REVISION_TABLE_INGEST_SQL = "WITH" + UNIQUE_CTE + """,
+files AS (SELECT record_id, file_name FROM revision_dump)
+SELECT rev_id, article_id, title, ts_raw, epoch_ms, links, record_id, file_name FROM uniq JOIN files USING (record_id)
+"""
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -5,7 +5,18 @@ import math
 import duckdb
 import pytest
 
-from linkrank.plans import activity, counts, dump, exports, feed, graph_reports, quality, ranking, streams
+from linkrank.plans import (
+    activity,
+    counts,
+    dump,
+    exports,
+    feed,
+    graph_reports,
+    quality,
+    ranking,
+    revision_table,
+    streams,
+)
 
 TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds"]
 
@@ -59,6 +70,15 @@ CASES = [
     ("pagerank_as_of", ranking.pagerank_as_of, ranking.PAGERANK_AS_OF_SQL),
     ("pagerank_history", ranking.pagerank_history, ranking.PAGERANK_HISTORY_SQL),
     ("top_ranked_pages", ranking.top_ranked_pages, ranking.TOP_RANKED_PAGES_SQL),
+    ("pagerank_round_summary", ranking.pagerank_round_summary, ranking.PAGERANK_ROUND_SUMMARY_SQL),
+    ("pagerank_latest_links", ranking.pagerank_latest_links, ranking.PAGERANK_LATEST_LINKS_SQL),
+    ("rank_change_between_dates", ranking.rank_change_between_dates, ranking.RANK_CHANGE_BETWEEN_DATES_SQL),
+    ("pagerank_with_feed", feed.pagerank_with_feed, feed.PAGERANK_WITH_FEED_SQL),
+    ("article_title_history", activity.article_title_history, activity.ARTICLE_TITLE_HISTORY_SQL),
+    ("rank_by_category", activity.rank_by_category, activity.RANK_BY_CATEGORY_SQL),
+    ("revision_table_ingest", revision_table.revision_table_ingest, revision_table.REVISION_TABLE_INGEST_SQL),
+    ("two_hop_reach", graph_reports.two_hop_reach, graph_reports.TWO_HOP_REACH_SQL),
+    ("link_triangles", graph_reports.link_triangles, graph_reports.LINK_TRIANGLES_SQL),
 ]
 
 
