@@ -59,6 +59,16 @@ FROM (SELECT DISTINCT t FROM n)
 """
 
 
+LINK_DISTANCE_FROM_SEED_SQL = "WITH RECURSIVE" + PARSED_CTE + """,
+e AS (SELECT title AS src, unnest(links) AS dst FROM adj),
+bfs(title, hops) AS (
+  SELECT 'Sandbox_Commons', 0
+  UNION
+  SELECT e.dst, b.hops + 1 FROM bfs b JOIN e ON e.src = b.title WHERE b.hops < (SELECT count(*) FROM adj))
+SELECT title, min(hops)::INTEGER AS hops FROM bfs GROUP BY title
+"""
+
+
 def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per link target: distinct linking pages and total link occurrences (self-links excluded).
 

@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from linkrank.functions.times import parse_iso8601_ms
 from linkrank.operators.revisions import first_copy_per_rev_id, parse_revisions_wide
 from linkrank.plans.dump import UNIQUE_CTE, dump_records
-from linkrank.plans.feed import deduplicated_feed
+from linkrank.plans.feed import FIRST_ARRIVALS_CTE, deduplicated_feed
 from linkrank.plans.quality import malformed_reasons
 from linkrank.session import scratch_dir
 
@@ -39,6 +39,14 @@ SELECT rev_id, article_id, title, ts_raw, epoch_ms, links, record_id, file_name
 """
 
 
+REVISION_TABLE_MERGE_SQL = "WITH" + UNIQUE_CTE + "," + FIRST_ARRIVALS_CTE + """
+SELECT rev_id, article_id, title, ts_raw, epoch_ms, links, 'dump' AS source
+FROM uniq WHERE rev_id NOT IN (SELECT rev_id::VARCHAR FROM f)
+UNION ALL
+SELECT rev_id::VARCHAR, article_id::VARCHAR, title, ts_raw, epoch_ms, links, 'feed' FROM f
+"""
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

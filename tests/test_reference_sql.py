@@ -79,6 +79,8 @@ CASES = [
     ("revision_table_ingest", revision_table.revision_table_ingest, revision_table.REVISION_TABLE_INGEST_SQL),
     ("two_hop_reach", graph_reports.two_hop_reach, graph_reports.TWO_HOP_REACH_SQL),
     ("link_triangles", graph_reports.link_triangles, graph_reports.LINK_TRIANGLES_SQL),
+    ("revision_table_merge", revision_table.revision_table_merge, revision_table.REVISION_TABLE_MERGE_SQL),
+    ("link_distance_from_seed", graph_reports.link_distance_from_seed, graph_reports.LINK_DISTANCE_FROM_SEED_SQL),
 ]
 
 
