@@ -77,6 +77,15 @@ FROM u WHERE strpos(url, '://') > 0 GROUP BY 1
 """
 
 
+COMMENT_WORD_COUNTS_SQL = "WITH" + UNIQUE_CTE + r""",
+c AS (
+  SELECT rev_id, unnest(list_transform(list_filter(rl, lambda x: split_part(x, ' ', 1) = 'COMMENT'),
+                                       lambda x: x[9:])) AS comment
+  FROM uniq),
+t AS (SELECT rev_id, lower(nfc_normalize(unnest(regexp_extract_all(comment, '[^ \t\n\r\f]+')))) AS word FROM c)
+SELECT word, count(*) AS n, count(DISTINCT rev_id) AS revisions FROM t GROUP BY word
+"""
+
 ARTICLE_TITLE_HISTORY_SQL = "WITH" + UNIQUE_CTE + """,
 p AS (SELECT article_id, title, count(*) AS revisions, min(epoch_ms) AS first_ms, max(epoch_ms) AS last_ms
       FROM uniq GROUP BY 1, 2)
