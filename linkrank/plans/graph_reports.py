@@ -59,6 +59,14 @@ FROM (SELECT DISTINCT t FROM n)
 """
 
 
+TITLE_VARIANT_LINKS_SQL = "WITH" + PARSED_CTE + """,
+known AS (SELECT DISTINCT title, lower(nfc_normalize(title)) AS k FROM parsed),
+unk AS (SELECT dst AS link, count(DISTINCT src) AS linking_pages FROM occ
+        WHERE dst IS NOT NULL AND dst NOT IN (SELECT title FROM known) GROUP BY dst)
+SELECT u.link, list_sort(list(DISTINCT kn.title)) AS matches, u.linking_pages
+FROM unk u JOIN known kn ON lower(nfc_normalize(u.link)) = kn.k GROUP BY u.link, u.linking_pages
+"""
+
 LINK_DISTANCE_FROM_SEED_SQL = "WITH RECURSIVE" + PARSED_CTE + """,
 e AS (SELECT title AS src, unnest(links) AS dst FROM adj),
 bfs(title, hops) AS (

@@ -81,6 +81,7 @@ CASES = [
     ("link_triangles", graph_reports.link_triangles, graph_reports.LINK_TRIANGLES_SQL),
     ("revision_table_merge", revision_table.revision_table_merge, revision_table.REVISION_TABLE_MERGE_SQL),
     ("comment_word_counts", activity.comment_word_counts, activity.COMMENT_WORD_COUNTS_SQL),
+    ("title_variant_links", graph_reports.title_variant_links, graph_reports.TITLE_VARIANT_LINKS_SQL),
     ("link_distance_from_seed", graph_reports.link_distance_from_seed, graph_reports.LINK_DISTANCE_FROM_SEED_SQL),
 ]
 
