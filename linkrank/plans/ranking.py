@@ -31,16 +31,18 @@ ROUNDS = 5
 MODES = ("error", "overwrite", "resume")
 
 
-def rank_rounds_sql(adj: str, rounds: int, damping: float = DAMPING) -> str:
+def rank_rounds_sql(adj: str, rounds: int, damping: float = DAMPING, start: str | None = None) -> str:
     """DuckDB CTEs ``r0`` .. ``r<rounds>`` ranking the link sets of CTE ``adj``.
 
     One CTE per round: every node gets (1 - d) + d * the shares of its linkers.
+    Round 0 is every page of ``adj`` at 1.0, or the ``title, rank`` rows of CTE
+    ``start``.
     """
     base = float(f"{1.0 - damping:.12g}")
     parts = [
         f"w AS (SELECT title AS src, unnest(links) AS dst, 1.0 / len(links) AS wt FROM {adj} WHERE len(links) > 0)",
         f"v AS (SELECT title FROM {adj} UNION SELECT dst FROM w)",
-        f"r0 AS (SELECT title, 1.0::DOUBLE AS rank FROM {adj})",
+        f"r0 AS (SELECT title, {'rank' if start else '1.0::DOUBLE AS rank'} FROM {start or adj})",
     ]
     for k in range(1, rounds + 1):
         parts.append(
@@ -108,6 +110,9 @@ RANK_CHANGE_BETWEEN_DATES_SQL = (
     "b.rank - a.rank AS change FROM a FULL OUTER JOIN b ON a.title = b.title"
 )
 
+# The saved lines read back to the ranking itself.
+RANK_STATE_LINES_SQL = PAGERANK_ROUNDS_SQL
+
 TOP_RANKED_PAGES_SQL = (
     "SELECT row_number() OVER (ORDER BY rank DESC, title)::INTEGER AS position, title, rank, "
     "len(links)::INTEGER AS out_degree FROM (" + PAGERANK_ROUNDS_SQL + ") ORDER BY rank DESC, title LIMIT 100"
@@ -373,6 +378,10 @@ SELECT a.file_name, a.lines, coalesce(g.good, 0) AS good, a.lines - coalesce(g.g
 FROM a LEFT JOIN g ON a.file_name = g.file_name
 """
 
+PAGERANK_RESUME_SQL = "WITH" + _STATE_CTE + ",\n" + rank_rounds_sql("s", 2, start="s") + """
+SELECT r2.title, r2.rank, coalesce(s.links, []::VARCHAR[]) AS links FROM r2 LEFT JOIN s USING (title)
+"""
+
 RANK_INFLOW_SQL = r"""
 WITH f AS (
   SELECT string_split(regexp_replace(value, '\r$', ''), chr(9)) AS t FROM rank_snapshot),

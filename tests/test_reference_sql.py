@@ -65,6 +65,7 @@ CASES = [
     ("stream_latest_links_upsert", streams.stream_latest_links_upsert, feed.STREAM_LATEST_LINKS_SQL),
     ("stream_link_churn", streams.stream_link_churn, feed.STREAM_LINK_CHURN_SQL),
     ("pagerank_rounds", ranking.pagerank_rounds, ranking.PAGERANK_ROUNDS_SQL),
+    ("rank_state_lines", exports.rank_state_lines, ranking.RANK_STATE_LINES_SQL),
     ("pagerank_damping", ranking.pagerank_damping, ranking.PAGERANK_DAMPING_SQL),
     ("pagerank_no_self_links", ranking.pagerank_no_self_links, ranking.PAGERANK_NO_SELF_LINKS_SQL),
     ("pagerank_as_of", ranking.pagerank_as_of, ranking.PAGERANK_AS_OF_SQL),
@@ -81,6 +82,7 @@ CASES = [
     ("link_triangles", graph_reports.link_triangles, graph_reports.LINK_TRIANGLES_SQL),
     ("revision_table_merge", revision_table.revision_table_merge, revision_table.REVISION_TABLE_MERGE_SQL),
     ("comment_word_counts", activity.comment_word_counts, activity.COMMENT_WORD_COUNTS_SQL),
+    ("pagerank_resume", ranking.pagerank_resume, ranking.PAGERANK_RESUME_SQL),
     ("title_variant_links", graph_reports.title_variant_links, graph_reports.TITLE_VARIANT_LINKS_SQL),
     ("link_distance_from_seed", graph_reports.link_distance_from_seed, graph_reports.LINK_DISTANCE_FROM_SEED_SQL),
 ]
