@@ -2,7 +2,7 @@
 
 A text is cut into lines at line ends and, since many texts hold whole paragraphs on
 one line, also after sentence and clause marks.  Every three consecutive lines form a
-window, windows overlap, and each is hashed without the white space around its lines.
+window, windows overlap, and each is hashed without the marks and blanks around its lines.
 A window seen before -- in a document with a smaller ``doc_id``, or earlier in the same
 one -- marks its three lines; the marks of overlapping windows merge, and marked lines
 are cut out.  Whatever is cut therefore still stands where it occurred first.
@@ -23,7 +23,11 @@ from pyspark.sql import functions as F
 from linkrank.session import checkpoint_root
 
 # A line ends after a line feed or after one of these marks.
-LINE_END = r"(?<=[\n.,;!?])"
+LINE_MARK = r"[\n.,;!?]"
+# The same places, with the mark left on its line.
+LINE_END = rf"(?<={LINE_MARK})"
+# Spark's arrays hold no more elements than this.
+MOST_LINES = (1 << 31) - 1
 WINDOW = 3
 MIN_CHARS = 40
 
@@ -35,15 +39,16 @@ def text_lines(text: Column) -> Column:
 
 def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     """``window, doc_id, text_hash, pos`` of every window, ``pos`` counted from 0."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_lines(F.col("text")).alias("lines"))
-    hashed = lines.select("doc_id", "text_hash", F.transform(
-        "lines", lambda x: F.struct(F.xxhash64(F.trim(F.translate(x, "\n\r\t", "   "))).alias("h"), F.length(x).alias("n"))).alias("lines"))
-    at = lambda i, k: F.get(F.col("lines"), i + k)
-    starts = F.when(F.size("lines") >= WINDOW, F.sequence(F.lit(0), F.size("lines") - WINDOW))
-    windows = F.transform(starts, lambda i: F.struct(
-        F.xxhash64(at(i, 0)["h"], at(i, 1)["h"], at(i, 2)["h"]).alias("window"),
-        i.alias("pos"), (at(i, 0)["n"] + at(i, 1)["n"] + at(i, 2)["n"]).alias("chars")))
-    return hashed.select("doc_id", "text_hash", F.inline(windows)).where(F.col("chars") >= min_chars).drop("chars")
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), LINE_MARK),
+                        lambda x: F.struct(F.xxhash64(F.trim(x)).alias("h"), F.length(x).alias("n")))
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
+    # Past the last full window the second or third line is missing and ``chars`` is null.
+    threes = hashed.select("doc_id", "text_hash", F.arrays_zip(
+        F.col("lines").alias("a"), F.slice("lines", 2, MOST_LINES).alias("b"), F.slice("lines", 3, MOST_LINES).alias("c")).alias("threes"))
+    windows = F.transform("threes", lambda w: F.struct(
+        F.xxhash64(w["a"]["h"], w["b"]["h"], w["c"]["h"]).alias("window"), (w["a"]["n"] + w["b"]["n"] + w["c"]["n"]).alias("chars")))
+    return threes.select("doc_id", "text_hash", F.posexplode(windows).alias("pos", "w")).where(
+        F.col("w.chars") >= min_chars).select("w.window", "doc_id", "text_hash", "pos")
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
