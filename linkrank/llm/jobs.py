@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import byte_bpe, line_dedup, mixing, simhash, toxicity
+from linkrank.llm import byte_bpe, host_reputation, line_dedup, main_text, mixing, simhash, toxicity, vector_dedup
 from linkrank.sources import read_table
 
 
@@ -54,3 +54,39 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None =
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), pairs), 256).alias("decoded_sha256"),
     )
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding: ``vec_id, n_links, component_id, kept``."""
+    return vector_dedup.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+URL_RULES = [
+    host_reputation.Rule("com/", "allow"),
+    host_reputation.Rule("example.com/en/", "block"),
+    host_reputation.Rule("www.example.com/en/", "allow"),
+    host_reputation.Rule("net/es/", "block"),
+    host_reputation.Rule("net/fr/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on the url of every page: ``page_id, host, path, rule, verdict, bad_share``.
+
+    A page shows the document whose number ends its path; it counts as bad if that
+    document is labelled toxic or of low quality.
+    """
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    path = host_reputation.url_path(F.col("url"))
+    shown = pages.select(host_reputation.url_host(F.col("url")).alias("host"),
+                         F.regexp_extract(path, r"/([0-9]{1,18})(?:\.html)?/?$", 1).try_cast("long").alias("doc_id"))
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    outcomes = shown.join(labels, on="doc_id").select("host", "bad")
+    return host_reputation.judge_urls(pages, outcomes, URL_RULES).drop("url")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page: ``page_id, url, text, n_chars``."""
+    pages = main_text.extract_text(read_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
