@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import byte_bpe, host_reputation, line_dedup, main_text, mixing, simhash, toxicity, vector_dedup
+from linkrank.llm import byte_bpe, host_reputation, licenses, line_dedup, main_text, mixing, simhash, toxicity, vector_dedup
 from linkrank.sources import read_table
 
 
@@ -90,3 +90,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page: ``page_id, url, text, n_chars``."""
     pages = main_text.extract_text(read_table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def license_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of ``documents`` that states a licence, with its family."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
