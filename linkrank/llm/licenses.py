@@ -62,7 +62,7 @@ LONG_WORD = 5
 def _terms(text: Column) -> Column:
     """The longer words and the word pairs of a text, lower-cased."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, (1 << 31) - 1), lambda a, b: F.concat(a, F.lit(" "), b))
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(F.filter(words, lambda w: F.length(w) >= LONG_WORD), F.array_compact(pairs))
 
 

@@ -26,8 +26,6 @@ from linkrank.session import checkpoint_root
 LINE_MARK = r"[\n.,;!?]"
 # The same places, with the mark left on its line.
 LINE_END = rf"(?<={LINE_MARK})"
-# Spark's arrays hold no more elements than this.
-MOST_LINES = (1 << 31) - 1
 WINDOW = 3
 MIN_CHARS = 40
 
@@ -44,7 +42,7 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
     # Past the last full window the second or third line is missing and ``chars`` is null.
     threes = hashed.select("doc_id", "text_hash", F.arrays_zip(
-        F.col("lines").alias("a"), F.slice("lines", 2, MOST_LINES).alias("b"), F.slice("lines", 3, MOST_LINES).alias("c")).alias("threes"))
+        F.col("lines").alias("a"), F.slice("lines", F.lit(2), F.size("lines")).alias("b"), F.slice("lines", F.lit(3), F.size("lines")).alias("c")).alias("threes"))
     windows = F.transform("threes", lambda w: F.struct(
         F.xxhash64(w["a"]["h"], w["b"]["h"], w["c"]["h"]).alias("window"), (w["a"]["n"] + w["b"]["n"] + w["c"]["n"]).alias("chars")))
     return threes.select("doc_id", "text_hash", F.posexplode(windows).alias("pos", "w")).where(
