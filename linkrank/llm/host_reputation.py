@@ -91,7 +91,7 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], tolerated: float = 0.5,
                deviations: float = 1.645) -> DataFrame:
-    """``pages`` with ``host, path, rule, verdict, bad_share`` added.
+    """``pages`` with ``host, path, rule, verdict, bad_share`` added, or replaced if it has them.
 
     The longest fitting rule decides (``rule`` names it); otherwise the host is blocked if
     its posterior share of bad pages, less ``deviations`` standard deviations, is above
@@ -99,21 +99,20 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], tolerat
     pages.  Null urls and urls without ``://`` have an empty host and path.
     """
     found = host_reputation(outcomes)
-    url, host, path = pages["url"], F.col("_host"), F.col("_path")
-    judged = pages.select("*", url_host(url).alias("_host"), url_path(url).alias("_path"))
-    hosts = judged.select("_host").distinct().select("_host", *_levels(host), host.alias("host"))
+    added = ("host", "path", "rule", "verdict", "bad_share")
+    rows = pages.select(F.struct(*pages.columns).alias("row"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    hosts = rows.select("host").distinct().select("host", *_levels(F.col("host")))
     for level in LEVELS:
-        known = found[level].select(level, F.struct("mean", "pages").alias(f"{level}_known"))
-        hosts = hosts.join(known, on=level, how="left")
-    best = F.coalesce(*(F.col(f"{level}_known") for level in reversed(LEVELS)))
-    hosts = hosts.select(F.col("_host").alias("_judged"), best.alias("_posterior")).checkpoint()
-    mean, pages_seen = F.col("_posterior.mean"), F.col("_posterior.pages")
-    bound = mean - deviations * F.sqrt(mean * (1 - mean) / (pages_seen + 1))
+        hosts = hosts.join(found[level].select(level, F.struct("mean", "pages").alias(f"{level}_known")), on=level, how="left")
+    nearest = F.coalesce(*(F.col(f"{level}_known") for level in reversed(LEVELS)))
+    hosts = hosts.select(F.col("host").alias("judged"), nearest.alias("posterior")).checkpoint()
+    host, path, mean = F.col("host"), F.col("path"), F.col("posterior.mean")
+    bound = mean - deviations * F.sqrt(mean * (1 - mean) / (F.col("posterior.pages") + 1))
     rule = F.lit(None).cast("string")
     verdict = F.when(bound > tolerated, "block").otherwise("allow")
     for r in sorted(rules, key=lambda r: len(r.place)):
         rule = F.when(r.fits(host, path), r.place).otherwise(rule)
         verdict = F.when(r.fits(host, path), r.verdict).otherwise(verdict)
-    kept = [pages[c] for c in pages.columns if c not in ("host", "path", "rule", "verdict", "bad_share")]
-    return judged.join(hosts, host == F.col("_judged"), "left").select(
-        *kept, host.alias("host"), path.alias("path"), rule.alias("rule"), verdict.alias("verdict"), mean.alias("bad_share"))
+    return rows.join(hosts, host == F.col("judged"), "left").select(
+        *(F.col("row")[c].alias(c) for c in pages.columns if c not in added),
+        "host", "path", rule.alias("rule"), verdict.alias("verdict"), mean.alias("bad_share"))

@@ -24,9 +24,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its topic, the probability of its cell and whether the mix takes it."""
     docs = read_table(spark, tables_dir, "documents")
-    chosen = mixing.choose_documents(docs)
-    return chosen.select("doc_id", "source", "lang", F.col("_topic").alias("topic"),
-                         F.col("_probability").alias("probability"), F.col("_chosen").alias("chosen"))
+    return mixing.choose_documents(docs).select("row.doc_id", "row.source", "row.lang", "topic", "probability", "chosen")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,14 +72,15 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     three lines stay whole.  Rows equal in ``doc_id`` and text count as one document and
     get the same result.  ``n_chars``, where present, is the length of the new text.
     """
-    cuts = repeated_lines(docs, min_chars).select(
-        F.col("doc_id").alias("_cut_doc"), F.col("text_hash").alias("_cut_hash"), F.col("cut").alias("_cut"))
-    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("_cut_doc")) & (F.xxhash64(docs["text"]) == F.col("_cut_hash")), "left")
-    split = joined.withColumn("_lines", F.when(F.col("_cut").isNotNull(), text_lines(docs["text"])))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_cut"))
-    text = F.when(F.col("_cut").isNull(), docs["text"]).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), ""))
-    out = split.withColumn("text", text)
+    # The row travels as one struct, so none of its columns can clash with those added here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    cuts = repeated_lines(docs, min_chars).withColumnRenamed("doc_id", "cut_id").withColumnRenamed("text_hash", "cut_hash")
+    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash"))
+    split = rows.join(cuts, same, "left").select("row", "cut", F.when(F.col("cut").isNotNull(), text_lines(F.col("row.text"))).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cut"))
+    joined = F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "")
+    result = split.select("row", F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(joined).alias("new_text"))
+    new = {"text": F.col("new_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)
+    return result.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -179,12 +179,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     checkpoint_root(pages.sparkSession)
     template = template_nodes(pages.select(url_host(F.col("url")).alias("host"), "html"))
-    template = template.select(F.col("host").alias("_site"), F.col("nodes").alias("_nodes")).checkpoint()
-    known = pages.join(maybe_broadcast(template, template.count()), url_host(pages["url"]) == F.col("_site"), "left")
+    template = template.withColumnRenamed("host", "site").checkpoint()
+    rows = pages.select(F.struct(*pages.columns).alias("row"), url_host(F.col("url")).alias("host"))
+    known = rows.join(maybe_broadcast(template, template.count()), F.col("host") == F.col("site"), "left")
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html, nodes in batches:
             yield pd.Series([page_text(h, frozenset() if low is None else frozenset(low)) for h, low in zip(html, nodes)], dtype="object")
 
-    return known.select(*(pages[c] for c in pages.columns if c != "main_text"), text(pages["html"], F.col("_nodes")).alias("main_text"))
+    return known.select(*(F.col("row")[c].alias(c) for c in pages.columns if c != "main_text"),
+                        text(F.col("row.html"), F.col("nodes")).alias("main_text"))

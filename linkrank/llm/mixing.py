@@ -49,7 +49,7 @@ def _with_target(cells: DataFrame, dimension: str, shares: dict[str, float] | No
     if shares is None:
         return cells.withColumn(f"{dimension}_target", F.pow(own, F.lit(temper)))
     given = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
-    return cells.withColumn(f"{dimension}_target", F.coalesce(F.get(given, F.col(dimension)), own / F.col("all_tokens")))
+    return cells.withColumn(f"{dimension}_target", F.coalesce(F.try_element_at(given, F.col(dimension)), own / F.col("all_tokens")))
 
 
 def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = 0.9,
@@ -95,7 +95,7 @@ def mixing_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None = N
 
 def choose_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = 0.9,
                      seed: int = 1) -> DataFrame:
-    """``docs`` with ``_topic``, ``_probability`` and ``_chosen`` added; every row stays.
+    """``row, topic, probability, chosen``: every row of ``docs``, as a struct, with its chance in the mix.
 
     Null sources and languages are values of their own.  Rows equal in ``doc_id`` share one
     choice; an empty table gives an empty result.
@@ -103,16 +103,14 @@ def choose_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | Non
     plan = mixing_plan(docs, targets, temper)
     if plan.count() <= BROADCAST_CELLS:
         plan = F.broadcast(plan)
-    plan = plan.select(*(F.col(d).alias(f"_cell_{d}") for d in DIMENSIONS), F.col("probability").alias("_probability"))
-    marked = docs.withColumn("_topic", text_topic())
-    same = (marked["source"].eqNullSafe(F.col("_cell_source")) & marked["lang"].eqNullSafe(F.col("_cell_lang"))
-            & (F.col("_topic") == F.col("_cell_topic")))
-    draw = F.pmod(F.xxhash64(F.lit(seed), docs["doc_id"]), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    return marked.join(plan, same).withColumn("_chosen", draw < F.col("_probability")).select(
-        *docs.columns, "_topic", "_probability", "_chosen")
+    cells = plan.select(F.struct(*DIMENSIONS).alias("cell"), "probability")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_topic().alias("topic"))
+    cell = F.struct(F.col("row.source").alias("source"), F.col("row.lang").alias("lang"), F.col("topic").alias("topic"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("row.doc_id")), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return rows.join(cells, F.col("cell") == cell).select("row", "topic", "probability", (draw < F.col("probability")).alias("chosen"))
 
 
 def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = 0.9,
                seed: int = 1) -> DataFrame:
     """The documents that the mix takes, with the columns of ``docs``."""
-    return choose_documents(docs, targets, temper, seed).where("_chosen").select(*docs.columns)
+    return choose_documents(docs, targets, temper, seed).where("chosen").select("row.*")

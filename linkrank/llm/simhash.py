@@ -125,9 +125,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Da
     Of rows that repeat a kept ``doc_id`` one stays.  Rows without an id stay.
     """
     groups = near_duplicate_groups(docs, shingle, max_bits)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
-    kept = kept.withColumnRenamed("doc_id", "_kept")
-    rows = docs.join(kept.select("_kept"), docs["doc_id"] == F.col("_kept"), "left_semi")
-    if not kept.where("_rows > 1").isEmpty():
+    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    kept = kept.select(F.col("doc_id").alias("kept_id"), "n")
+    rows = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    if not kept.where("n > 1").isEmpty():
         rows = rows.dropDuplicates(["doc_id"])
     return rows.unionByName(docs.where(docs["doc_id"].isNull()))
