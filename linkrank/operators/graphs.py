@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.components import component_stars
 from linkrank.operators.propagate import DEFAULT_PER_SLICE, salt_edges
 from linkrank.session import checkpoint_laid_out, checkpoint_root, shuffle_partitions
 
@@ -56,38 +57,11 @@ def undirected_simple(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Weakly connected components: ``title, component`` (the smallest title in it).
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    Rounds grow with the logarithm of the component diameter, not the diameter.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    pairs = undirected_simple(edges)
-    parts = shuffle_partitions(spark)
-    both = checkpoint_laid_out(
-        pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        .repartition(parts, "v").sortWithinPartitions("v")
-    )
-    labels = nodes.select("title", F.col("title").alias("label")).distinct().checkpoint()
-    while True:
-        neighbour_min = both.join(labels.withColumnRenamed("title", "v"), on="v").groupBy("u").agg(
-            F.min("label").alias("nlabel")
-        )
-        stepped = labels.join(neighbour_min.withColumnRenamed("u", "title"), on="title", how="left").select(
-            "title", F.least("label", F.coalesce("nlabel", "label")).alias("label")
-        )
-        jumped = stepped.alias("s").join(
-            stepped.select(F.col("title").alias("label"), F.col("label").alias("label2")), on="label", how="left"
-        ).select("title", F.least("label", F.coalesce("label2", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), on="title").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    """Weakly connected components: ``title, component`` (the smallest title in it)."""
+    stars = component_stars(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
+    titles = nodes.select("title").distinct()
+    return titles.join(stars, F.col("title") == F.col("node"), "left").select(
+        "title", F.coalesce("component", "title").alias("component"))
 
 
 def hits(edges: DataFrame, rounds: int = 20, per_slice: int = DEFAULT_PER_SLICE) -> DataFrame:

@@ -145,35 +145,36 @@ class RoundStore:
             out = out.unionByName(f)
         return out
 
-    def last_written(self, upto: int) -> int:
-        """Greatest round ``<= upto`` already written, or -1."""
-        for k in range(upto, -1, -1):
+    def last_written(self, upto: int, first: int = 0) -> int:
+        """Greatest round from ``first`` to ``upto`` already written, or -1."""
+        for k in range(upto, first - 1, -1):
             if self.has(k):
                 return k
         return -1
 
 
 def run_rounds(graph: RankGraph, rounds: int, store: RoundStore, damping: float = DAMPING,
-               start: DataFrame | None = None, on_round=None) -> DataFrame:
+               start: DataFrame | None = None, on_round=None, first: int = 0) -> DataFrame:
     """Run ``rounds`` rounds from ``start`` (default: every page of S at 1.0).
 
-    Round ``k`` is written to ``store``; rounds already there are not recomputed.
-    ``on_round(k, ranks)`` is called after each round is available (for exports).
+    ``start`` is round ``first``.  Each round is written to ``store`` under its own number;
+    rounds already there are not recomputed.  ``on_round(k, ranks)`` is called after each
+    round is available (for exports), for the starting round only if it is round 0.
     Returns the ``title, rank`` rows of the last round.
     """
     if rounds < 0:
         raise ValueError(f"rounds must be at least 0, got {rounds}")
-    done = store.last_written(rounds)
+    done = store.last_written(first + rounds, first)
     if done < 0:
-        store.write(0, start if start is not None else initial_ranks(graph))
-        done = 0
-        if on_round:
+        store.write(first, start if start is not None else initial_ranks(graph))
+        done = first
+        if on_round and first == 0:
             on_round(0, store.read(0))
-    for k in range(done + 1, rounds + 1):
+    for k in range(done + 1, first + rounds + 1):
         store.write(k, rank_step(graph, store.read(k - 1), damping))
         if on_round:
             on_round(k, store.read(k))
-    return store.read(rounds)
+    return store.read(first + rounds)
 
 
 def new_store(spark: SparkSession, path: str | None, label: str) -> RoundStore:

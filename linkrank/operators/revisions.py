@@ -39,7 +39,7 @@ def tag_tokens(lines: Column, tag: str) -> Column:
 
 def tag_text(lines: Column, tag: str) -> Column:
     """array<string>: the text after ``tag`` + space on every line tagged ``tag``."""
-    return F.transform(_tagged(lines, tag), lambda line: F.substring(line, len(tag) + 2, 1 << 30))
+    return F.transform(_tagged(lines, tag), lambda line: F.substring(line, F.lit(len(tag) + 2), F.length(line)))
 
 
 def split_revisions(lines: Column, heads: Column) -> Column:

@@ -10,7 +10,7 @@ from linkrank.operators import words as W
 from linkrank.plans.dump import dump_records
 from linkrank.session import scratch_dir
 from linkrank.sinks.text import counts_tsv_lines, counts_tuple_lines, sorted_shards, write_lines
-from linkrank.sources.text import read_counts_tsv, read_counts_tuple
+from linkrank.sources.text import read_counts_tsv, read_counts_tuple, read_lines
 
 
 # Reference SQL (DuckDB) for the word counts: runs of characters other than
@@ -104,7 +104,7 @@ def count_tsv_lines(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Revision counts written as ``article_id TAB n`` text and read back as lines."""
     out = _out(spark, out_dir, "count-tsv")
     write_lines(counts_tsv_lines(R.revision_counts(dump_records(spark, tables_dir)), "article_id"), out)
-    return spark.read.text(out)
+    return read_lines(spark, out)
 
 
 def count_tuple_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def count_tuple_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = _out(spark, out_dir, "count-tuple")
     write_lines(counts_tuple_lines(W.word_count_single_space(dump_records(spark, tables_dir))), out)
-    return spark.read.text(out)
+    return read_lines(spark, out)
 
 
 def sorted_shard_layout(spark: SparkSession, tables_dir: str, shards: int = 24, out_dir: str | None = None) -> DataFrame:

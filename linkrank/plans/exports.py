@@ -11,7 +11,7 @@ from linkrank.session import checkpoint_root, scratch_dir
 from linkrank.sinks.text import link_list_lines as format_link_lists
 from linkrank.sinks.text import rank_state_lines as format_rank_state
 from linkrank.sinks.text import write_lines
-from linkrank.sources.text import read_rank_state
+from linkrank.sources.text import read_lines, read_rank_state
 
 
 # Reference SQL (DuckDB) for the link lists: distinct links without self-links.
@@ -51,7 +51,7 @@ def link_list_lines(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The link lists written as text and read back: one ``value`` row per line."""
     out = _out(spark, out_dir, "link-list-lines")
     write_lines(format_link_lists(link_list_table(spark, tables_dir)), out)
-    return spark.read.text(out)
+    return read_lines(spark, out)
 
 
 def rank_state_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import epoch_ms_from_timestamp, iso_utc_from_epoch_ms, parse_iso8601_ms
 from linkrank.operators import links as L
+from linkrank.operators.rank import attach_links
 from linkrank.plans.dump import ISO_EPOCH_MS_SQL, PARSED_CTE, wide_revisions
-from linkrank.plans.ranking import ROUNDS, _final_sql, rank_graph_job
+from linkrank.plans.ranking import ROUNDS, _final_sql, pagerank_history, rank_graph_job, rank_history_job
+from linkrank.session import scratch_dir
 from linkrank.sources.tables import read_table
 
 FEED = "revision_feed"
@@ -141,9 +143,23 @@ def hot_articles_last_day(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return top.select(F.row_number().over(w).cast("int").alias("position"), "article_id", "revisions", "title")
 
 
-def pagerank_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank the union of dump and stream link sets (five rounds)."""
+def links_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, links``: the link sets of dump and stream revisions together."""
     dump_revs = wide_revisions(spark, tables_dir).select("title", "links")
     feed_revs = deduplicated_feed(spark, tables_dir).select("title", "links")
-    adj = L.adjacency(L.link_occurrences(dump_revs.unionByName(feed_revs)))
-    return rank_graph_job(spark, adj, ROUNDS, write_text=False)
+    return L.adjacency(L.link_occurrences(dump_revs.unionByName(feed_revs)))
+
+
+def pagerank_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the union of dump and stream link sets (five rounds)."""
+    return rank_graph_job(spark, links_with_feed(spark, tables_dir), ROUNDS, write_text=False)
+
+
+def rank_run_overwrite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the saved ranking of the dump by two rounds over dump and feed, then read the folder back."""
+    out = (out_dir or scratch_dir(spark, "replaced-ranking")).rstrip("/")
+    pagerank_history(spark, tables_dir, out_dir=out)
+    adj = links_with_feed(spark, tables_dir)
+    rank_history_job(spark, adj, 2, out, mode="overwrite")
+    held = spark.read.parquet(f"{out}/state").select(F.col("iteration").cast("int"), "title", "rank")
+    return attach_links(held, adj)

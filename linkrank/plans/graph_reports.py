@@ -178,8 +178,9 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     adj = union_adjacency(spark, tables_dir)
     e = L.distinct_edges(adj)
     nodes = adj.select("title").unionByName(e.select(F.col("dst").alias("title"))).distinct()
-    comp = G.connected_components(e, nodes)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    # Both sides of the join are read from checkpoints, so the giant component is split over tasks.
+    comp = G.connected_components(e, nodes).checkpoint()
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return comp.join(sizes, on="component").select("title", "component", "size")
 
 

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from linkrank.functions.times import parse_iso8601_ms
 from linkrank.operators import links as L
@@ -123,6 +124,34 @@ def _round_folder(out_dir: str, k: int) -> str:
     return f"{out_dir}/iter{k:02d}"
 
 
+def _describe_run(graph: R.RankGraph, damping: float) -> str:
+    """What the ranks of a run depend on: the damping and the links of the graph."""
+    links = graph.adjacency.where(F.size("links") > 0).select(F.xxhash64("title", F.array_sort("links")).cast("decimal(38,0)").alias("h"))
+    row = links.agg(F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("h"), F.lit(0)).alias("sum")).first()
+    return f"damping={damping} pages_with_links={row['pages']} links={row['sum']}"
+
+
+def _open_run(spark: SparkSession, out: str, mode: str, about: str) -> None:
+    """Claim ``out`` for a run described by ``about``, in a line of text at its top.
+
+    ``error`` refuses a folder that holds anything; ``overwrite`` replaces all of its contents,
+    as Spark's writer does; ``resume`` goes on in the folder of the same run and refuses any other.
+    """
+    try:
+        held = spark.read.option("recursiveFileLookup", True).text(out).inputFiles()
+    except AnalysisException:  # no such folder
+        held = []
+    if held and mode == "error":
+        raise FileExistsError(f"{out} is not empty; pass mode='overwrite' to replace it or 'resume' to go on with its run")
+    if held and mode == "resume":
+        before = [r["value"] for r in spark.read.text(f"{out}/part-*").collect()] if path_exists(spark, f"{out}/part-*") else []
+        if before != [about]:
+            raise ValueError(f"{out} holds something else than this graph's ranks: {before}, not {about}")
+        return
+    line = spark.createDataFrame([(about,)], "value string").coalesce(1)
+    write_lines(line, out, "overwrite" if mode == "overwrite" else "append")
+
+
 def rank_graph_job(spark: SparkSession, adj: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
                    out_dir: str | None = None, mode: str = "error", write_text: bool = True,
                    start: DataFrame | None = None, first_round_number: int = 0) -> DataFrame:
@@ -130,10 +159,11 @@ def rank_graph_job(spark: SparkSession, adj: DataFrame, rounds: int = ROUNDS, da
 
     Each round's state goes to ``<out_dir>/state/iteration=<k>`` (Parquet, used to
     resume) and, with ``write_text``, to ``<out_dir>/iterNN`` as ``title TAB rank TAB
-    links`` lines.  ``mode``: ``error`` refuses a folder that already holds a round,
-    ``overwrite`` recomputes and replaces every round, ``resume`` keeps the rounds
-    already written and computes the rest.  Returns ``title, rank, links`` of the
-    last round.
+    links`` lines.  ``mode``: ``error`` refuses a folder that holds anything, ``overwrite``
+    replaces everything in it, ``resume`` keeps the rounds already written and computes the
+    rest, but only for the same graph and damping.  ``start`` holds the ranks of round
+    ``first_round_number``, which is not exported again.  Returns ``title, rank, links`` of
+    the last round.
     """
     if rounds < 0:
         raise ValueError(f"rounds must be at least 0, got {rounds}")
@@ -141,11 +171,9 @@ def rank_graph_job(spark: SparkSession, adj: DataFrame, rounds: int = ROUNDS, da
         raise ValueError(f"mode must be one of {MODES}")
     out = (out_dir or scratch_dir(spark, "pagerank")).rstrip("/")
     store = RoundStore(spark, f"{out}/state")
-    if mode == "error" and store.last_written(rounds) >= 0:
-        raise FileExistsError(f"{out} already holds rank rounds; pass mode='overwrite' or 'resume'")
-    if mode == "overwrite":
-        store = _ForgetfulStore(spark, store.path)
     graph = build_rank_graph(adj)
+    if out_dir:
+        _open_run(spark, out, mode, _describe_run(graph, damping))
     pending = []
 
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -154,26 +182,19 @@ def rank_graph_job(spark: SparkSession, adj: DataFrame, rounds: int = ROUNDS, da
         def export(k: int, ranks: DataFrame) -> None:
             if write_text:
                 lines = rank_state_lines(attach_links(ranks, graph.adjacency))
-                folder = _round_folder(out, first_round_number + k)
-                pending.append(pool.submit(write_lines, lines, folder, "overwrite"))
+                pending.append(pool.submit(write_lines, lines, _round_folder(out, k), "overwrite"))
 
         # Rounds saved by an earlier, stopped run may lack their text export.
-        for k in range(store.last_written(rounds) + 1):
-            if write_text and not path_exists(spark, f"{_round_folder(out, first_round_number + k)}/_SUCCESS"):
+        first = first_round_number
+        for k in range(first + (first > 0), store.last_written(first + rounds, first) + 1):
+            if write_text and not path_exists(spark, f"{_round_folder(out, k)}/_SUCCESS"):
                 export(k, store.read(k))
-        final = run_rounds(graph, rounds, store, damping, start=start, on_round=export)
+        final = run_rounds(graph, rounds, store, damping, start=start, on_round=export, first=first)
         for job in pending:
             job.result()
     return attach_links(final, graph.adjacency)
 
 
-class _ForgetfulStore(RoundStore):
-    """A store that ignores rounds written before, so every round is recomputed."""
-
-    def last_written(self, upto: int) -> int:
-        return -1
-
-
 # The flagship job --------------------------------------------------------------------
 
 
@@ -185,17 +206,24 @@ def pagerank_rounds(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
 
 
 def pagerank_history(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, mode: str = "resume") -> DataFrame:
     """Every round 0..N as one table ``iteration, title, rank, links``.
 
     Rounds are stored partitioned by iteration; a rerun on the same folder resumes
     and never recomputes a round already written.
     """
+    return rank_history_job(spark, union_adjacency(spark, tables_dir), rounds, out_dir, mode)
+
+
+def rank_history_job(spark: SparkSession, adj: DataFrame, rounds: int, out_dir: str | None = None,
+                     mode: str = "resume") -> DataFrame:
+    """Rank ``adj`` and return every round the run's folder then holds up to ``rounds``."""
     out = (out_dir or scratch_dir(spark, "pagerank-history")).rstrip("/")
-    graph = build_rank_graph(union_adjacency(spark, tables_dir))
-    store = RoundStore(spark, out)
-    run_rounds(graph, rounds, store)
-    hist = spark.read.parquet(out).where(F.col("iteration") <= rounds)
+    graph = build_rank_graph(adj)
+    if out_dir:
+        _open_run(spark, out, mode, _describe_run(graph, DAMPING))
+    run_rounds(graph, rounds, RoundStore(spark, f"{out}/state"))
+    hist = spark.read.parquet(f"{out}/state").where(F.col("iteration") <= rounds)
     hist = attach_links(hist.select(F.col("iteration").cast("int"), "title", "rank"), graph.adjacency)
     return hist.select("iteration", "title", "rank", "links")
 
@@ -460,13 +488,13 @@ def pagerank_resume(spark: SparkSession, tables_dir: str, rounds: int = 2, out_d
     """
     out = (out_dir or scratch_dir(spark, "pagerank-resume")).rstrip("/")
     parsed = snapshot_parsed(spark, tables_dir)
-    parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "value", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
     saved_round = parsed.agg(
         F.max(F.regexp_extract("file_name", r"iter(\d+)", 1).try_cast("int")).alias("k")
     ).first()["k"] or 0
     state = parsed.where(F.col("reason").isNull()).select("title", "rank", "links")
     resumed = rank_graph_job(spark, state.select("title", "links"), rounds, out_dir=out, mode="resume",
                              start=state.select("title", "rank"), first_round_number=saved_round)
+    parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "value", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/quarantine")
     return resumed

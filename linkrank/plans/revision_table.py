@@ -24,10 +24,13 @@ from linkrank.operators.revisions import first_copy_per_rev_id, parse_revisions_
 from linkrank.plans.dump import UNIQUE_CTE, dump_records
 from linkrank.plans.feed import FIRST_ARRIVALS_CTE, deduplicated_feed
 from linkrank.plans.quality import malformed_reasons
-from linkrank.session import scratch_dir
+from linkrank.session import path_exists, scratch_dir
 
 TABLE_COLUMNS = ["rev_id", "article_id", "title", "ts_raw", "epoch_ms", "links", "record_id", "file_name"]
 MERGED_COLUMNS = ["rev_id", "article_id", "title", "ts_raw", "epoch_ms", "links", "source"]
+# Given when reading, so that a dump file named by a number keeps its name.
+INGESTED_SCHEMA = ("rev_id string, article_id string, title string, ts_raw string, links array<string>, record_id long, "
+                   "rev_pos int, file_name string")
 SAMPLE_SEED = 20090101
 SAMPLE_BUCKETS = 1_000_000
 
@@ -77,7 +80,7 @@ def ingest_files(spark: SparkSession, records: DataFrame, table_dir: str) -> int
 
 def read_revision_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table: one row per rev_id, the copy from the smallest record_id."""
-    revs = spark.read.parquet(f"{table_dir.rstrip('/')}/revisions")
+    revs = spark.read.schema(INGESTED_SCHEMA).parquet(f"{table_dir.rstrip('/')}/revisions")
     best = first_copy_per_rev_id(revs)
     return best.withColumn("epoch_ms", parse_iso8601_ms("ts_raw")).select(*TABLE_COLUMNS)
 
@@ -104,28 +107,31 @@ def merge_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
     return kept.unionByName(incoming)
 
 
-def latest_merged(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
+def merged_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Complete versions of the merged table, ascending; one without a commit marker does not count."""
     merged = _read_or_none(spark, f"{table_dir.rstrip('/')}/merged")
-    if merged is None:
-        return None, 0
-    version = merged.agg(F.max("version")).first()[0] or 0
-    return merged.where(F.col("version") == version).drop("version"), version
+    found = [] if merged is None else sorted(r["version"] for r in merged.select("version").distinct().collect())
+    return [v for v in found if path_exists(spark, f"{table_dir.rstrip('/')}/merged/version={v}/_SUCCESS")]
 
 
 def revision_table_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the live feed into the revision table built from the dump.
 
-    Each merge writes a new version of ``<table>/merged`` from the latest one (or
-    from the ingested dump), so merging the same feed again changes nothing.
+    Each merge writes a new version of ``<table>/merged``: everything ingested so far, under
+    all feed revisions, those of earlier merges included.  Dump files that arrive between two
+    merges are therefore taken in, and merging the same feed again changes nothing.
     """
     table = (table_dir or scratch_dir(spark, "revision-table")).rstrip("/")
     ingest_files(spark, dump_records(spark, tables_dir), table)
-    current, version = latest_merged(spark, table)
-    if current is None:
-        current = read_revision_table(spark, table).withColumn("source", F.lit("dump"))
-    merged = merge_feed(current, deduplicated_feed(spark, tables_dir))
-    merged.write.mode("overwrite").parquet(f"{table}/merged/version={version + 1}")
-    return spark.read.parquet(f"{table}/merged/version={version + 1}").select(*MERGED_COLUMNS)
+    merged = merge_feed(read_revision_table(spark, table).withColumn("source", F.lit("dump")), deduplicated_feed(spark, tables_dir))
+    versions = merged_versions(spark, table)
+    if versions:
+        earlier = spark.read.parquet(f"{table}/merged/version={versions[-1]}").where("source = 'feed'").select(*MERGED_COLUMNS)
+        earlier = earlier.join(merged.where("source = 'feed'").select("rev_id"), on="rev_id", how="left_anti")
+        merged = merged.join(earlier.select("rev_id"), on="rev_id", how="left_anti").unionByName(earlier)
+    version = f"{table}/merged/version={max(versions, default=0) + 1}"
+    merged.write.mode("overwrite").parquet(version)
+    return spark.read.parquet(version).select(*MERGED_COLUMNS)
 
 
 def sample_revisions(table: DataFrame, fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:

@@ -26,7 +26,8 @@ def start_revision_stage(spark: SparkSession, tables_dir: str, base: str | None
     """Run the exactly-once revision stage over the feed; returns (base, feed schema)."""
     base = (base or scratch_dir(spark, "feed-stream")).rstrip("/")
     schema = read_feed(spark, tables_dir).schema
-    feed = S.feed_stream(spark, tables_dir, schema, pattern=f"{FEED}.parquet", files_per_trigger=files_per_trigger)
+    # A pattern, since the table may be one file or a folder that receives files.
+    feed = S.feed_stream(spark, f"{tables_dir.rstrip('/')}/{FEED}.parquet*", schema, files_per_trigger=files_per_trigger)
     S.run(S.start_dedup(feed, base))
     return base, schema
 
@@ -50,22 +51,11 @@ def stream_article_edit_counts(spark: SparkSession, tables_dir: str, base: str |
     )
 
 
-def _final_and_open(emitted: DataFrame | None, recomputed: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows the stream has finalized, plus the still-open ones computed from the
-    revisions it has seen (identical logic, so a row never differs once final)."""
-    if emitted is None:
-        return recomputed
-    open_rows = recomputed.join(emitted.select(*keys), on=keys, how="left_anti")
-    return emitted.select(*recomputed.columns).unionByName(open_rows)
-
-
 def stream_hourly_edits(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Edits per UTC hour, rows over two hours late left out."""
     base, schema = start_revision_stage(spark, tables_dir, base)
-    S.run(S.start_hourly_edits(spark, base, schema))
-    emitted = S.read_table_or_none(spark, f"{base}/hourly_edits")
-    recomputed = S.hourly_counts(S.on_time(revision_table(spark, base)))
-    return _final_and_open(emitted, recomputed, ["window_start"])
+    S.run(S.start_on_time_edits(spark, base, schema))
+    return S.hourly_counts(S.on_time_edits(spark, base, schema))
 
 
 def stream_late_quarantine(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
@@ -79,15 +69,14 @@ def stream_late_quarantine(spark: SparkSession, tables_dir: str, base: str | Non
 def stream_editor_sessions(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Editing sessions per editor: runs of on-time revisions at most 30 minutes apart."""
     base, schema = start_revision_stage(spark, tables_dir, base)
-    S.run(S.start_editor_sessions(spark, base, schema))
-    emitted = S.read_table_or_none(spark, f"{base}/editor_sessions")
-    return _final_and_open(emitted, batch_sessions(revision_table(spark, base)), ["editor", "session_start"])
+    S.run(S.start_on_time_edits(spark, base, schema))
+    return editor_sessions(S.on_time_edits(spark, base, schema))
 
 
-def batch_sessions(revisions: DataFrame) -> DataFrame:
-    """The same sessions as the stream, from a table of revisions seen so far."""
-    keyed = S.on_time(revisions).withColumn("editor", S.editor_column()).where(F.col("editor").isNotNull())
-    runs = sessions_in_time_order(keyed, "editor", "epoch_ms", 30 * 60 * 1000)
+def editor_sessions(edits: DataFrame) -> DataFrame:
+    """Sessions of a table of edits; an editor's hours are put in order in parallel."""
+    keyed = edits.withColumn("editor", S.editor_column()).where(F.col("editor").isNotNull())
+    runs = sessions_in_time_order(keyed, "editor", "epoch_ms", S.SESSION_GAP_MS)
     return runs.select(
         "editor",
         F.timestamp_millis("start_ms").alias("session_start"),

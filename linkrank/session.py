@@ -9,7 +9,10 @@ setting (tests, a laptop) gets a fresh private folder of its own.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -66,12 +69,29 @@ def checkpoint_laid_out(df):
     layout is therefore planned without adaptive execution; the setting is put
     back right after.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
+    checkpoint_root(df.sparkSession)
+    with _without_adaptive_plans(df.sparkSession):
         return df.checkpoint(eager=True)
+
+
+_pause = threading.Lock()
+_paused: dict[int, tuple[int, str]] = {}
+
+
+@contextmanager
+def _without_adaptive_plans(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution off for the session; the last of several jobs at once puts it back."""
+    key, session = "spark.sql.adaptive.enabled", id(spark._jsparkSession)
+    with _pause:
+        jobs, before = _paused.get(session, (0, spark.conf.get(key)))
+        _paused[session] = (jobs + 1, before)
+        spark.conf.set(key, "false")
+    try:
+        yield
     finally:
-        spark.conf.set(key, before)
+        with _pause:
+            jobs, before = _paused.pop(session)
+            if jobs > 1:
+                _paused[session] = (jobs - 1, before)
+            else:
+                spark.conf.set(key, before)

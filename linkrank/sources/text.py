@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import strip_one_cr
@@ -16,19 +16,40 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_records(spark: SparkSession, path: str, line_sep: str = "\n\n") -> DataFrame:
-    """One row per blank-line-delimited record: ``file_name, record_id, value``.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``value`` of every line of files written by this library: only LF ends a line."""
+    return spark.read.text(path, lineSep="\n")
 
-    Spark's line reader splits on ``line_sep`` and keeps records whole across file
-    splits.  Files with CR LF ends need ``line_sep="\\r\\n\\r\\n"``.  ``record_id`` is
-    unique but only a position marker.
+
+def scan_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of a file or folder: ``file_name, record_id, value``.
+
+    Empty lines part records; a line ends at LF or CR LF, and a file may mix both.
+    ``value`` keeps its inner line ends as written.  ``file_name`` is the file's path and
+    ``record_id`` a unique position marker.
+
+    Lines are numbered within each split of a file.  A record that runs over the end of a
+    split is put together through a table of splits, so files of any size are read in parallel.
     """
-    df = spark.read.text(path, lineSep=line_sep)
-    return df.select(
-        F.input_file_name().alias("file_name"),
-        F.monotonically_increasing_id().alias("record_id"),
-        F.col("value"),
-    )
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("pos"), "value")
+    empty = F.col("value").isin("", "\r")
+    in_split = Window.partitionBy("file_name", "split").orderBy("pos")
+    numbered = lines.withColumn("part", F.sum(empty.cast("int")).over(in_split))
+    parts = numbered.groupBy("file_name", "split", "part").agg(
+        F.min("pos").alias("pos"), F.array_sort(F.collect_list(F.when(~empty, F.struct("pos", "value")))).alias("lines"))
+    # The first part of a split goes on with the last part of the nearest split before it that has an empty line.
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = parts.groupBy("file_name", "split").agg(F.max("part").alias("last")).select(
+        "file_name", "split", F.last(F.when(F.col("last") > 0, F.struct("split", F.col("last").alias("part"))), True).over(before).alias("open"))
+    nothing_open = F.struct(F.lit(-1).cast("long").alias("split"), F.lit(0).cast("long").alias("part"))
+    own = F.struct("split", "part")
+    records = parts.join(splits, on=["file_name", "split"]).groupBy(
+        "file_name", F.when(F.col("part") == 0, F.coalesce("open", nothing_open)).otherwise(own).alias("record")).agg(
+        F.min("pos").alias("record_id"), F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("split", "lines"))), lambda x: x["lines"])).alias("lines"))
+    text = F.array_join(F.transform("lines", lambda x: x["value"]), "\n")
+    return records.where(F.size("lines") > 0).select("file_name", "record_id", strip_one_cr(text).alias("value"))
 
 
 def parse_rank_state_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -61,14 +82,14 @@ def parse_rank_state_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def read_rank_state(spark: SparkSession, path: str) -> DataFrame:
     """Load a saved rank state folder (text lines) as ``title, rank, links``; bad lines dropped."""
-    parsed = parse_rank_state_lines(spark.read.text(path))
+    parsed = parse_rank_state_lines(read_lines(spark, path))
     return parsed.where(F.col("reason").isNull()).select("title", "rank", "links")
 
 
 def read_counts_tsv(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Read ``key TAB n`` lines back as ``key, n`` (the key may itself hold TABs)."""
-    lines = spark.read.text(path)
-    pattern = r"^(.*)\t(-?[0-9]+)\z"
+    lines = read_lines(spark, path)
+    pattern = r"(?s)^(.*)\t(-?[0-9]+)\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"),
@@ -77,8 +98,8 @@ def read_counts_tsv(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 def read_counts_tuple(spark: SparkSession, path: str, key: str = "word") -> DataFrame:
     """Read ``(key,n)`` lines back as ``key, n`` (the key may hold commas)."""
-    lines = spark.read.text(path)
-    pattern = r"^\((.*),(-?[0-9]+)\)\z"
+    lines = read_lines(spark, path)
+    pattern = r"(?s)^\((.*),(-?[0-9]+)\)\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"),

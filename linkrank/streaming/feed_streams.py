@@ -25,9 +25,8 @@ from pyspark.sql.utils import AnalysisException
 
 from linkrank.functions.times import parse_iso8601_ms
 
-LATENESS = "2 hours"
 LATENESS_MS = 2 * 3600 * 1000
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MS = 30 * 60 * 1000
 
 
 def feed_schema(spark: SparkSession, sample_path: str) -> StructType:
@@ -181,21 +180,44 @@ def start_article_counts(spark: SparkSession, base: str, schema: StructType, tri
     return _upsert_log_sink(counts, base, "article_counts", trigger_now, ["article_id"])
 
 
-def hourly_counts(df: DataFrame) -> DataFrame:
-    grouped = df.groupBy(F.window("event_ts", "1 hour").alias("w"))
-    return grouped.agg(
-        F.count(F.lit(1)).alias("revisions"),
-        F.size(F.collect_set("article_id")).cast("bigint").alias("articles"),
-        F.size(F.collect_set("user_name")).cast("bigint").alias("editors"),
+def _batch_log(df: DataFrame, base: str, name: str, trigger_now: bool) -> StreamingQuery:
+    """Append each micro-batch's rows as ``<name>/batch_id=<n>``; a replayed batch replaces its own."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{base}/{name}/batch_id={batch_id}")
+
+    writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/_checkpoints/{name}")
+    return (writer.trigger(availableNow=True) if trigger_now else writer).start()
+
+
+def hourly_counts(edits: DataFrame) -> DataFrame:
+    """Per hour of revision time: revisions, distinct articles and distinct editors."""
+    hour = F.window("event_ts", "1 hour").alias("w")
+    per_edit = edits.groupBy(hour, "article_id", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    return per_edit.groupBy("w").agg(
+        F.sum("n").alias("revisions"),
+        F.count_distinct("article_id").alias("articles"),
+        F.count_distinct("user_name").alias("editors"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "revisions", "articles",
              "editors")
 
 
-def start_hourly_edits(spark: SparkSession, base: str, schema: StructType, trigger_now: bool = True):
-    """Edits per UTC hour of revision time; a window is written once the two-hour
-    lateness bound has passed it, and rows later than the bound never count."""
-    revs = on_time(revisions_stream(spark, base, schema)).withWatermark("event_ts", LATENESS)
-    return _file_sink(hourly_counts(revs), base, "hourly_edits", trigger_now)
+def start_on_time_edits(spark: SparkSession, base: str, schema: StructType, trigger_now: bool = True):
+    """Keep who edited what and when, for every revision that arrived within two hours.
+
+    Whether a revision counts depends on its own delay alone.  No watermark on revision time
+    is involved, so one revision dated in the future cannot close the hours before it.
+    """
+    edits = on_time(revisions_stream(spark, base, schema)).select("article_id", "user_id", "user_name", "event_ts", "epoch_ms")
+    return _batch_log(edits, base, "on_time_edits", trigger_now)
+
+
+def on_time_edits(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """What ``start_on_time_edits`` has kept so far; empty before its first batch."""
+    kept = read_table_or_none(spark, f"{base}/on_time_edits")
+    if kept is None:
+        kept = on_time(with_event_time(spark.createDataFrame([], schema)))
+    return kept.select("article_id", "user_id", "user_name", "event_ts", "epoch_ms")
 
 
 def late_rows(df: DataFrame) -> DataFrame:
@@ -217,21 +239,6 @@ def editor_column() -> F.Column:
     return F.coalesce(F.col("user_id").cast("string"), F.col("user_name"))
 
 
-def sessions(df: DataFrame) -> DataFrame:
-    keyed = df.withColumn("editor", editor_column()).where(F.col("editor").isNotNull())
-    grouped = keyed.groupBy("editor", F.session_window("event_ts", SESSION_GAP).alias("s"))
-    return grouped.agg(
-        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("revisions"),
-    ).select("editor", "session_start", "session_end", "revisions")
-
-
-def start_editor_sessions(spark: SparkSession, base: str, schema: StructType, trigger_now: bool = True):
-    """Editing sessions (gaps of at most 30 minutes) of on-time revisions, written once closed."""
-    revs = on_time(revisions_stream(spark, base, schema)).withWatermark("event_ts", LATENESS)
-    return _file_sink(sessions(revs), base, "editor_sessions", trigger_now)
-
-
 def latest_link_candidates(df: DataFrame) -> DataFrame:
     return df.where(F.col("links").isNotNull() & F.col("epoch_ms").isNotNull())
 

@@ -118,9 +118,9 @@ def test_scan_records(spark, tmp_dir):
         f.write(lf)
     with open(f"{tmp_dir}/crlf/part-0.txt", "w", newline="") as f:
         f.write(crlf)
-    recs = scan_records(spark, f"{tmp_dir}/lf").collect()
+    recs = scan_records(spark, f"{tmp_dir}/lf").orderBy("record_id").collect()
     assert [r.value.split("\n")[0] for r in recs] == ["REVISION 1 1 A t u 1", "REVISION 2 2 B t u 1"]
-    recs = scan_records(spark, f"{tmp_dir}/crlf", line_sep="\r\n\r\n").collect()
+    recs = scan_records(spark, f"{tmp_dir}/crlf").orderBy("record_id").collect()
     assert len(recs) == 2 and all(r.file_name.endswith("part-0.txt") for r in recs)
 
 

@@ -74,9 +74,9 @@ def test_round_text_folders(spark, small, tmp_dir):
 def test_history_resumes_without_recomputing(spark, small, tmp_dir):
     h = ranking.pagerank_history(spark, small, rounds=2, out_dir=tmp_dir).collect()
     assert {(r.iteration, r.title) for r in h} == {(k, t) for k, m in EXPECTED_ROUNDS.items() for t in m}
-    before = spark.read.parquet(f"{tmp_dir}/iteration=1").inputFiles()
+    before = spark.read.parquet(f"{tmp_dir}/state/iteration=1").inputFiles()
     h2 = ranking.pagerank_history(spark, small, rounds=2, out_dir=tmp_dir).collect()
-    assert spark.read.parquet(f"{tmp_dir}/iteration=1").inputFiles() == before
+    assert spark.read.parquet(f"{tmp_dir}/state/iteration=1").inputFiles() == before
     assert sorted((r.iteration, r.title, r.rank) for r in h2) == sorted((r.iteration, r.title, r.rank) for r in h)
 
 
