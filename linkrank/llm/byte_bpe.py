@@ -23,15 +23,15 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIDE_BY_SIDE = 64
 # Trees that grow together; few enough to stay in the processor's cache.
 TREES_IN_STEP = 2048
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 200_000
 # Characters of text whose pieces are encoded together.
-TEXT_BLOCK = 4_000_000
+TEXT_BLOCK = 500_000
 # Code points below this are Latin letters, their signs and controls.
 LATIN = 0x250
 NONE = np.iinfo(np.int64).max
@@ -101,6 +101,10 @@ class BytePairs:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.joint[at], NONE)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of the tokens ``ids``, joined."""
+        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
+
     def encode_pieces(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
         """Token ids of each piece."""
         out: list = [None] * len(pieces)
@@ -223,34 +227,64 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
         yield block
 
 
+class Encoder:
+    """Encodes texts block by block and remembers the pieces it has met."""
+
+    def __init__(self, vocabulary: BytePairs, splitter: Splitter):
+        self.vocabulary, self.splitter = vocabulary, splitter
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def blocks(self, texts: list[str]) -> Iterator[list[np.ndarray]]:
+        """Token ids of the texts in order, a block of texts at a time."""
+        for block in _blocks(texts):
+            pieces = self.splitter.pieces(block)
+            if len(self.known) > REMEMBERED_PIECES:
+                self.known.clear()
+            new = list(set(chain.from_iterable(pieces)).difference(self.known))
+            self.known.update(zip(new, self.vocabulary.encode_pieces([p.encode() for p in new]), strict=True))
+            yield [np.fromiter(chain.from_iterable(map(self.known.__getitem__, p)), dtype=np.int32) for p in pieces]
+
+
 def encode(text: Column, vocabulary: BytePairs) -> Column:
     """Token ids of each whole text as an array; a null or empty text has none."""
     splitter = Splitter()
 
     @F.pandas_udf("array<int>")
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, tuple[int, ...]] = {}
+        encoder = Encoder(vocabulary, splitter)
         for texts in batches:
-            out = []
-            for block in _blocks([t or "" for t in texts]):
-                pieces = splitter.pieces(block)
-                if len(known) > REMEMBERED_PIECES:
-                    known.clear()
-                new = list(set(chain.from_iterable(pieces)).difference(known))
-                known.update(zip(new, vocabulary.encode_pieces([p.encode() for p in new]), strict=True))
-                out += [np.fromiter(chain.from_iterable(map(known.__getitem__, p)), dtype=np.int32) for p in pieces]
-            yield pd.Series(out, dtype="object")
+            yield pd.Series(list(chain.from_iterable(encoder.blocks([t or "" for t in texts]))), dtype="object")
 
     return token_ids(text)
 
 
 def decode(ids: Column, vocabulary: BytePairs) -> Column:
     """The bytes that each array of token ids stands for; null and empty arrays give none."""
-    table = vocabulary.bytes
 
     @F.pandas_udf("binary")
     def token_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for arrays in batches:
-            yield pd.Series([b"" if a is None else b"".join(map(table.__getitem__, a.tolist())) for a in arrays], dtype="object")
+            yield pd.Series([b"" if a is None else vocabulary.decode(a) for a in arrays], dtype="object")
 
     return token_bytes(ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
+    """``doc_id, ids, decoded``: token ids of every text and the bytes they decode to.
+
+    The same as ``encode`` and then ``decode``, but in one pass through Python that hands on
+    each block of texts as soon as it is done, so a worker never holds a whole batch twice.
+    """
+    splitter = Splitter()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(vocabulary, splitter)
+        for batch in batches:
+            start = 0
+            for ids in encoder.blocks([t or "" for t in batch["text"]]):
+                rows = batch["doc_id"].iloc[start:start + len(ids)]
+                start += len(ids)
+                yield pd.DataFrame({"doc_id": rows.to_numpy(), "ids": ids, "decoded": [vocabulary.decode(x) for x in ids]})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, ids array<int>, decoded binary")

@@ -45,12 +45,11 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None =
     if and only if these columns agree.
     """
     pairs = byte_bpe.BytePairs(vocabulary or byte_bpe.vocabulary_path())
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), pairs).alias("ids"))
-    return ids.select(
+    return byte_bpe.round_trip(read_table(spark, tables_dir, "documents"), pairs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), pairs), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -38,6 +38,8 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(spark):
     for i, text in enumerate(texts):
         assert found[i]["ids"] == library.encode_ordinary(text or "")
         assert bytes(found[i]["bytes"]) == (text or "").encode()
+    both = byte_bpe.round_trip(documents(spark, texts), vocabulary).collect()
+    assert {r["doc_id"]: (r["ids"], r["decoded"]) for r in both} == {i: (r["ids"], r["bytes"]) for i, r in found.items()}
 
 
 def brute_fingerprint(text):
