@@ -62,8 +62,13 @@ LONG_WORD = 5
 def _terms(text: Column) -> Column:
     """The longer words and the word pairs of a text, lower-cased."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(F.filter(words, lambda w: F.length(w) >= LONG_WORD), F.array_compact(pairs))
+
+    def terms(ws: Column) -> Column:
+        pairs = F.zip_with(ws, F.slice(ws, F.lit(2), F.size(ws)), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(F.filter(ws, lambda w: F.length(w) >= LONG_WORD), F.array_compact(pairs))
+
+    # As the only element of an array the words are bound to a name, so the text is split once.
+    return F.flatten(F.transform(F.array(words), terms))
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
@@ -74,7 +79,9 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
 def _hits(paragraphs: DataFrame, terms: DataFrame) -> DataFrame:
     """Add ``hits``, the numbers of the model terms in each paragraph; those without any are left out."""
     keys = [c for c in paragraphs.columns if c != "paragraph"]
-    found = paragraphs.select(*keys, F.explode(_terms(F.col("paragraph"))).alias("term")).join(F.broadcast(terms), on="term")
+    # The inner form of explode would compute the terms again to filter out empty lists.
+    every = paragraphs.select(*keys, F.explode_outer(_terms(F.col("paragraph"))).alias("term"))
+    found = every.join(F.broadcast(terms), on="term")
     return found.groupBy(*keys).agg(F.collect_set("term_no").alias("hits"))
 
 
