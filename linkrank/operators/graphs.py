@@ -13,41 +13,35 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.components import component_stars
 from linkrank.operators.propagate import DEFAULT_PER_SLICE, salt_edges
-from linkrank.session import checkpoint_laid_out, checkpoint_root, shuffle_partitions
+from linkrank.session import checkpoint_root, scratch_dir
 
 
-def hop_distances(edges: DataFrame, start: str, max_hops: int | None = None) -> DataFrame:
+def hop_distances(edges: DataFrame, start: str, max_hops: int | None = None,
+                  per_slice: int = DEFAULT_PER_SLICE) -> DataFrame:
     """Least number of links from ``start`` to every page it reaches: ``title, hops``.
 
     Breadth-first: each round joins only the newest frontier with the edges and
-    drops titles already reached, so every edge is expanded at most once.
+    drops titles already reached, so every edge is expanded at most once.  The edges
+    stay where they are laid out, those of a page with over ``per_slice`` links in
+    several slices, and each round appends its titles to a table of its own run.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    parts = shuffle_partitions(spark)
-    e = checkpoint_laid_out(
-        edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct()
-        .repartition(parts, "src").sortWithinPartitions("src")
-    )
-    reached = spark.range(1).select(F.lit(start).alias("title"), F.lit(0).alias("hops")).checkpoint()
-    frontier = reached
+    folder = scratch_dir(spark, "hops")
+    e = salt_edges(edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct(),
+                   key="src", target="dst", per_slice=per_slice)
+    spark.range(1).select(F.lit(start).alias("title")).write.parquet(f"{folder}/hops=0")
     hops = 0
     while max_hops is None or hops < max_hops:
+        reached = spark.read.schema("title string, hops int").parquet(folder)
+        newest = reached.where(F.col("hops") == hops).select(F.col("title").alias("src"))
+        found = e.edges.join(e.values_by_slice(newest, []).hint("shuffle_hash"), on=e.join_keys)
+        found = found.select(F.col("dst").alias("title")).distinct().join(reached.select("title"), on="title", how="left_anti")
         hops += 1
-        nxt = (
-            frontier.select(F.col("title").alias("src"))
-            .join(e, on="src")
-            .select(F.col("dst").alias("title"))
-            .distinct()
-            .join(reached.select("title"), on="title", how="left_anti")
-            .select("title", F.lit(hops).alias("hops"))
-            .checkpoint()
-        )
-        if nxt.isEmpty():
+        path = f"{folder}/hops={hops}"
+        found.write.parquet(path)
+        if spark.read.schema("title string").parquet(path).isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return reached
+    return spark.read.schema("title string, hops int").parquet(folder)
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -107,14 +101,18 @@ def triangles_per_node(edges: DataFrame) -> DataFrame:
     triangle is found once, at its lowest corner, by intersecting the two
     oriented neighbour lists of an oriented edge.  Oriented lists are short even
     around hubs (at most about the square root of the edge count), so no hub's
-    neighbour pairs are ever enumerated.
+    neighbour pairs are ever enumerated.  Edges whose upper end has no such list, as
+    most edges into a hub, are dropped before any list is attached.
+
+    Degrees and lists are checkpointed: both sides of each join then arrive by a plain
+    exchange, and adaptive execution can split the edges of a hub over several tasks.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     und = undirected_simple(edges).checkpoint()
     deg = und.select(F.col("a").alias("t")).unionByName(und.select(F.col("b").alias("t"))).groupBy("t").agg(
         F.count(F.lit(1)).alias("d")
-    )
+    ).checkpoint()
     da = deg.select(F.col("t").alias("a"), F.col("d").alias("da"))
     db = deg.select(F.col("t").alias("b"), F.col("d").alias("db"))
     with_deg = und.join(da, on="a").join(db, on="b")
@@ -123,10 +121,11 @@ def triangles_per_node(edges: DataFrame) -> DataFrame:
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("lo"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("hi"),
     ).checkpoint()
-    out_lists = oriented.groupBy("lo").agg(F.collect_list("hi").alias("nbrs"))
+    out_lists = oriented.groupBy("lo").agg(F.collect_list("hi").alias("nbrs")).checkpoint()
     lo_lists = out_lists.select(F.col("lo"), F.col("nbrs").alias("lo_nbrs"))
     hi_lists = out_lists.select(F.col("lo").alias("hi"), F.col("nbrs").alias("hi_nbrs"))
-    paired = oriented.join(lo_lists, on="lo").join(hi_lists, on="hi")
+    closing = oriented.join(hi_lists.select("hi"), on="hi", how="left_semi")
+    paired = closing.join(lo_lists, on="lo").join(hi_lists, on="hi")
     tri = paired.select("lo", "hi", F.explode(F.array_intersect("lo_nbrs", "hi_nbrs")).alias("w"))
     corners = tri.select(F.explode(F.array("lo", "hi", "w")).alias("title"))
     counts = corners.groupBy("title").agg(F.count(F.lit(1)).alias("triangles"))

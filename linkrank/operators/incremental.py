@@ -106,7 +106,7 @@ class GrowingRankGraph:
         """
         with_links = revisions.where(F.col("links").isNotNull()).select("title", "links")
         pairs = with_links.select(F.col("title").alias("src"), F.explode("links").alias("dst")).distinct()
-        known = self.base_edges.edges.select("src", "dst")
+        known = self.edges_from(with_links.select(F.col("title").alias("src")).distinct())
         delta = self.delta_edges()
         if delta is not None:
             known = known.unionByName(delta.where(F.col("batch_id") != batch_id).select("src", "dst"))
@@ -120,10 +120,17 @@ class GrowingRankGraph:
         titles = with_links.select("title").unionByName(fresh.select(F.col("dst").alias("title"))).distinct()
         self._write(titles.join(self.nodes_before(batch_id), on="title", how="left_anti"), "nodes", batch_id)
         ranks = self.ranks_before(batch_id)
+        degrees = self.degrees().where(F.col("degree") > 0).checkpoint()
         for _ in range(rounds):
-            ranks = self.step(ranks).checkpoint()
+            ranks = self.step(ranks, degrees).checkpoint()
         self._write(ranks, "ranks", batch_id)
 
+    def edges_from(self, sources: DataFrame) -> DataFrame:
+        """``src, dst`` of the base edges that leave ``sources (src)``, read where they are laid out."""
+        e = self.base_edges
+        wanted = e.values_by_slice(sources, []).hint("shuffle_hash")
+        return e.edges.join(wanted, on=e.join_keys, how="left_semi").select("src", "dst")
+
     def nodes_before(self, batch_id: int) -> DataFrame:
         log = self._log("nodes")
         if log is None:
@@ -141,10 +148,9 @@ class GrowingRankGraph:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.dir}/{name}/batch_id={batch_id}")
 
-    def step(self, ranks: DataFrame) -> DataFrame:
+    def step(self, ranks: DataFrame, degrees: DataFrame) -> DataFrame:
         """One round over base and new edges: ``title, rank`` for every node."""
-        deg = self.degrees().where(F.col("degree") > 0)
-        values = ranks.join(deg.withColumnRenamed("src", "title"), on="title").select(
+        values = ranks.join(degrees.withColumnRenamed("src", "title"), on="title").select(
             F.col("title").alias("src"), (F.col("rank") / F.col("degree")).alias("share"))
         inflow = self.base_edges.propagate(values, "share", "inflow")
         delta = self.delta_edges()

@@ -25,9 +25,8 @@ def approx_distinct_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct titles of the link graph: pages with a link section and link targets."""
     occ = occurrences(spark, tables_dir)
-    titles = occ.select(F.col("src").alias("t")).unionByName(
-        occ.where(F.col("dst").isNotNull()).select(F.col("dst").alias("t"))
-    )
+    # The sketch leaves out the null target of an empty link section.
+    titles = occ.select(F.explode(F.array("src", "dst")).alias("t"))
     est = F.hll_sketch_estimate(F.hll_sketch_agg("t", TITLE_SKETCH_LG_K))
     return titles.agg(est.cast("double").alias("titles_est"))
 

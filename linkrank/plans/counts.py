@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import revisions as R
 from linkrank.operators import words as W
 from linkrank.plans.dump import dump_records
-from linkrank.session import scratch_dir
+from linkrank.session import checkpoint_root, scratch_dir
 from linkrank.sinks.text import counts_tsv_lines, counts_tuple_lines, sorted_shards, write_lines
 from linkrank.sources.text import read_counts_tsv, read_counts_tuple, read_lines
 
@@ -123,7 +123,8 @@ def sorted_shard_layout(spark: SparkSession, tables_dir: str, shards: int = 24,
     Returns ``shard, position, word, n``; the layout is deterministic, so the
     written files and the returned rows agree.
     """
-    laid = sorted_shards(W.word_count(dump_records(spark, tables_dir)), "word", shards)
+    checkpoint_root(spark)
+    laid = sorted_shards(W.word_count(dump_records(spark, tables_dir)).checkpoint(), "word", shards)
     out = _out(spark, out_dir, "sorted-shards")
     write_lines(counts_tsv_lines(laid, "word"), out)
     return laid

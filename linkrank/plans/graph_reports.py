@@ -10,6 +10,7 @@ from linkrank.operators import graphs as G
 from linkrank.operators import links as L
 from linkrank.operators.rank import build_rank_graph, teleport
 from linkrank.plans.dump import PARSED_CTE, occurrences, union_adjacency, wide_revisions
+from linkrank.session import checkpoint_root
 from linkrank.sources.tables import read_table
 
 
@@ -98,32 +99,29 @@ def out_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dangling_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages with a link section but no links, with their revisions that have a link section."""
-    adj = union_adjacency(spark, tables_dir).where(F.size("links") == 0).select("title")
-    revs = wide_revisions(spark, tables_dir).where(F.col("links").isNotNull()).groupBy("title").agg(
-        F.count(F.lit(1)).alias("revisions")
-    )
-    return adj.join(revs, on="title", how="left").select("title", F.coalesce("revisions", F.lit(0)).alias("revisions"))
-
+    revs = wide_revisions(spark, tables_dir).where(F.col("links").isNotNull())
+    per_page = revs.groupBy("title").agg(F.count(F.lit(1)).alias("revisions"), F.max(F.size("links")).alias("most_links"))
+    return per_page.where(F.col("most_links") == 0).select("title", "revisions")
 
-def known_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wide_revisions(spark, tables_dir).select("title").distinct()
 
+def named_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title that the dump names: ``title, linking_pages, known``.
 
-def linking_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct linking pages per link target: ``title, linking_pages``.
-
-    Counted per (target, source) pair first, so a hub target is spread over
-    its sources before the per-target total; later joins then see one row per
-    target instead of one per linking page.
+    ``known`` titles have a revision; the others are only linked to.  One pass over the
+    dump gives both.  (title, linking page) pairs are made distinct first, so a hub
+    target is spread over its sources before the per-title count.
     """
-    occ = occurrences(spark, tables_dir).where(F.col("dst").isNotNull())
-    pairs = occ.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("linking_pages"))
+    revs = wide_revisions(spark, tables_dir).select("title", "links")
+    itself = F.array(F.struct(F.col("title"), F.lit(None).cast("string").alias("src")))
+    linked = F.transform(F.coalesce("links", F.array().cast("array<string>")),
+                         lambda x: F.struct(x.alias("title"), F.col("title").alias("src")))
+    pairs = revs.select(F.explode(F.concat(itself, linked)).alias("p")).select("p.title", "p.src").distinct()
+    return pairs.groupBy("title").agg(F.count("src").alias("linking_pages"), F.bool_or(F.col("src").isNull()).alias("known"))
 
 
 def red_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link targets that never appear as a revision title, with distinct linking pages."""
-    return linking_pages(spark, tables_dir).join(known_titles(spark, tables_dir), on="title", how="left_anti")
+    return named_titles(spark, tables_dir).where(~F.col("known")).select("title", "linking_pages")
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,9 +147,11 @@ def two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     The two-link set of a page is the union of its targets' link sets, so the
     distinct (page, reached) pairs are the output's own size; they are formed
     with a join on the middle page and deduplicated by a shuffle on the pair.
-    Adaptive execution splits the join partition of a heavily linked middle page.
+    The edges are checkpointed, so both join sides arrive by a plain exchange and
+    adaptive execution can split the partition of a heavily linked middle page.
     """
-    adj = union_adjacency(spark, tables_dir)
+    checkpoint_root(spark)
+    adj = union_adjacency(spark, tables_dir).checkpoint()
     e = L.distinct_edges(adj).where(F.col("src") != F.col("dst"))
     second = e.select(F.col("src"), F.col("dst").alias("mid")).join(
         e.select(F.col("src").alias("mid"), F.col("dst").alias("far")), on="mid"
@@ -192,9 +192,10 @@ def hits_scores(spark: SparkSession, tables_dir: str, rounds: int = 20) -> DataF
 
 def title_variant_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links that miss a known page only by letter case or Unicode form."""
-    known = known_titles(spark, tables_dir)
-    unknown = linking_pages(spark, tables_dir).join(known, on="title", how="left_anti")
-    link_pages = unknown.withColumnRenamed("title", "link")
+    checkpoint_root(spark)
+    named = named_titles(spark, tables_dir).checkpoint()
+    known = named.where("known").select("title")
+    link_pages = named.where("not known").select(F.col("title").alias("link"), "linking_pages")
     folded_links = with_fold(link_pages, "link", "key")
     folded_known = with_fold(known, "title", "key")
     matched = folded_links.join(folded_known, on="key").groupBy("link", "linking_pages").agg(
