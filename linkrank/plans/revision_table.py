@@ -80,7 +80,10 @@ def ingest_files(spark: SparkSession, records: DataFrame, table_dir: str) -> int
 
 def read_revision_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table: one row per rev_id, the copy from the smallest record_id."""
-    revs = spark.read.schema(INGESTED_SCHEMA).parquet(f"{table_dir.rstrip('/')}/revisions")
+    return one_row_per_revision(spark.read.schema(INGESTED_SCHEMA).parquet(f"{table_dir.rstrip('/')}/revisions"))
+
+
+def one_row_per_revision(revs: DataFrame) -> DataFrame:
     best = first_copy_per_rev_id(revs)
     return best.withColumn("epoch_ms", parse_iso8601_ms("ts_raw")).select(*TABLE_COLUMNS)
 
@@ -141,5 +144,10 @@ def sample_revisions(table: DataFrame, fraction: float = 0.01, seed: int = SAMPL
 
 
 def revision_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A reproducible one-percent sample of the distinct revisions."""
-    return sample_revisions(revision_table_ingest(spark, tables_dir))
+    """A reproducible one-percent sample of the distinct revisions.
+
+    The choice depends on the revision id alone, so it is made right after parsing and only
+    the sample is shuffled to remove repeats.
+    """
+    revs = parse_revisions_wide(dump_records(spark, tables_dir))
+    return one_row_per_revision(sample_revisions(revs))

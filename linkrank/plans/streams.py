@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkrank.operators.ordered import lag_in_time_order, sessions_in_time_order
 from linkrank.operators.incremental import GrowingRankGraph
@@ -32,14 +33,15 @@ def start_revision_stage(spark: SparkSession, tables_dir: str, base: str | None
     return base, schema
 
 
-def revision_table(spark: SparkSession, base: str) -> DataFrame:
-    return S.with_event_time(spark.read.parquet(f"{base}/revisions"))
+def revision_table(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    published = S.read_revisions(spark, base)
+    return S.with_event_time(spark.createDataFrame([], schema) if published is None else published)
 
 
 def stream_revision_dedup(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """The at-least-once feed as an exactly-once revision table, one row per rev_id."""
-    base, _ = start_revision_stage(spark, tables_dir, base)
-    return revision_table(spark, base).select(*FEED_COLUMNS)
+    base, schema = start_revision_stage(spark, tables_dir, base)
+    return revision_table(spark, base, schema).select(*FEED_COLUMNS)
 
 
 def stream_article_edit_counts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
@@ -63,7 +65,7 @@ def stream_late_quarantine(spark: SparkSession, tables_dir: str, base: str | Non
     base, schema = start_revision_stage(spark, tables_dir, base)
     S.run(S.start_late_quarantine(spark, base, schema))
     q = S.read_table_or_none(spark, f"{base}/late_quarantine")
-    return q if q is not None else S.late_rows(revision_table(spark, base))
+    return q if q is not None else S.late_rows(revision_table(spark, base, schema))
 
 
 def stream_editor_sessions(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
@@ -109,8 +111,8 @@ def link_churn(candidates: DataFrame) -> DataFrame:
 
 def stream_link_churn(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Per revision with links and a valid time: links added and removed."""
-    base, _ = start_revision_stage(spark, tables_dir, base)
-    return link_churn(S.latest_link_candidates(revision_table(spark, base)))
+    base, schema = start_revision_stage(spark, tables_dir, base)
+    return link_churn(S.latest_link_candidates(revision_table(spark, base, schema)))
 
 
 def stream_incremental_rank(spark: SparkSession, tables_dir: str, base: str | None = None,

@@ -61,6 +61,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name; ``target`` must not exist yet.
+
+    One step on HDFS and local disks.  An object store copies file by file instead, so readers
+    there should start after the move.
+    """
+    files, path = _file_system(spark, source)
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make ``path`` and its parents where they are missing."""
+    files, as_path = _file_system(spark, path)
+    files.mkdirs(as_path(path))
+
+
+def _file_system(spark: SparkSession, path: str):
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    return as_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), as_path
+
+
 def checkpoint_laid_out(df):
     """Checkpoint ``df`` keeping its hash partitioning visible to later plans.
 

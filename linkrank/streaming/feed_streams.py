@@ -6,24 +6,21 @@ checkpoint folder, so starting the same job again resumes where it stopped.
 
 Folder layout under a job folder ``<base>``::
 
-    <base>/revisions            exactly-once revision stream (file sink)
+    <base>/revisions/batch_id=<n> exactly-once revision stream, by micro-batch
     <base>/<job>                each downstream job's table
     <base>/_checkpoints/<job>   each stream's progress and state
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from linkrank.functions.times import parse_iso8601_ms
+from linkrank.session import make_folder, move_folder, path_exists
 
 LATENESS_MS = 2 * 3600 * 1000
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -48,44 +45,61 @@ def run(query: StreamingQuery) -> None:
 
 # Stage 1: exactly-once revisions ----------------------------------------------------
 
-SEEN_SCHEMA = StructType([StructField("seen", BooleanType())])
-
-
-def _first_sighting(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a revision once: its earliest arrival (then smallest event id) in the
-    first micro-batch that holds it.  Arrival order makes later copies later."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    state.update((True,))
-    yield rows.sort_values(["arrival_ts", "event_id"], kind="mergesort").head(1)
+def new_revisions(batch: DataFrame, published: DataFrame | None) -> DataFrame:
+    """One row per rev_id of ``batch`` that ``published`` lacks: the earliest arrival, ties by event id.
 
-
-def dedup_revisions(feed: DataFrame) -> DataFrame:
-    """One row per rev_id, emitted once, as an append-only stream.
-
-    The per-revision state is a single flag, held in the state store and
-    restored from the checkpoint after a restart.
+    Published ids are read within the batch's own id range only.  Ids grow with time, so
+    row groups of older revisions are skipped, unless the batch repeats an old one.  A null
+    rev_id counts as one revision.
     """
-    return feed.groupBy("rev_id").applyInPandasWithState(
-        _first_sighting, feed.schema, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    cols = [c for c in batch.columns if c != "rev_id"]
+    first = F.min_by(F.struct(*cols), F.struct("arrival_ts", "event_id"))
+    rows = batch.groupBy("rev_id").agg(first.alias("r")).select("rev_id", "r.*").select(*batch.columns)
+    if published is None:
+        return rows
+    low, high = batch.agg(F.min("rev_id"), F.max("rev_id")).first()
+    in_range = F.col("rev_id").isNull() | F.col("rev_id").between(F.lit(low), F.lit(high))
+    ids = batch.select(F.col("rev_id").alias("batch_rev")).distinct()
+    repeated = published.where(in_range).select(F.col("rev_id").alias("known_rev")).join(
+        ids, F.col("known_rev").eqNullSafe(F.col("batch_rev")), "left_semi")
+    return rows.join(repeated, F.col("rev_id").eqNullSafe(F.col("known_rev")), "left_anti")
+
+
+def publish_batch(batch: DataFrame, batch_id: int, base: str) -> None:
+    """Add the new revisions of a micro-batch to ``<base>/revisions``, all at once or not at all.
+
+    They are written aside and moved in when complete.  A batch that is replayed after it was
+    published is left as it is, so jobs that follow the folder never see a file change.
+    """
+    spark, target = batch.sparkSession, f"{base}/revisions/batch_id={batch_id}"
+    if path_exists(spark, target):
+        return
+    aside = f"{base}/_unpublished/batch_id={batch_id}"
+    new_revisions(batch, read_revisions(spark, base)).write.mode("overwrite").parquet(aside)
+    move_folder(spark, aside, target)
 
 
 def start_dedup(feed: DataFrame, base: str, trigger_now: bool = True) -> StreamingQuery:
-    """Append the exactly-once revision stream to ``<base>/revisions`` (file sink)."""
-    writer = (dedup_revisions(feed).writeStream.format("parquet")
-              .option("path", f"{base}/revisions")
-              .option("checkpointLocation", f"{base}/_checkpoints/revisions")
-              .outputMode("append"))
+    """Append each revision of the feed to ``<base>/revisions`` once, whatever the feed repeats."""
+    make_folder(feed.sparkSession, f"{base}/revisions")
+    writer = (feed.writeStream.foreachBatch(lambda batch, batch_id: publish_batch(batch, batch_id, base))
+              .option("checkpointLocation", f"{base}/_checkpoints/revisions"))
     if trigger_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_revisions(spark: SparkSession, base: str) -> DataFrame | None:
+    """The revisions published so far, or None before the first batch."""
+    try:
+        return spark.read.option("recursiveFileLookup", True).parquet(f"{base}/revisions")
+    except AnalysisException:
+        return None
+
+
 def revisions_stream(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
-    """Stage 1's committed output as a stream, with epoch_ms and event_ts added."""
-    s = spark.readStream.schema(schema).parquet(f"{base}/revisions")
+    """The published revisions as a stream, with epoch_ms and event_ts added."""
+    s = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{base}/revisions")
     return with_event_time(s)
 
 

@@ -3,6 +3,7 @@
 import os
 import tempfile
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,7 +133,7 @@ def test_restart_resumes_exactly_once(spark, feed_case):
     S.run(S.start_dedup(S.feed_stream(spark, src, schema, files_per_trigger=1), base))
     S.run(S.start_dedup(S.feed_stream(spark, src, schema, files_per_trigger=1), base))
     S.run(S.start_article_counts(spark, base, schema))
-    revs = spark.read.parquet(f"{base}/revisions").collect()
+    revs = S.read_revisions(spark, base).collect()
     assert len(revs) == len(best)
     assert {r.rev_id: r.event_id for r in revs} == {k: v["event_id"] for k, v in best.items()}
     counts = S.read_upsert_log(spark, base, "article_counts", ["article_id"]).collect()
@@ -142,6 +143,35 @@ def test_restart_resumes_exactly_once(spark, feed_case):
     assert {r.article_id: r.revisions for r in counts} == dict(per)
 
 
+def test_stop_between_publishing_and_commit_adds_no_rows(spark, feed_case, tmp_dir):
+    """The last batch runs again when its commit is missing; followers see no changed file."""
+    d, best = feed_case
+    schema = spark.read.parquet(f"{d}/revision_feed.parquet").schema
+
+    def dedup():
+        S.run(S.start_dedup(S.feed_stream(spark, f"{d}/revision_feed.parquet*", schema), tmp_dir))
+        return {p: p.stat().st_mtime_ns for p in Path(tmp_dir, "revisions").rglob("*.parquet")}
+
+    files = dedup()
+    for name in ("0", ".0.crc"):
+        Path(tmp_dir, "_checkpoints/revisions/commits", name).unlink()
+    assert dedup() == files
+    assert Path(tmp_dir, "_checkpoints/revisions/commits/0").exists()
+    assert S.read_revisions(spark, tmp_dir).count() == len(best)
+
+
+def test_new_revisions_run_without_python(spark):
+    columns = "rev_id long, event_id string, arrival_ts long"
+    batch = spark.createDataFrame([(5, "b", 2), (5, "a", 2), (5, "c", 3), (None, "d", 1), (None, "e", 2), (1, "f", 9), (7, "g", 1)],
+                                  columns)
+    known = spark.createDataFrame([(1, "x", 0), (6, "y", 0)], columns)
+    new = S.new_revisions(batch, known)
+    assert {tuple(r) for r in new.collect()} == {(5, "a", 2), (None, "d", 1), (7, "g", 1)}
+    assert "Python" not in new._jdf.queryExecution().executedPlan().toString()
+    again = S.new_revisions(batch, new.unionByName(known))
+    assert again.count() == 0
+
+
 def test_incremental_rank(spark, feed_case, data_root):
     """Warm-started ranks cover the union graph of dump and feed, and every
     rank keeps the floor of one minus the damping."""
