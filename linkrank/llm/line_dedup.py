@@ -7,8 +7,9 @@ A window seen before -- in a document with a smaller ``doc_id``, or earlier in t
 one -- marks its three lines; the marks of overlapping windows merge, and marked lines
 are cut out.  Whatever is cut therefore still stands where it occurred first.
 
-Windows with fewer than ``min_chars`` characters are too common to mean anything and are
-left alone, so lists of short words survive.
+A run of marked lines with fewer than ``min_chars`` characters is too common to mean
+anything and is left alone, so short lists of words survive.  The length counts for the
+whole run, so a long passage of short lines is cut like any other.
 
 Only window hashes are shuffled to find repeats.  Counting is combined before the
 shuffle, and repeats are matched to their windows by a join whose sides are both plain
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from linkrank.session import checkpoint_root
 
 # A line ends after a line feed or after one of these marks.
-LINE_MARK = r"[\n.,;!?]"
+MARKS = "\n.,;!?"
+LINE_MARK = f"[{MARKS}]"
 # The same places, with the mark left on its line.
 LINE_END = rf"(?<={LINE_MARK})"
 WINDOW = 3
@@ -35,25 +37,23 @@ def text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), LINE_END)
 
 
-def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
+def _windows(docs: DataFrame) -> DataFrame:
     """``window, doc_id, text_hash, pos`` of every window, ``pos`` counted from 0."""
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), LINE_MARK),
-                        lambda x: F.struct(F.xxhash64(F.trim(x)).alias("h"), F.length(x).alias("n")))
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), LINE_MARK), lambda x: F.xxhash64(F.trim(x)))
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
-    # Past the last full window the second or third line is missing and ``chars`` is null.
-    threes = hashed.select("doc_id", "text_hash", F.arrays_zip(
-        F.col("lines").alias("a"), F.slice("lines", F.lit(2), F.size("lines")).alias("b"), F.slice("lines", F.lit(3), F.size("lines")).alias("c")).alias("threes"))
-    windows = F.transform("threes", lambda w: F.struct(
-        F.xxhash64(w["a"]["h"], w["b"]["h"], w["c"]["h"]).alias("window"), (w["a"]["n"] + w["b"]["n"] + w["c"]["n"]).alias("chars")))
-    return threes.select("doc_id", "text_hash", F.posexplode(windows).alias("pos", "w")).where(
-        F.col("w.chars") >= min_chars).select("w.window", "doc_id", "text_hash", "pos")
+    # Up to the last full window; texts under three lines have none.
+    threes = hashed.select("doc_id", "text_hash", F.slice(F.arrays_zip(
+        F.col("lines").alias("a"), F.slice("lines", F.lit(2), F.size("lines")).alias("b"), F.slice("lines", F.lit(3), F.size("lines")).alias("c")),
+        F.lit(1), F.greatest(F.size("lines") - (WINDOW - 1), F.lit(0))).alias("threes"))
+    windows = F.transform("threes", lambda w: F.xxhash64(w["a"], w["b"], w["c"]))
+    return threes.select("doc_id", "text_hash", F.posexplode(windows).alias("pos", "window")).select("window", "doc_id", "text_hash", "pos")
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``doc_id, text_hash, cut``: the line positions to cut from each document that has any."""
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, marked``: the positions of repeated lines in each document that has any."""
     checkpoint_root(docs.sparkSession)
-    repeated = _windows(docs, min_chars).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = _windows(docs, min_chars).join(repeated.select("window"), on="window").checkpoint()
+    repeated = _windows(docs).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = _windows(docs).join(repeated.select("window"), on="window").checkpoint()
     place = F.struct("doc_id", "text_hash", "pos")
     first = found.groupBy("window").agg(F.min(place).alias("first")).checkpoint()
     same_text = (F.col("first.doc_id").eqNullSafe(F.col("doc_id"))) & (F.col("first.text_hash") == F.col("text_hash"))
@@ -62,7 +62,22 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     end = F.col("pos") + (WINDOW - 1)
     later = found.join(first, on="window").where(place > F.col("first")).where(start <= end)
     return later.select("doc_id", "text_hash", F.explode(F.sequence(start, end)).alias("pos")).groupBy(
-        "doc_id", "text_hash").agg(F.collect_set("pos").alias("cut"))
+        "doc_id", "text_hash").agg(F.collect_set("pos").alias("marked"))
+
+
+def _long_runs(marked: Column, lines: Column, min_chars: int) -> Column:
+    """The positions of ``marked`` in unbroken runs whose lines have ``min_chars`` characters together, marks apart."""
+    def run(first: Column, last: Column) -> Column:
+        chars = F.aggregate(F.slice(lines, first + 1, last - first + 1), F.lit(0), lambda n, x: n + F.length(F.rtrim(x, F.lit(MARKS))))
+        return F.when(chars >= min_chars, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+    def runs(at: Column) -> Column:
+        firsts = F.filter(at, lambda x, i: (i == 0) | (F.get(at, i - 1) != x - 1))
+        lasts = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) != x + 1))
+        return F.flatten(F.zip_with(firsts, lasts, run))
+
+    # As the only element of an array the sorted positions are bound to a name, so they are sorted once.
+    return F.flatten(F.transform(F.array(F.sort_array(marked)), runs))
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -74,12 +89,13 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """
     # The row travels as one struct, so none of its columns can clash with those added here.
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    cuts = repeated_lines(docs, min_chars).withColumnRenamed("doc_id", "cut_id").withColumnRenamed("text_hash", "cut_hash")
+    cuts = repeated_lines(docs).withColumnRenamed("doc_id", "cut_id").withColumnRenamed("text_hash", "cut_hash")
     same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash"))
-    split = rows.join(cuts, same, "left").select("row", "cut", F.when(F.col("cut").isNotNull(), text_lines(F.col("row.text"))).alias("lines"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cut"))
+    split = rows.join(cuts, same, "left").select("row", "marked", F.when(F.col("marked").isNotNull(), text_lines(F.col("row.text"))).alias("lines"))
+    cut = _long_runs(F.col("marked"), F.col("lines"), min_chars)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), cut)
     joined = F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "")
-    result = split.select("row", F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(joined).alias("new_text"))
+    result = split.select("row", F.when(F.col("marked").isNull(), F.col("row.text")).otherwise(joined).alias("new_text"))
     new = {"text": F.col("new_text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)

@@ -95,6 +95,14 @@ def test_a_passage_repeated_within_a_text_stays_once(spark):
     assert found["text"].strip() == PASSAGE.strip()
 
 
+def test_long_passages_of_short_lines_are_cut_and_short_ones_stay(spark):
+    passage = "Go up, then left. Wait! Turn back; look down, sit, rest. Drink, eat, sleep. Wake up, get up, go on. "
+    own = [". ".join(words(10 * d + i, 8) for i in range(3)) + ". " for d in range(4)]
+    texts = [own[0] + passage + "Red, green, blue. ", own[1] + passage + own[2], own[3] + "Red, green, blue. ", "." * 90, "." * 90]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: own[1] + own[2], 2: texts[2], 3: texts[3], 4: texts[4]}
+
+
 def test_raked_shares_meet_their_targets(spark):
     cells = [(s, t, p, n) for s, n0 in (("a", 900), ("b", 100), (None, 50)) for t, n1 in (("en", 3), ("de", 1)) for p, n in (("x", n0 * n1), ("y", n0))]
     targets = {"source": {"a": 0.5, "b": 0.4}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"x": 0.7, "y": 0.3}}
