@@ -51,7 +51,10 @@ NOTICES = {
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0": ["Dedicated to the public domain under CC0 1.0 Universal"],
-    "proprietary": ["All rights reserved. No part of this publication may be reproduced or distributed without prior written permission"],
+    "proprietary": [
+        "All rights reserved",
+        "All rights reserved. No part of this publication may be reproduced or distributed without prior written permission",
+    ],
 }
 NONE, UNKNOWN = "none", "unknown"
 MIN_OVERLAP = 0.6

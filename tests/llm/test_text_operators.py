@@ -145,6 +145,16 @@ def test_licences_are_named_and_plain_text_is_not(spark):
     assert found == {0: (1, "Apache-2.0"), 1: (1, "MIT"), 2: (1, "CC-BY-NC")}
 
 
+def test_every_notice_form_is_named_alone_and_inside_a_longer_line(spark):
+    forms = {"Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Released under the MIT License.": "MIT",
+             "Licensed under CC BY-NC 4.0.": "CC-BY-NC", "All rights reserved.": "proprietary",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL"}
+    lines = [line for i, form in enumerate(forms) for line in (form, f"{words(i, 12)}. {form} {words(i + 50, 12)}")]
+    texts = lines + [words(i + 100, 30) for i in range(300)]
+    found = {r["doc_id"]: r["family"] for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert found == {i: family for i, family in enumerate(f for f in forms.values() for _ in range(2))}
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
