@@ -7,10 +7,13 @@ entropy of the two over the host's pages, from 0 (the same everywhere: template)
 (different on every page: content).  Extraction walks each page again and leaves out branches
 of low importance.
 
-Entropy needs several pages and cannot tell an advert that changes daily from an article,
-so what an element says about itself counts as well: menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments named as such by tag, role, class or id are left
-out at any entropy, and a page that marks its article is read within that mark.
+Entropy cannot tell an advert that changes daily from an article, so what an element says
+about itself by tag, role, class or id is added evidence.  A branch named by a word that may
+also name a part of an article (header, related, widget) must be clearly important to stay
+inside an article.  An advert, form or reader comments, and any branch so named outside
+articles, stay only if they also hold most of the text, as a wrapper of the whole article
+does.  The tags for menus and dialogs, and outside articles those for headers, footers and
+asides, hold no main text.  A page that marks its article is read within that mark.
 
 The tree is a grouped table, not an object: counts per (host, node, variant) are combined
 before the shuffle, so a host with a third of all pages is spread over many tasks.
@@ -37,55 +40,81 @@ footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre se
 # An open element on the left ends where one on the right begins.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
-UNREAD = set("""aside audio button canvas datalist dialog footer form head header iframe input math menu nav noscript object
-script select style svg template textarea title video""".split())
+# What these hold is not text of the page.
+UNREAD = set("""audio button canvas datalist head iframe input math noscript object script select style svg template textarea
+title video""".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-NAMES = set("""ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments
-consent cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices popup
-promo promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe subscription
-toolbar widget""".split())
-# A node is template if it stands on at least so many different pages of a host with less importance.
-MIN_PAGES = 8
+# Tags and words in names that speak against a branch; the second set also names parts of articles.
+NAMES = set("""ad ads advert adverts advertisement advertisements advertising breadcrumb breadcrumbs comment comments consent
+cookie cookies dialog disqus form menu modal nav navbar navigation newsletter popup replies respond signup sponsor sponsored
+subscribe subscription toolbar""".split())
+VAGUE_NAMES = set("""aside banner footer header masthead notice notices promo promotion related share sharing sidebar social
+widget""".split())
+# Branches of less importance are template; those with a telling name need more.
 MIN_IMPORTANCE = 0.2
+# Both need at least so many different pages of a host.
+MIN_PAGES = 8
+MIN_NAMED_IMPORTANCE = 0.6
+# A branch that is surely named as something else stays from this share of the text on.
+MIN_SHARE = 0.5
+PLAIN, VAGUE, SURE, CERTAIN = range(4)
 
 
-def _says_boilerplate(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+def _evidence(tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
+    """How surely an element says that it is not main text."""
     if tag in ("html", "body", "article", "main"):
-        return False
-    if tag in UNREAD and not (tag == "header" and in_article):
-        return True
-    if (attributes.get("role") or "").lower() in ROLES:
-        return True
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return not NAMES.isdisjoint(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+        return PLAIN
+    if tag in ("dialog", "menu", "nav") or (tag in ("aside", "footer", "header") and not in_article):
+        return CERTAIN
+    names = set() if tag == "header" else {tag}
+    named = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    if named != " ":
+        names.update(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+    if (attributes.get("role") or "").lower() in ROLES or not NAMES.isdisjoint(names):
+        return SURE
+    if VAGUE_NAMES.isdisjoint(names):
+        return PLAIN
+    return VAGUE if in_article else SURE
+
+
+class Element:
+    """An open or closed element: its style node, what speaks against it, and the length of its text."""
+
+    __slots__ = ("article", "evidence", "length", "node", "parent", "tag", "unread")
+
+    def __init__(self, tag: str, node: int, parent: Element | None, evidence: int, article: str, unread: bool):
+        self.tag, self.node, self.parent, self.evidence, self.article, self.unread = tag, node, parent, evidence, article, unread
+        self.length = 0
 
 
 class PageReader(HTMLParser):
-    """Reads one page into text blocks, each with the style nodes it stands in."""
+    """Reads one page into text blocks, whose pieces know the element they stand in."""
 
-    def __init__(self, low: frozenset[int] = frozenset()):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.low = low
-        # Open elements: tag, style node, whether left out, whether inside an article or main.
-        self.open: list[tuple[str, int, bool, str]] = [("", 0, False, "")]
-        self.text: list[str] = []
-        self.blocks: list[tuple[str, str, tuple[int, ...]]] = []
+        self.open = [Element("", 0, None, PLAIN, "", False)]
+        self.pieces: list[tuple[str, Element]] = []
+        self.blocks: list[tuple[str, list[tuple[str, Element]]]] = []
         self.children: dict[int, int] = {}
+        self.named: set[int] = set()
+        # Length of the text inside articles, inside main parts and elsewhere.
+        self.lengths = {"article": 0, "main": 0, "": 0}
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text = []
-        if text:
-            self.blocks.append((text, self.open[-1][3], tuple(x[1] for x in self.open[1:])))
+        if self.pieces:
+            self.blocks.append((self.open[-1].article, self.pieces))
+            self.pieces = []
 
     def close_to(self, depth: int) -> None:
-        if any(x[0] in BLOCKS for x in self.open[depth:]):
+        if any(x.tag in BLOCKS for x in self.open[depth:]):
             self.end_block()
+        for element in reversed(self.open[depth:]):
+            element.parent.length += element.length
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth][0]
+            name = self.open[depth].tag
             if tag in ENDED_BY.get(name, ()):
                 self.close_to(depth)
                 break
@@ -94,49 +123,69 @@ class PageReader(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
         elif tag in ("br", "td", "th", "img"):
-            self.text.append(" ")
+            self.pieces.append((" ", self.open[-1]))
         if tag in VOID:
             return
         attributes = dict(attrs)
-        _, parent, out, article = self.open[-1]
-        node = crc32(f"{tag}.{attributes.get('class') or ''}#{'' if tag == 'a' else attributes.get('id') or ''}".encode(), parent)
-        self.children[parent] = crc32(tag.encode(), self.children.get(parent, 0))
-        out = out or node in self.low or _says_boilerplate(tag, attributes, bool(article))
-        if tag in ("article", "main") and article != "article":
-            article = tag
-        self.open.append((tag, node, out, article))
+        parent = self.open[-1]
+        node = crc32(f"{tag}.{attributes.get('class') or ''}#{'' if tag == 'a' else attributes.get('id') or ''}".encode(), parent.node)
+        self.children[parent.node] = crc32(tag.encode(), self.children.get(parent.node, 0))
+        evidence = _evidence(tag, attributes, bool(parent.article))
+        if evidence:
+            self.named.add(node)
+        article = tag if tag in ("article", "main") and parent.article != "article" else parent.article
+        self.open.append(Element(tag, node, parent, evidence, article, parent.unread or tag in UNREAD))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 self.close_to(depth)
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
-            self.text.append(data)
+        element = self.open[-1]
+        if not element.unread:
+            self.pieces.append((data, element))
+            length = len(data.strip())
+            element.length += length
+            self.lengths[element.article] += length
 
     def read(self, html: str) -> PageReader:
         self.feed(html)
         self.close()
         self.end_block()
+        self.close_to(1)
         return self
 
+    def main_text(self, low: frozenset[int] = frozenset()) -> str:
+        """Text blocks joined by line feeds, without branches at the nodes ``low`` or named as something else.
 
-def page_text(html: str | None, low: frozenset[int] = frozenset()) -> str:
-    """Text blocks of a page joined by line feeds, without branches at the nodes ``low``.
+        Only the marked article counts, if the page marks one, else its main part, else all.
+        """
+        whole = sum(self.lengths.values())
+        left_out: dict[Element | None, bool] = {None: False}
 
-    Only the marked article counts, if the page marks one, else its main part, else all.
-    """
-    blocks = PageReader(low).read(html or "").blocks
-    for part in ("article", "main"):
-        if any(where == part for _, where, _ in blocks):
-            blocks = [b for b in blocks if b[1] == part]
-            break
-    return "\n".join(text for text, _, _ in blocks)
+        def out(element: Element) -> bool:
+            if element not in left_out:
+                of = self.lengths[element.article] if element.article else whole
+                left_out[element] = element.node in low or element.evidence == CERTAIN or (
+                    element.evidence == SURE and element.length < MIN_SHARE * of) or out(element.parent)
+            return left_out[element]
+
+        found: dict[str, list[str]] = {"article": [], "main": [], "": []}
+        for part, pieces in self.blocks:
+            text = " ".join("".join(data for data, element in pieces if not out(element)).split())
+            if text:
+                found[part].append(text)
+        return "\n".join(found["article"] or found["main"] or found[""])
+
+
+def page_text(html: str | None, low: frozenset[int] = frozenset()) -> str:
+    """Main text of one page, without branches at the nodes ``low``."""
+    return PageReader().read(html or "").main_text(low)
 
 
 def _style_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,29 +194,43 @@ def _style_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for host, html in zip(batch["host"], batch["html"], strict=True):
             page = PageReader().read(html or "")
             content: dict[int, int] = {}
-            for text, _, nodes in page.blocks:
-                for node in set(nodes):
-                    content[node] = crc32(text.encode(), content.get(node, 0))
-            whole = crc32("\n".join(text for text, _, _ in page.blocks).encode())
-            rows += [(host, node, page.children.get(node, 0), text, whole) for node, text in content.items()]
-        yield pd.DataFrame(rows, columns=["host", "node", "presentation", "content", "page"])
-
-
-def template_nodes(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
+            for _, pieces in page.blocks:
+                for data, element in pieces:
+                    text = " ".join(data.split()).encode()
+                    nodes = set()
+                    while text and element.parent is not None:
+                        nodes.add(element.node)
+                        element = element.parent
+                    for node in nodes:
+                        content[node] = crc32(text, content.get(node, 0))
+            whole = crc32(page.main_text().encode())
+            rows += [(host, node, node in page.named, page.children.get(node, 0), text, whole) for node, text in content.items()]
+        yield pd.DataFrame(rows, columns=["host", "node", "named", "presentation", "content", "page"])
+
+
+def _importance(counts: DataFrame, site: str) -> DataFrame:
+    """``site, node, pages, importance``: the larger entropy of a node's variants; 1 where only one page has it."""
+    total, n = F.sum("n"), F.col("n")
+    sums = counts.groupBy(site, "node", "kind", "variant").agg(F.sum("n").alias("n")).groupBy(site, "node", "kind").agg(
+        total.alias("pages"), F.sum(n * F.log(n)).alias("spread"))
+    log = F.log("pages")
+    entropy = F.when(F.col("pages") > 1, F.try_divide(log - F.col("spread") / F.col("pages"), log)).otherwise(1.0)
+    return sums.groupBy(site, "node").agg(F.max("pages").alias("pages"), F.max(entropy).alias("importance"))
+
+
+def template_nodes(pages: DataFrame) -> DataFrame:
     """``host, nodes``: the style nodes of each host of ``pages (host, html)`` that are template.
 
     Copies of one page count once, so a page saved many times does not look like a template.
     """
     seen = pages.select("host", "html").mapInPandas(
-        _style_nodes, "host string, node long, presentation long, content long, page long").distinct()
-    entropy = []
-    for kind in ("presentation", "content"):
-        counts = seen.groupBy("host", "node", kind).agg(F.count(F.lit(1)).alias("n"))
-        total, n = F.sum("n"), F.col("n")
-        entropy.append(counts.groupBy("host", "node").agg(
-            total.alias("pages"), ((F.log(total) - F.sum(n * F.log(n)) / total) / F.log(total)).alias(kind)).where(
-            (F.col("pages") >= min_pages) & (F.col(kind) < min_importance)).drop("pages"))
-    low = entropy[0].join(entropy[1], on=["host", "node"])
+        _style_nodes, "host string, node long, named boolean, presentation long, content long, page long").distinct()
+    kinds = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("variant")) for k in ("presentation", "content")))
+    counts = seen.select("host", "node", "named", F.explode(kinds).alias("v")).groupBy(
+        "host", "node", "named", "v.kind", "v.variant").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    named = counts.groupBy("host", "node").agg(F.max("named").alias("named"))
+    nodes = _importance(counts, "host").join(named, on=["host", "node"]).where(F.col("pages") >= MIN_PAGES)
+    low = nodes.where(F.col("importance") < F.when(F.col("named"), MIN_NAMED_IMPORTANCE).otherwise(MIN_IMPORTANCE))
     return low.groupBy("host").agg(F.collect_list("node").alias("nodes"))
 
 

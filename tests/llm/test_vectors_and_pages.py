@@ -65,3 +65,16 @@ def test_text_that_repeats_over_a_site_is_template(spark, copies):
     assert found[3] == "Story number 3 is new"
     assert found[99] == "Our motto\nStory number 99 is new"
     assert found[100] == ""
+
+
+def texts_of(spark, pages):
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages)]
+    found = main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["main_text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_important_branches_of_an_article_stay_whatever_their_name(spark):
+    page = ("<article><div class='article-header'><h1>Title {0}</h1></div><div class='text-widget'><p>Story {0} is new</p></div>"
+            "<div class='related'>Read our other stories</div></article>")
+    found = texts_of(spark, [("http://a.org/", page.format(i)) for i in range(12)])
+    assert found == [f"Title {i}\nStory {i} is new" for i in range(12)]
