@@ -53,6 +53,11 @@ def _levels(host: Column) -> list[Column]:
     return [F.lit("").alias("everything"), suffix.alias("suffix"), F.when(domain == "", host).otherwise(domain).alias("domain")]
 
 
+def host_domain(host: Column) -> Column:
+    """The registered domain of a host: its public suffix and one name more."""
+    return _levels(host)[2]
+
+
 def _strength(children: DataFrame) -> float:
     """Prior strength, in pages, of a level: ``n, bad, prior`` of its members."""
     n, mean = F.col("n"), F.col("prior")

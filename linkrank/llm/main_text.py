@@ -7,6 +7,9 @@ entropy of the two over the host's pages, from 0 (the same everywhere: template)
 (different on every page: content).  Extraction walks each page again and leaves out branches
 of low importance.
 
+A host with few pages borrows from its registered domain: each level counts the importance
+on the level above as one more page, and above the domain everything counts as content.
+
 Entropy cannot tell an advert that changes daily from an article, so what an element says
 about itself by tag, role, class or id is added evidence.  A branch named by a word that may
 also name a part of an article (header, related, widget) must be clearly important to stay
@@ -30,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.host_reputation import url_host
+from linkrank.llm.host_reputation import host_domain, url_host
 from linkrank.operators.propagate import maybe_broadcast
 from linkrank.session import checkpoint_root
 
@@ -52,8 +55,6 @@ VAGUE_NAMES = set("""aside banner footer header masthead notice notices promo pr
 widget""".split())
 # Branches of less importance are template; those with a telling name need more.
 MIN_IMPORTANCE = 0.2
-# Both need at least so many different pages of a host.
-MIN_PAGES = 8
 MIN_NAMED_IMPORTANCE = 0.6
 # A branch that is surely named as something else stays from this share of the text on.
 MIN_SHARE = 0.5
@@ -227,10 +228,14 @@ def template_nodes(pages: DataFrame) -> DataFrame:
         _style_nodes, "host string, node long, named boolean, presentation long, content long, page long").distinct()
     kinds = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("variant")) for k in ("presentation", "content")))
     counts = seen.select("host", "node", "named", F.explode(kinds).alias("v")).groupBy(
-        "host", "node", "named", "v.kind", "v.variant").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    named = counts.groupBy("host", "node").agg(F.max("named").alias("named"))
-    nodes = _importance(counts, "host").join(named, on=["host", "node"]).where(F.col("pages") >= MIN_PAGES)
-    low = nodes.where(F.col("importance") < F.when(F.col("named"), MIN_NAMED_IMPORTANCE).otherwise(MIN_IMPORTANCE))
+        "host", "node", "named", "v.kind", "v.variant").agg(F.count(F.lit(1)).alias("n")).withColumn("domain", host_domain(F.col("host"))).checkpoint()
+    # Each level counts the importance on the level above as that of one more page.
+    domains = _importance(counts, "domain").select(
+        "domain", "node", (((F.col("pages") - 1) * F.col("importance") + 1) / F.col("pages")).alias("above"))
+    named = counts.groupBy("host", "domain", "node").agg(F.max("named").alias("named"))
+    nodes = _importance(counts, "host").join(named, on=["host", "node"]).join(domains, on=["domain", "node"])
+    importance = ((F.col("pages") - 1) * F.col("importance") + F.col("above")) / F.col("pages")
+    low = nodes.where(importance < F.when(F.col("named"), MIN_NAMED_IMPORTANCE).otherwise(MIN_IMPORTANCE))
     return low.groupBy("host").agg(F.collect_list("node").alias("nodes"))
 
 

@@ -78,3 +78,10 @@ def test_important_branches_of_an_article_stay_whatever_their_name(spark):
             "<div class='related'>Read our other stories</div></article>")
     found = texts_of(spark, [("http://a.org/", page.format(i)) for i in range(12)])
     assert found == [f"Title {i}\nStory {i} is new" for i in range(12)]
+
+
+def test_small_hosts_lose_their_template_too(spark):
+    page = "<body><div class='x1'>Our motto</div><div class='body'><p>Story number {0} is new</p></div></body>"
+    small = [("http://small.org/", page.format(i)) for i in range(4)]
+    shared = [(f"http://h{i}.shared.org/", page.format(i)) for i in range(8)]
+    assert texts_of(spark, small + shared) == [f"Story number {i} is new" for i in (*range(4), *range(8))]
