@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import byte_bpe, host_reputation, licenses, line_dedup, main_text, mixing, simhash, toxicity, vector_dedup
+from linkrank.llm import (
+    byte_bpe,
+    host_reputation,
+    licenses,
+    line_dedup,
+    main_text,
+    mixing,
+    piece_bpe,
+    simhash,
+    token_alignment,
+    toxicity,
+    vector_dedup,
+)
+from linkrank.session import scratch_dir
 from linkrank.sources import read_table
 
 
@@ -45,14 +58,50 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None =
     if and only if these columns agree.
     """
     pairs = byte_bpe.BytePairs(vocabulary or byte_bpe.vocabulary_path())
-    return byte_bpe.round_trip(read_table(spark, tables_dir, "documents"), pairs).select(
+    return _digests(byte_bpe.round_trip(read_table(spark, tables_dir, "documents"), pairs))
+
+
+def _digests(round_trip: DataFrame, *more: str) -> DataFrame:
+    return round_trip.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 
+def piece_digests(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document as digests, the digest of their decoded text, and ``agrees``.
+
+    ``model`` is the path of a SentencePiece model of the merge type.  ``agrees`` is false for a
+    document that the ``sentencepiece`` library encodes otherwise.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    return _digests(piece_bpe.round_trip(docs, model or piece_bpe.model_path()), "agrees")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual the matches are.
+
+    Returns ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``: tokens of
+    both sides, groups, links, links to the token that fits best in the whole corpus, and the
+    corpus-wide counts of all links together.  ``tokenizers`` is the folder of the vocabularies.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    written = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    path = scratch_dir(spark, "alignment")
+    token_alignment.align_tokens(docs, token_alignment.pair_of(tokenizers)).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"),
+        "links", written.alias("groups_sha256")).write.parquet(path)
+    aligned = spark.read.parquet(path)
+    weights = token_alignment.weigh_links(aligned, token_alignment.link_counts(aligned).checkpoint())
+    n_links = F.size("links").cast("long")
+    return aligned.join(weights, on="row", how="left").select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+        F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every embedding: ``vec_id, n_links, component_id, kept``."""
     return vector_dedup.link_vectors(read_table(spark, tables_dir, "embeddings"))
