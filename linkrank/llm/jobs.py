@@ -93,12 +93,11 @@ def aligned_documents(spark: SparkSession, tables_dir: str, tokenizers: str | No
     path = scratch_dir(spark, "alignment")
     token_alignment.align_tokens(docs, token_alignment.pair_of(tokenizers)).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"),
-        "links", written.alias("groups_sha256")).write.parquet(path)
+        F.size("links").cast("long").alias("n_links"), "links", written.alias("groups_sha256")).write.parquet(path)
     aligned = spark.read.parquet(path)
     weights = token_alignment.weigh_links(aligned, token_alignment.link_counts(aligned).checkpoint())
-    n_links = F.size("links").cast("long")
-    return aligned.join(weights, on="row", how="left").select(
-        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+    return aligned.drop("links").join(weights, on="row", how="left").select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links",
         F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
 
 

@@ -81,11 +81,13 @@ def _evidence(tag: str, attributes: dict[str, str | None], in_article: bool) ->
 class Element:
     """An open or closed element: its style node, what speaks against it, and the length of its text."""
 
-    __slots__ = ("article", "evidence", "length", "node", "parent", "tag", "unread")
+    __slots__ = ("article", "content", "evidence", "left_out", "length", "node", "parent", "tag", "unread")
 
     def __init__(self, tag: str, node: int, parent: Element | None, evidence: int, article: str, unread: bool):
         self.tag, self.node, self.parent, self.evidence, self.article, self.unread = tag, node, parent, evidence, article, unread
         self.length = 0
+        # Checksum of the text and of the elements inside, 0 without text.
+        self.content = 0
 
 
 class PageReader(HTMLParser):
@@ -94,9 +96,16 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", 0, None, PLAIN, "", False)]
+        # All elements in page order, so that a parent stands before what it holds.
+        self.elements = self.open.copy()
+        # Where the open elements of each tag stand in ``open``, and those that are blocks.
+        self.places: dict[str, list[int]] = {}
+        self.block_places = [0]
         self.pieces: list[tuple[str, Element]] = []
         self.blocks: list[tuple[str, list[tuple[str, Element]]]] = []
+        # Presentation and content of each style node.
         self.children: dict[int, int] = {}
+        self.contents: dict[int, int] = {}
         self.named: set[int] = set()
         # Length of the text inside articles, inside main parts and elsewhere.
         self.lengths = {"article": 0, "main": 0, "": 0}
@@ -107,20 +116,47 @@ class PageReader(HTMLParser):
             self.pieces = []
 
     def close_to(self, depth: int) -> None:
-        if any(x.tag in BLOCKS for x in self.open[depth:]):
+        if self.block_places[-1] >= depth:
             self.end_block()
+            while self.block_places[-1] >= depth:
+                self.block_places.pop()
         for element in reversed(self.open[depth:]):
             element.parent.length += element.length
+            self.places[element.tag].pop()
+            if element.content:
+                raw = element.content.to_bytes(4)
+                element.parent.content = crc32(raw, element.parent.content)
+                self.contents[element.node] = crc32(raw, self.contents.get(element.node, 0))
         del self.open[depth:]
 
+    # The whole page is at hand, so a tag, comment or declaration without an end takes the rest of it, as in browsers.
+
+    def or_rest(self, end: int) -> int:
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        return self.or_rest(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self.or_rest(super().parse_endtag(i))
+
+    def parse_pi(self, i: int) -> int:
+        return self.or_rest(super().parse_pi(i))
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self.or_rest(super().parse_comment(i, report))
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Read past a declaration; a marked section in any form ends at the next ``>``."""
+        if self.rawdata.startswith("<![", i):
+            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+        return self.or_rest(super().parse_html_declaration(i))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth].tag
-            if tag in ENDED_BY.get(name, ()):
-                self.close_to(depth)
-                break
-            if name in BLOCKS:
-                break
+        # The innermost open element that this one ends; it lies within the innermost block or is that block.
+        ended = [p[-1] for name, by in ENDED_BY.items() if tag in by and (p := self.places.get(name))]
+        if ended and max(ended) >= self.block_places[-1]:
+            self.close_to(max(ended))
         if tag in BLOCKS:
             self.end_block()
         elif tag in ("br", "td", "th", "img"):
@@ -135,24 +171,28 @@ class PageReader(HTMLParser):
         if evidence:
             self.named.add(node)
         article = tag if tag in ("article", "main") and parent.article != "article" else parent.article
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in BLOCKS:
+            self.block_places.append(len(self.open))
         self.open.append(Element(tag, node, parent, evidence, article, parent.unread or tag in UNREAD))
+        self.elements.append(self.open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                self.close_to(depth)
-                return
+        if self.places.get(tag):
+            self.close_to(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
         if not element.unread:
             self.pieces.append((data, element))
             length = len(data.strip())
-            element.length += length
-            self.lengths[element.article] += length
+            if length:
+                element.length += length
+                element.content = crc32(" ".join(data.split()).encode(errors="replace"), element.content)
+                self.lengths[element.article] += length
 
     def read(self, html: str) -> PageReader:
         self.feed(html)
@@ -167,18 +207,13 @@ class PageReader(HTMLParser):
         Only the marked article counts, if the page marks one, else its main part, else all.
         """
         whole = sum(self.lengths.values())
-        left_out: dict[Element | None, bool] = {None: False}
-
-        def out(element: Element) -> bool:
-            if element not in left_out:
-                of = self.lengths[element.article] if element.article else whole
-                left_out[element] = element.node in low or element.evidence == CERTAIN or (
-                    element.evidence == SURE and element.length < MIN_SHARE * of) or out(element.parent)
-            return left_out[element]
-
+        for element in self.elements:
+            of = self.lengths[element.article] if element.article else whole
+            element.left_out = (element.parent is not None and element.parent.left_out) or element.node in low or (
+                element.evidence == CERTAIN) or (element.evidence == SURE and element.length < MIN_SHARE * of)
         found: dict[str, list[str]] = {"article": [], "main": [], "": []}
         for part, pieces in self.blocks:
-            text = " ".join("".join(data for data, element in pieces if not out(element)).split())
+            text = " ".join("".join(data for data, element in pieces if not element.left_out).split())
             if text:
                 found[part].append(text)
         return "\n".join(found["article"] or found["main"] or found[""])
@@ -194,18 +229,8 @@ def _style_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, html in zip(batch["host"], batch["html"], strict=True):
             page = PageReader().read(html or "")
-            content: dict[int, int] = {}
-            for _, pieces in page.blocks:
-                for data, element in pieces:
-                    text = " ".join(data.split()).encode()
-                    nodes = set()
-                    while text and element.parent is not None:
-                        nodes.add(element.node)
-                        element = element.parent
-                    for node in nodes:
-                        content[node] = crc32(text, content.get(node, 0))
             whole = crc32(page.main_text().encode())
-            rows += [(host, node, node in page.named, page.children.get(node, 0), text, whole) for node, text in content.items()]
+            rows += [(host, node, node in page.named, page.children.get(node, 0), text, whole) for node, text in page.contents.items()]
         yield pd.DataFrame(rows, columns=["host", "node", "named", "presentation", "content", "page"])
 
 
@@ -249,7 +274,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     template = template_nodes(pages.select(url_host(F.col("url")).alias("host"), "html"))
     template = template.withColumnRenamed("host", "site").checkpoint()
     rows = pages.select(F.struct(*pages.columns).alias("row"), url_host(F.col("url")).alias("host"))
-    known = rows.join(maybe_broadcast(template, template.count()), F.col("host") == F.col("site"), "left")
+    # A host has as many entries as its template has nodes.
+    entries = template.agg(F.sum(F.size("nodes"))).first()[0] or 0
+    known = rows.join(maybe_broadcast(template, entries), F.col("host") == F.col("site"), "left")
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

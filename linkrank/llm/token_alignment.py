@@ -40,9 +40,9 @@ WHITE = "\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A piece ends where a space follows another character than white space.
 PIECE = re.compile(f"[ {WHITE}]*[^ {WHITE}]+(?:[{WHITE}][ {WHITE}]*[^ {WHITE}]*)*|[ {WHITE}]+")
 # Characters of aligned pieces that a worker remembers before it starts afresh.
-REMEMBERED_CHARS = 10_000_000
+REMEMBERED_CHARS = 5_000_000
 # Characters of text whose new pieces are aligned together.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -169,6 +169,8 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     links_type = pa.struct([("first", pa.int32()), ("second", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The task has one core; the library would start a thread for each core of the machine.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = Aligner(pair)
         for batch in batches:
             for doc_ids, texts in blocks(batch, BLOCK_CHARS):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -99,10 +100,58 @@ def test_long_passages_of_short_lines_are_cut_and_short_ones_stay(spark):
     passage = "Go up, then left. Wait! Turn back; look down, sit, rest. Drink, eat, sleep. Wake up, get up, go on. "
     own = [". ".join(words(10 * d + i, 8) for i in range(3)) + ". " for d in range(4)]
     texts = [own[0] + passage + "Red, green, blue. ", own[1] + passage + own[2], own[3] + "Red, green, blue. ", "." * 90, "." * 90]
-    found = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    found = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(documents(spark, texts), min_chars=40).collect()}
     assert found == {0: texts[0], 1: own[1] + own[2], 2: texts[2], 3: texts[3], 4: texts[4]}
 
 
+def plain_line_dedup(texts, min_chars):
+    """Line by line in plain Python: texts in order, each window compared as text."""
+    bodies = [t.lstrip("\n.,;!? ") for t in texts]
+    lines = {i: re.findall(r"[ \t]*[^\n.,;!?\s][^\n.,;!?]*(?:[\n.,;!?]|\s*\Z)(?:\s*[\n.,;!?])*(?:\s*\Z)?", t) for i, t in enumerate(bodies)}
+    bare = {i: [x.strip("\n.,;!? ") for x in ls] for i, ls in lines.items()}
+    first, out = {}, []
+    for i, ls in bare.items():
+        for at in range(len(ls) - 2):
+            first.setdefault(tuple(ls[at:at + 3]), (i, at))
+    for i, text in enumerate(texts):
+        marked = set()
+        for at in range(len(bare[i]) - 2):
+            doc, start = first[tuple(bare[i][at:at + 3])]
+            if (doc, start) < (i, at):
+                marked |= {x for x in range(at, at + 3) if doc != i or x >= start + 3}
+        kept, at = text[:len(text) - len(bodies[i])], 0
+        while at < len(lines[i]):
+            stop = at
+            while stop in marked:
+                stop += 1
+            cut = "".join(lines[i][at:stop])
+            if stop == at or len(cut.rstrip("\n.,;!? ")) < min_chars:
+                stop = max(stop, at + 1)
+                kept += "".join(lines[i][at:stop])
+            elif at and stop < len(lines[i]) and "\n" in cut and not kept.endswith("\n"):
+                kept = kept.rstrip(" ") + "\n"
+            at = stop
+        out.append(kept)
+    return out
+
+
+@pytest.mark.parametrize("min_chars", [0, 12])
+def test_line_dedup_equals_a_plain_version(spark, min_chars):
+    pick = random.Random(11)
+    lines = ["red", "blue sky", "a long green field", "one", "two", "three", "x"]
+    texts = ["".join(pick.choice(["", "\n", ". "]) if i == 0 else pick.choice(lines) + pick.choice([". ", ".\n", "\n\n", ", ", "! ?\n", ".\n \n"])
+                     for i in range(pick.randint(1, 12))) + pick.choice(["", "end", "end."]) for _ in range(150)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(documents(spark, texts), min_chars).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_line_dedup(texts, min_chars)
+
+
+def test_a_single_repeated_line_stays_and_paragraphs_stay_apart(spark):
+    line = "The harbour office stays closed on public holidays in winter."
+    texts = [f"Some words.\n{line}\nAn ending.", f"Other words.\n{line}\nNew ending.", PASSAGE + "\nMore.", "Before it. " + PASSAGE + "\nAfter it."]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: "Before it.\nAfter it."}
+
+
 def test_raked_shares_meet_their_targets(spark):
     cells = [(s, t, p, n) for s, n0 in (("a", 900), ("b", 100), (None, 50)) for t, n1 in (("en", 3), ("de", 1)) for p, n in (("x", n0 * n1), ("y", n0))]
     targets = {"source": {"a": 0.5, "b": 0.4}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"x": 0.7, "y": 0.3}}

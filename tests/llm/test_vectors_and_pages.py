@@ -1,5 +1,7 @@
 """Embedding groups, URL verdicts and page texts against plain computations."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -85,3 +87,32 @@ def test_small_hosts_lose_their_template_too(spark):
     small = [("http://small.org/", page.format(i)) for i in range(4)]
     shared = [(f"http://h{i}.shared.org/", page.format(i)) for i in range(8)]
     assert texts_of(spark, small + shared) == [f"Story number {i} is new" for i in (*range(4), *range(8))]
+
+
+# Made up for the test: pages that nest deeply, leave things open or hold malformed declarations.
+DIFFICULT = {
+    "<div>" * 5_000 + "deep text" + "</div>" * 5_000: "deep text",
+    "<div>a " * 5_000: "\n".join(["a"] * 5_000),
+    "<b>x " * 20_000: " ".join(["x"] * 20_000),
+    "<p>one</p><![foo bar><p>two</p>": "one\ntwo",
+    "<p>one</p><![foo bar": "one",
+    "<![endif]--><p>one</p><![if !IE]><p>two</p>": "one\ntwo",
+    "<p>one</p>" + "<!--" * 20_000: "one",
+    "<p>one</p>" + "<a " * 20_000: "one",
+    "": "",
+}
+
+
+def test_difficult_pages_end_soon_and_keep_their_text():
+    for html, text in DIFFICULT.items():
+        start = time.monotonic()
+        assert main_text.page_text(html) == text
+        assert time.monotonic() - start < 2
+
+
+def test_difficult_pages_among_others_and_empty_tables(spark):
+    pages = [(i, "http://a.example/x", html, "clash") for i, html in enumerate([*DIFFICULT, None])]
+    schema = "page_id long, url string, html string, main_text string"
+    found = {r["page_id"]: r["main_text"] for r in main_text.extract_text(spark.createDataFrame(pages, schema)).collect()}
+    assert found == dict(enumerate([*DIFFICULT.values(), ""]))
+    assert main_text.extract_text(spark.createDataFrame([], schema)).isEmpty()
