@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept and returns a DataFra
 result is written as Parquet and read again as the next stage's input, so a lost executor
 or a stopped run costs one stage at most.  All stages but the last return the columns of
 ``documents``.
+
+Null and empty texts pass every stage as documents without words; among near-duplicates the
+smallest ``doc_id`` stays, and of rows equal in id and text one.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -37,10 +40,15 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, with its source and language."""
+    """Token ids of each document, with its source and language.
+
+    ``decodes`` tells that the ids, decoded again, give the text byte by byte.
+    """
     vocabulary = byte_bpe.BytePairs(byte_bpe.vocabulary_path())
-    ids = docs.select("doc_id", "source", "lang", byte_bpe.encode(F.col("text"), vocabulary).alias("token_ids"))
-    return ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    text = F.coalesce("text", F.lit(""))
+    ids = docs.select("doc_id", "source", "lang", text.alias("text"), byte_bpe.encode(text, vocabulary).alias("token_ids"))
+    decodes = byte_bpe.decode(F.col("token_ids"), vocabulary) == F.encode("text", "UTF-8")
+    return ids.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), decodes.alias("decodes"))
 
 
 STAGES = [
