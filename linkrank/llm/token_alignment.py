@@ -40,7 +40,7 @@ WHITE = "\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A piece ends where a space follows another character than white space.
 PIECE = re.compile(f"[ {WHITE}]*[^ {WHITE}]+(?:[{WHITE}][ {WHITE}]*[^ {WHITE}]*)*|[ {WHITE}]+")
 # Characters of aligned pieces that a worker remembers before it starts afresh.
-REMEMBERED_CHARS = 5_000_000
+REMEMBERED_CHARS = 2_000_000
 # Characters of text whose new pieces are aligned together.
 BLOCK_CHARS = 500_000
 

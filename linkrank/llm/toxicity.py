@@ -30,11 +30,13 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.session import checkpoint_root
+
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6, 7)
 WORD = re.compile(r"\w+")
 # Words remembered per worker while scoring; the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 
 def word_buckets(word: str) -> set[int]:
@@ -104,7 +106,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
     Without a document of each class the model gives every text the share of toxic
     documents seen (0 without any labels).
     """
-    sample = sample_labelled(docs, labels, max_rows)
+    checkpoint_root(docs.sparkSession)
+    # Read back from here, so that neither counting nor training scans the documents again.
+    sample = sample_labelled(docs, labels, max_rows).checkpoint()
     counts = sample.mapInPandas(_bucket_counts, "bucket long, other long, toxic long").groupBy("bucket").agg(
         F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
     size = sample.groupBy("toxic").count().collect()
