@@ -40,15 +40,10 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, with its source and language.
-
-    ``decodes`` tells that the ids, decoded again, give the text byte by byte.
-    """
-    vocabulary = byte_bpe.BytePairs(byte_bpe.vocabulary_path())
-    text = F.coalesce("text", F.lit(""))
-    ids = docs.select("doc_id", "source", "lang", text.alias("text"), byte_bpe.encode(text, vocabulary).alias("token_ids"))
-    decodes = byte_bpe.decode(F.col("token_ids"), vocabulary) == F.encode("text", "UTF-8")
-    return ids.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), decodes.alias("decodes"))
+    """Token ids of each document, and the text that they give when decoded again."""
+    pairs = byte_bpe.round_trip(docs, byte_bpe.BytePairs(byte_bpe.vocabulary_path()))
+    return pairs.select("doc_id", F.col("ids").alias("token_ids"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
