@@ -60,3 +60,17 @@ def sessions_in_time_order(df: DataFrame, key: str, time_ms: str, gap_ms: int,
     return merged.groupBy(key, "_g").agg(
         F.min("_s").alias("start_ms"), F.max("_e").alias("end_ms"), F.sum("_n").alias("rows")
     ).drop("_g")
+
+
+def number_in_time_order(df: DataFrame, key: str, time_ms: str, tiebreak: str, out: str, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Add ``out`` = place of each row among those of its ``key`` in order of (``time_ms``, ``tiebreak``), from 0.
+
+    Rows are numbered within (key, time bucket); each bucket starts after the rows of all earlier ones.
+    """
+    staged = df.withColumn("_bucket", F.floor(F.col(time_ms) / F.lit(bucket_ms)))
+    sizes = staged.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    inner = Window.partitionBy(key, "_bucket").orderBy(time_ms, tiebreak)
+    numbered = staged.withColumn("_place", F.row_number().over(inner)).join(starts, on=[key, "_bucket"])
+    return numbered.withColumn(out, F.col("_start") + F.col("_place") - 1).drop("_bucket", "_place", "_start")

@@ -12,6 +12,8 @@ from linkrank.plans import (
     exports,
     feed,
     graph_reports,
+    graph_shape,
+    history,
     quality,
     ranking,
     revision_table,
@@ -21,6 +23,8 @@ from linkrank.plans import (
 TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds"]
 
 CASES = [
+    ("numbered_link_graph", graph_shape.numbered_link_graph, graph_shape.NUMBERED_LINK_GRAPH_SQL),
+    ("link_validity_periods", history.link_validity_periods, history.LINK_VALIDITY_PERIODS_SQL),
     ("word_counts", counts.word_counts, counts.WORD_COUNTS_SQL),
     ("revision_counts", counts.revision_counts, counts.REVISION_COUNTS_SQL),
     ("timestamp_iso_utc", feed.timestamp_iso_utc, feed.TIMESTAMP_ISO_UTC_SQL),
