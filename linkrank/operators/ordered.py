@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import checkpoint_root, shuffle_partitions
+
 HOUR_MS = 3_600_000
 
 
@@ -74,3 +76,20 @@ def number_in_time_order(df: DataFrame, key: str, time_ms: str, tiebreak: str, o
     inner = Window.partitionBy(key, "_bucket").orderBy(time_ms, tiebreak)
     numbered = staged.withColumn("_place", F.row_number().over(inner)).join(starts, on=[key, "_bucket"])
     return numbered.withColumn(out, F.col("_start") + F.col("_place") - 1).drop("_bucket", "_place", "_start")
+
+
+def number_in_order(df: DataFrame, group: str, order: list[Column], out: str) -> DataFrame:
+    """Add ``out`` = place of each row within its ``group`` by ``order``, from 1.
+
+    Rows are dealt out by ranges of (group, order), so a group of any size is sorted by several tasks.
+    A row's place is the one within its range plus the group's rows in the ranges before it.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranges = df.repartitionByRange(shuffle_partitions(spark), group, *order).sortWithinPartitions(group, *order)
+    placed = ranges.withColumn("_range", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    sizes = placed.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, "_range", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    numbered = placed.join(starts, on=[group, "_range"])
+    return numbered.withColumn(out, F.col("_start") + F.col("_row") - F.col("_first") + 1).drop("_range", "_row", "_first", "_start")

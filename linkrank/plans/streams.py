@@ -16,12 +16,32 @@ from linkrank.operators.ordered import lag_in_time_order, sessions_in_time_order
 from linkrank.operators.incremental import GrowingRankGraph
 from linkrank.operators.rank import attach_links
 from linkrank.plans.dump import union_adjacency
-from linkrank.plans.feed import FEED, FEED_COLUMNS, read_feed
-from linkrank.plans.ranking import pagerank_rounds
+from linkrank.plans.feed import FEED, FEED_COLUMNS, FIRST_ARRIVALS_CTE, read_feed
+from linkrank.plans.ranking import _STATE_CTE, pagerank_rounds, snapshot_state
 from linkrank.session import scratch_dir
 from linkrank.streaming import feed_streams as S
 
 
+# Reference SQL (DuckDB): the edits of each hour once the whole feed is known.
+STREAM_HOURLY_EDITS_SQL = "WITH" + FIRST_ARRIVALS_CTE + """,
+w AS (SELECT *, epoch_ms - epoch_ms % 3600000 AS s FROM f
+      WHERE epoch_ms IS NOT NULL AND floor(epoch_us(arrival_ts) / 1000) - epoch_ms <= 7200000)
+SELECT make_timestamp(s * 1000) AS window_start, make_timestamp((s + 3600000) * 1000) AS window_end, count(*) AS revisions,
+       count(DISTINCT article_id) AS articles, count(DISTINCT user_name) AS editors
+FROM w GROUP BY s
+"""
+
+# The saved ranks already have a table f, so the feed is called e here.
+STREAM_PATROL_QUEUE_SQL = "WITH" + _STATE_CTE + "," + FIRST_ARRIVALS_CTE.replace("f AS (", "e AS (") + """,
+p AS (SELECT title, max(rank) AS rank FROM s GROUP BY title),
+r AS (SELECT make_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600000000) AS window_start, rev_id, e.title, user_name, coalesce(p.rank, 0.15) AS rank
+      FROM e LEFT JOIN p ON p.title = e.title)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY rank DESC, rev_id) AS position,
+       rev_id, title, user_name, rank::DOUBLE AS rank
+FROM r
+"""
+
+
 def start_revision_stage(spark: SparkSession, tables_dir: str, base: str | None = None,
                          files_per_trigger: int | None = None):
     """Run the exactly-once revision stage over the feed; returns (base, feed schema)."""
@@ -54,10 +74,26 @@ def stream_article_edit_counts(spark: SparkSession, tables_dir: str, base: str |
 
 
 def stream_hourly_edits(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
-    """Edits per UTC hour, rows over two hours late left out."""
+    """Edits per UTC hour, rows over two hours late left out.
+
+    An hour is written to ``<base>/hourly_edits`` once, when it can no longer change; the hours still
+    open at the end of the feed are counted as they stand.
+    """
     base, schema = start_revision_stage(spark, tables_dir, base)
-    S.run(S.start_on_time_edits(spark, base, schema))
-    return S.hourly_counts(S.on_time_edits(spark, base, schema))
+    S.run(S.start_hourly_edits(spark, base, schema))
+    return S.hourly_edits(spark, base, schema).so_far()
+
+
+def stream_patrol_queue(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Live edits of each hour in the order to review them: those of pages with a high saved rank first.
+
+    Late edits and those without a readable time count in the hour in which they arrive.  An hour is
+    written to ``<base>/patrol_queue`` once, when it is over; the hour still open is ordered as it stands.
+    """
+    base, schema = start_revision_stage(spark, tables_dir, base)
+    ranks = snapshot_state(spark, tables_dir).groupBy("title").agg(F.max("rank").alias("rank")).checkpoint()
+    S.run(S.start_patrol_queue(spark, base, schema, ranks))
+    return S.patrol_queue(spark, base, schema, ranks).so_far()
 
 
 def stream_late_quarantine(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:

@@ -78,6 +78,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(as_path(path))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    files, as_path = _file_system(spark, path)
+    if not files.exists(as_path(path)):
+        return []
+    return [entry.getPath().getName() for entry in files.listStatus(as_path(path)) if entry.isDirectory()]
+
+
 def _file_system(spark: SparkSession, path: str):
     as_path = spark._jvm.org.apache.hadoop.fs.Path
     return as_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), as_path

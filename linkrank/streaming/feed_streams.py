@@ -13,6 +13,8 @@ Folder layout under a job folder ``<base>``::
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +22,10 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from linkrank.functions.times import parse_iso8601_ms
+from linkrank.operators.ordered import number_in_order
+from linkrank.operators.rank import DAMPING, teleport
 from linkrank.session import make_folder, move_folder, path_exists
+from linkrank.streaming.closed_hours import HourlyTable
 
 LATENESS_MS = 2 * 3600 * 1000
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -194,11 +199,18 @@ def start_article_counts(spark: SparkSession, base: str, schema: StructType, tri
     return _upsert_log_sink(counts, base, "article_counts", trigger_now, ["article_id"])
 
 
-def _batch_log(df: DataFrame, base: str, name: str, trigger_now: bool) -> StreamingQuery:
-    """Append each micro-batch's rows as ``<name>/batch_id=<n>``; a replayed batch replaces its own."""
+def _batch_log(df: DataFrame, base: str, name: str, trigger_now: bool,
+               then: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+    """Append each micro-batch's rows as ``<name>/batch_id=<n>``; a replayed batch replaces its own.
+
+    ``then`` is called with the rows once they are written.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/{name}/batch_id={batch_id}")
+        path = f"{base}/{name}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if then:
+            then(batch.sparkSession.read.schema(batch.schema).parquet(path))
 
     writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/_checkpoints/{name}")
     return (writer.trigger(availableNow=True) if trigger_now else writer).start()
@@ -216,14 +228,16 @@ def hourly_counts(edits: DataFrame) -> DataFrame:
              "editors")
 
 
-def start_on_time_edits(spark: SparkSession, base: str, schema: StructType, trigger_now: bool = True):
+def start_on_time_edits(spark: SparkSession, base: str, schema: StructType, trigger_now: bool = True,
+                        then: Callable[[DataFrame], None] | None = None):
     """Keep who edited what and when, for every revision that arrived within two hours.
 
     Whether a revision counts depends on its own delay alone.  No watermark on revision time
     is involved, so one revision dated in the future cannot close the hours before it.
     """
-    edits = on_time(revisions_stream(spark, base, schema)).select("article_id", "user_id", "user_name", "event_ts", "epoch_ms")
-    return _batch_log(edits, base, "on_time_edits", trigger_now)
+    edits = on_time(revisions_stream(spark, base, schema)).select(
+        "article_id", "user_id", "user_name", "event_ts", "epoch_ms", "arrival_ts")
+    return _batch_log(edits, base, "on_time_edits", trigger_now, then)
 
 
 def on_time_edits(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
@@ -234,6 +248,47 @@ def on_time_edits(spark: SparkSession, base: str, schema: StructType) -> DataFra
     return kept.select("article_id", "user_id", "user_name", "event_ts", "epoch_ms")
 
 
+def hourly_edits(spark: SparkSession, base: str, schema: StructType) -> HourlyTable:
+    """Edits per hour of revision time; an hour closes when later edits could only be over two hours late."""
+    return HourlyTable(spark, base, "hourly_edits", lambda: on_time_edits(spark, base, schema), "event_ts", hourly_counts, LATENESS_MS)
+
+
+def start_hourly_edits(spark: SparkSession, base: str, schema: StructType, trigger_now: bool = True):
+    """Keep the on-time edits and write each hour's counts once it can no longer change."""
+    return start_on_time_edits(spark, base, schema, trigger_now, hourly_edits(spark, base, schema).close)
+
+
+def ordered_for_patrol(edits: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Edits of each hour of arrival, those of the highest ranked pages first, ties by ``rev_id``.
+
+    ``ranks`` has one row ``title, rank`` per page; a page without one has the rank of a page that
+    nothing links to.
+    """
+    rank = F.coalesce("rank", F.lit(teleport(DAMPING)))
+    ranked = edits.join(ranks, on="title", how="left").select(
+        F.window("arrival_ts", "1 hour").start.alias("window_start"), "rev_id", "title", "user_name", rank.alias("rank"))
+    return number_in_order(ranked, "window_start", [F.desc("rank"), F.asc("rev_id")], "position").select(
+        "window_start", "position", "rev_id", "title", "user_name", "rank")
+
+
+def patrol_queue(spark: SparkSession, base: str, schema: StructType, ranks: DataFrame) -> HourlyTable:
+    """The order in which to review the edits of each hour of arrival."""
+
+    def edits() -> DataFrame:
+        published = read_revisions(spark, base)
+        return spark.createDataFrame([], schema) if published is None else published
+
+    return HourlyTable(spark, base, "patrol_queue", edits, "arrival_ts", lambda new: ordered_for_patrol(new, ranks))
+
+
+def start_patrol_queue(spark: SparkSession, base: str, schema: StructType, ranks: DataFrame, trigger_now: bool = True):
+    """Put each hour's edits in order for review once the hour is over."""
+    queue = patrol_queue(spark, base, schema, ranks)
+    writer = (revisions_stream(spark, base, schema).writeStream.foreachBatch(lambda batch, _: queue.close(batch))
+              .option("checkpointLocation", f"{base}/_checkpoints/patrol_queue"))
+    return (writer.trigger(availableNow=True) if trigger_now else writer).start()
+
+
 def late_rows(df: DataFrame) -> DataFrame:
     bad = F.col("epoch_ms").isNull()
     late = ~bad & (delay_ms() > LATENESS_MS)

@@ -66,6 +66,8 @@ CASES = [
     ("malformed_record_quarantine", quality.malformed_record_quarantine, quality.MALFORMED_RECORD_QUARANTINE_SQL),
     ("new_titles_in_feed", feed.new_titles_in_feed, feed.NEW_TITLES_IN_FEED_SQL),
     ("hot_articles_last_day", feed.hot_articles_last_day, feed.HOT_ARTICLES_LAST_DAY_SQL),
+    ("stream_hourly_edits", streams.stream_hourly_edits, streams.STREAM_HOURLY_EDITS_SQL),
+    ("stream_patrol_queue", streams.stream_patrol_queue, streams.STREAM_PATROL_QUEUE_SQL),
     ("stream_latest_links_upsert", streams.stream_latest_links_upsert, feed.STREAM_LATEST_LINKS_SQL),
     ("stream_link_churn", streams.stream_link_churn, feed.STREAM_LINK_CHURN_SQL),
     ("pagerank_rounds", ranking.pagerank_rounds, ranking.PAGERANK_ROUNDS_SQL),
