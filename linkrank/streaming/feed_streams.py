@@ -50,16 +50,19 @@ def run(query: StreamingQuery) -> None:
 
 # Stage 1: exactly-once revisions ----------------------------------------------------
 
-def new_revisions(batch: DataFrame, published: DataFrame | None) -> DataFrame:
-    """One row per rev_id of ``batch`` that ``published`` lacks: the earliest arrival, ties by event id.
+FIRST_ARRIVAL = ("arrival_ts", "event_id")
+
+
+def new_revisions(batch: DataFrame, published: DataFrame | None, first: tuple[str, ...] = FIRST_ARRIVAL) -> DataFrame:
+    """One row per rev_id of ``batch`` that ``published`` lacks: the least by the columns ``first``.
 
     Published ids are read within the batch's own id range only.  Ids grow with time, so
     row groups of older revisions are skipped, unless the batch repeats an old one.  A null
     rev_id counts as one revision.
     """
     cols = [c for c in batch.columns if c != "rev_id"]
-    first = F.min_by(F.struct(*cols), F.struct("arrival_ts", "event_id"))
-    rows = batch.groupBy("rev_id").agg(first.alias("r")).select("rev_id", "r.*").select(*batch.columns)
+    least = F.min_by(F.struct(*cols), F.struct(*first))
+    rows = batch.groupBy("rev_id").agg(least.alias("r")).select("rev_id", "r.*").select(*batch.columns)
     if published is None:
         return rows
     low, high = batch.agg(F.min("rev_id"), F.max("rev_id")).first()
@@ -70,7 +73,7 @@ def new_revisions(batch: DataFrame, published: DataFrame | None) -> DataFrame:
     return rows.join(repeated, F.col("rev_id").eqNullSafe(F.col("known_rev")), "left_anti")
 
 
-def publish_batch(batch: DataFrame, batch_id: int, base: str) -> None:
+def publish_batch(batch: DataFrame, batch_id: int, base: str, first: tuple[str, ...] = FIRST_ARRIVAL) -> None:
     """Add the new revisions of a micro-batch to ``<base>/revisions``, all at once or not at all.
 
     They are written aside and moved in when complete.  A batch that is replayed after it was
@@ -80,14 +83,17 @@ def publish_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     if path_exists(spark, target):
         return
     aside = f"{base}/_unpublished/batch_id={batch_id}"
-    new_revisions(batch, read_revisions(spark, base)).write.mode("overwrite").parquet(aside)
+    new_revisions(batch, read_revisions(spark, base), first).write.mode("overwrite").parquet(aside)
     move_folder(spark, aside, target)
 
 
-def start_dedup(feed: DataFrame, base: str, trigger_now: bool = True) -> StreamingQuery:
-    """Append each revision of the feed to ``<base>/revisions`` once, whatever the feed repeats."""
+def start_dedup(feed: DataFrame, base: str, trigger_now: bool = True, first: tuple[str, ...] = FIRST_ARRIVAL) -> StreamingQuery:
+    """Append each revision of the feed to ``<base>/revisions`` once, whatever the feed repeats.
+
+    Of rows that arrive together for one revision, the least by the columns ``first`` is kept.
+    """
     make_folder(feed.sparkSession, f"{base}/revisions")
-    writer = (feed.writeStream.foreachBatch(lambda batch, batch_id: publish_batch(batch, batch_id, base))
+    writer = (feed.writeStream.foreachBatch(lambda batch, batch_id: publish_batch(batch, batch_id, base, first))
               .option("checkpointLocation", f"{base}/_checkpoints/revisions"))
     if trigger_now:
         writer = writer.trigger(availableNow=True)

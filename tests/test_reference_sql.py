@@ -8,6 +8,7 @@ import pytest
 from linkrank.plans import (
     activity,
     counts,
+    deliveries,
     dump,
     exports,
     feed,
@@ -20,7 +21,7 @@ from linkrank.plans import (
     streams,
 )
 
-TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds"]
+TABLES = ["revision_dump", "revision_feed", "rank_snapshot", "rank_seeds", "feed_files"]
 
 CASES = [
     ("numbered_link_graph", graph_shape.numbered_link_graph, graph_shape.NUMBERED_LINK_GRAPH_SQL),
@@ -68,6 +69,8 @@ CASES = [
     ("hot_articles_last_day", feed.hot_articles_last_day, feed.HOT_ARTICLES_LAST_DAY_SQL),
     ("stream_hourly_edits", streams.stream_hourly_edits, streams.STREAM_HOURLY_EDITS_SQL),
     ("stream_patrol_queue", streams.stream_patrol_queue, streams.STREAM_PATROL_QUEUE_SQL),
+    ("stream_revision_dedup_by_file", deliveries.stream_revision_dedup_by_file, deliveries.REVISIONS_BY_FILE_SQL),
+    ("stale_links_after_moves", deliveries.stale_links_after_moves, deliveries.STALE_LINKS_SQL),
     ("stream_latest_links_upsert", streams.stream_latest_links_upsert, feed.STREAM_LATEST_LINKS_SQL),
     ("stream_link_churn", streams.stream_link_churn, feed.STREAM_LINK_CHURN_SQL),
     ("pagerank_rounds", ranking.pagerank_rounds, ranking.PAGERANK_ROUNDS_SQL),
