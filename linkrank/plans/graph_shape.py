@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators.cores import core_numbers
 from linkrank.operators.links import distinct_edges
 from linkrank.operators.numbering import number_titles, numbered_edges
 from linkrank.operators.regions import reachable, strong_groups
@@ -71,3 +72,15 @@ def link_regions(adj: DataFrame) -> DataFrame:
 def link_graph_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages readers can reach from one another by current links, and what leads into or out of that core."""
     return link_regions(latest_links_adjacency(spark, tables_dir))
+
+
+def link_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each page lies in the heart of the link graph: ``title, neighbours, core``.
+
+    A page of core k belongs to a set of pages that each have k or more neighbours within it.
+    """
+    numbers, edges = _numbered(union_adjacency(spark, tables_dir))
+    cores = core_numbers(edges).withColumnRenamed("node", "node_id")
+    none = F.lit(0).cast("bigint")
+    return numbers.join(cores, on="node_id", how="left").select(
+        "title", F.coalesce("neighbours", none).alias("neighbours"), F.coalesce("core", none).alias("core"))
