@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.links import distinct_edges
 from linkrank.operators.propagate import maybe_broadcast
 from linkrank.session import checkpoint_root, shuffle_partitions
 
@@ -37,3 +38,12 @@ def numbered_edges(edges: DataFrame, numbers: DataFrame) -> DataFrame:
     """
     a, b = (numbers.select(F.col("title").alias(end), F.col("node_id").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
     return edges.select("src", "dst").join(a, on="src").join(b, on="dst").select("a", "b")
+
+
+def numbered_graph(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node_id, title`` of all titles of ``adj (title, links)`` and their link targets, and the edges ``a, b`` by number."""
+    checkpoint_root(adj.sparkSession)
+    adj = adj.checkpoint()
+    edges = distinct_edges(adj).checkpoint()
+    numbers = number_titles(adj.select("title").unionByName(edges.select(F.col("dst").alias("title")))).checkpoint()
+    return numbers, numbered_edges(edges, numbers).checkpoint()

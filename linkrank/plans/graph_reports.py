@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from linkrank.functions.fold import with_fold
 from linkrank.operators import graphs as G
 from linkrank.operators import links as L
+from linkrank.operators.numbering import numbered_graph
 from linkrank.operators.rank import build_rank_graph, teleport
+from linkrank.operators.reach import reach_within_two
 from linkrank.plans.dump import PARSED_CTE, occurrences, union_adjacency, wide_revisions
 from linkrank.session import checkpoint_root
 from linkrank.sources.tables import read_table
@@ -144,28 +146,15 @@ def link_distance_from_seed(spark: SparkSession, tables_dir: str, start: str = "
 def two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page with a link set: distinct pages reached within one and within two links.
 
-    The two-link set of a page is the union of its targets' link sets, so the
-    distinct (page, reached) pairs are the output's own size; they are formed
-    with a join on the middle page and deduplicated by a shuffle on the pair.
-    The edges are checkpointed, so both join sides arrive by a plain exchange and
-    adaptive execution can split the partition of a heavily linked middle page.
+    The (page, reached) pairs are far more than the links and are only counted, tile by tile.
     """
     checkpoint_root(spark)
     adj = union_adjacency(spark, tables_dir).checkpoint()
-    e = L.distinct_edges(adj).where(F.col("src") != F.col("dst"))
-    second = e.select(F.col("src"), F.col("dst").alias("mid")).join(
-        e.select(F.col("src").alias("mid"), F.col("dst").alias("far")), on="mid"
-    ).select("src", F.col("far").alias("dst"))
-    within2 = e.unionByName(second).where(F.col("src") != F.col("dst")).distinct()
-    r2 = within2.groupBy("src").agg(F.count(F.lit(1)).alias("reach2"))
-    r1 = e.groupBy("src").agg(F.count(F.lit(1)).alias("reach1"))
-    pages = adj.select(F.col("title").alias("src"))
-    out = pages.join(r1, on="src", how="left").join(r2, on="src", how="left")
-    return out.select(
-        F.col("src").alias("title"),
-        F.coalesce("reach1", F.lit(0)).cast("bigint").alias("reach1"),
-        F.coalesce("reach2", F.lit(0)).cast("bigint").alias("reach2"),
-    )
+    numbers, edges = numbered_graph(adj)
+    reach = reach_within_two(edges.where("a != b"), numbers.count()).withColumnRenamed("node", "node_id")
+    pages = adj.select("title").join(numbers, on="title").join(reach, on="node_id", how="left")
+    none = F.lit(0).cast("bigint")
+    return pages.select("title", F.coalesce("reach1", none).alias("reach1"), F.coalesce("reach2", none).alias("reach2"))
 
 
 def link_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.cores import core_numbers
-from linkrank.operators.links import distinct_edges
-from linkrank.operators.numbering import number_titles, numbered_edges
+from linkrank.operators.numbering import numbered_graph
 from linkrank.operators.regions import reachable, strong_groups
 from linkrank.plans.dump import PARSED_CTE, union_adjacency
 from linkrank.plans.ranking import latest_links_adjacency
-from linkrank.session import checkpoint_root, scratch_dir
+from linkrank.session import scratch_dir
 from linkrank.sinks.text import write_lines
 
 # Reference SQL (DuckDB): every title and target numbered in code point order.
@@ -24,22 +23,13 @@ FROM n
 """
 
 
-def _numbered(adj: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Numbers of all titles of ``adj`` and its link targets, and the numbered edges."""
-    checkpoint_root(adj.sparkSession)
-    adj = adj.checkpoint()
-    edges = distinct_edges(adj).checkpoint()
-    numbers = number_titles(adj.select("title").unionByName(edges.select(F.col("dst").alias("title")))).checkpoint()
-    return numbers, numbered_edges(edges, numbers).checkpoint()
-
-
 def numbered_link_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The union link graph with nodes numbered from 0 in code point order: ``node_id, title, targets``.
 
     Also saved as text, the form that graph tools load: ``edges`` holds a line ``from to`` for each
     link, ``nodes`` a line ``number TAB title`` for each page.
     """
-    numbers, edges = _numbered(union_adjacency(spark, tables_dir))
+    numbers, edges = numbered_graph(union_adjacency(spark, tables_dir))
     out = (out_dir or scratch_dir(spark, "numbered-graph")).rstrip("/")
     write_lines(edges.select(F.concat_ws(" ", "a", "b").alias("value")), f"{out}/edges")
     write_lines(numbers.select(F.concat_ws("\t", "node_id", "title").alias("value")), f"{out}/nodes")
@@ -54,7 +44,7 @@ def link_regions(adj: DataFrame) -> DataFrame:
     Pages that can be reached from one another by links form a component, named by its smallest title.
     The largest one is the ``core``; ``in`` pages lead to it, it leads to ``out`` pages.
     """
-    numbers, edges = _numbered(adj)
+    numbers, edges = numbered_graph(adj)
     groups = strong_groups(edges)
     # Numbers follow the titles, so the smallest number of a group has its smallest title.
     nodes = numbers.join(groups.withColumnRenamed("node", "node_id"), on="node_id", how="left").select(
@@ -79,7 +69,7 @@ def link_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A page of core k belongs to a set of pages that each have k or more neighbours within it.
     """
-    numbers, edges = _numbered(union_adjacency(spark, tables_dir))
+    numbers, edges = numbered_graph(union_adjacency(spark, tables_dir))
     cores = core_numbers(edges).withColumnRenamed("node", "node_id")
     none = F.lit(0).cast("bigint")
     return numbers.join(cores, on="node_id", how="left").select(
