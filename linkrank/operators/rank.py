@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators.flow import ROUNDS_PER_JOB, Splits, flow, lay_out, rounds_in_place
+from linkrank.operators.numbering import numbered_graph
 from linkrank.operators.propagate import DEFAULT_PER_SLICE, SaltedEdges, salt_edges
 from linkrank.session import checkpoint_laid_out, checkpoint_root, path_exists, shuffle_partitions
 
@@ -190,3 +192,47 @@ def pagerank(adj: DataFrame, rounds: int = 5, damping: float = DAMPING, state_di
     store = new_store(adj.sparkSession, state_dir, "ranks")
     final = run_rounds(graph, rounds, store, damping)
     return attach_links(final, graph.adjacency)
+
+
+def converged_ranks(adj: DataFrame, tolerance: float = 1e-6, max_rounds: int = 100, damping: float = DAMPING,
+                    per_slice: int = DEFAULT_PER_SLICE) -> tuple[DataFrame, int]:
+    """``title, rank`` after the first round that adds no title and moves no rank by ``tolerance``, and its number.
+
+    Rounds run several to a job, and each reports its largest change on the way.  If one before the
+    last of a job settled the ranks, the job is repeated up to that round.
+    """
+    numbers, edges = numbered_graph(adj)
+    nodes = numbers.count()
+    with rounds_in_place(edges) as keep:
+        degree = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+        splits = Splits(edges, "a", per_slice)
+        links = lay_out(edges.join(degree, on="a").select("a", "b", (F.lit(1.0) / F.col("n")).alias("weight")), nodes, splits, splits)
+        # An edge without weight brings each node its own rank, for the change.
+        itself = splits.copied(numbers.select(F.col("node_id").alias("a")), "a", nodes).select("a", F.col("a").alias("b"), F.lit(None).cast("double").alias("weight"))
+        links = keep(links.unionByName(itself), "a")
+        pages = numbers.join(adj.select("title"), on="title", how="left_semi").select("node_id", F.lit(INITIAL_RANK).alias("rank"))
+        start = numbers.select("node_id").join(pages, on="node_id", how="left").withColumnRenamed("node_id", "node")
+        ranks = keep(splits.copied(start, "node", nodes), "node")
+        done, settled = 0, max_rounds == 0
+        while not settled:
+            after, changes = _observed_rounds(ranks, links, damping, min(ROUNDS_PER_JOB, max_rounds - done))
+            still = [k for k, c in enumerate(changes, 1) if not c["new"] and (c["most"] is None or c["most"] < tolerance)]
+            if still and still[0] < len(changes):
+                after, _ = _observed_rounds(ranks, links, damping, still[0])
+            done += still[0] if still else len(changes)
+            ranks, settled = after, bool(still) or done == max_rounds
+    found = ranks.where((F.col("node") < nodes) & F.col("rank").isNotNull()).withColumnRenamed("node", "node_id")
+    return numbers.join(found, on="node_id").select("title", "rank"), done
+
+
+def _observed_rounds(ranks: DataFrame, links: DataFrame, damping: float, rounds: int) -> tuple[DataFrame, list[dict]]:
+    """``rounds`` rounds in one job; for each, how many nodes were new and the largest change of a rank."""
+    seen = []
+    for _ in range(rounds):
+        arrived = flow(ranks, links, ["rank"], before=F.max(F.when(F.col("weight").isNull(), F.col("rank"))))
+        rank = F.lit(teleport(damping)) + F.lit(damping) * F.coalesce("rank", F.lit(0.0))
+        seen.append(Observation())
+        ranks = arrived.select("node", rank.alias("rank"), "before").observe(
+            seen[-1], F.count(F.when(F.col("before").isNull(), 1)).alias("new"), F.max(F.abs(F.col("rank") - F.col("before"))).alias("most")
+        ).select("node", "rank")
+    return ranks.checkpoint(), [o.get for o in seen]

@@ -23,7 +23,7 @@ from linkrank.operators.rank import (
     teleport,
 )
 from linkrank.plans.dump import ISO_EPOCH_MS_SQL, PARSED_CTE, union_adjacency, wide_revisions
-from linkrank.session import path_exists, scratch_dir
+from linkrank.session import checkpoint_root, path_exists, scratch_dir
 from linkrank.sinks.text import rank_state_lines, write_lines
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import parse_rank_state_lines
@@ -321,28 +321,11 @@ def pagerank_latest_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, tables_dir: str, tolerance: float = 1e-6,
                        max_rounds: int = 100) -> DataFrame:
-    """Run rounds until no title is new and every rank moves by less than ``tolerance``.
-
-    Each round is written together with every title's previous rank, so the
-    stopping test is a plain scan of the round just written.
-    """
-    graph = build_rank_graph(union_adjacency(spark, tables_dir))
-    store = RoundStore(spark, scratch_dir(spark, "pagerank-converged"))
-    run_rounds(graph, 0, store)
-    k = 0
-    while k < max_rounds:
-        k += 1
-        prev = store.read(k - 1).select("title", F.col("rank").alias("prev"))
-        step = rank_step(graph, prev.withColumnRenamed("prev", "rank"))
-        store.write(k, step.join(prev, on="title", how="left"))
-        stats = store.read(k).agg(
-            F.count(F.when(F.col("prev").isNull(), 1)).alias("new"),
-            F.max(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
-        ).first()
-        if stats["new"] == 0 and (stats["delta"] is None or stats["delta"] < tolerance):
-            break
-    final = attach_links(store.read(k).select("title", "rank"), graph.adjacency)
-    return final.select("title", "rank", "links", F.lit(k).cast("int").alias("rounds"))
+    """Run rounds until no title is new and every rank moves by less than ``tolerance``."""
+    checkpoint_root(spark)
+    adj = union_adjacency(spark, tables_dir).checkpoint()
+    ranks, rounds = R.converged_ranks(adj, tolerance, max_rounds)
+    return attach_links(ranks, adj).select("title", "rank", "links", F.lit(rounds).cast("int").alias("rounds"))
 
 
 # Jobs on a saved rank state ------------------------------------------------------------------
