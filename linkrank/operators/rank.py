@@ -18,17 +18,20 @@ of rounds and a restarted run resumes at the first round not yet written.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.flow import ROUNDS_PER_JOB, Splits, flow, lay_out, rounds_in_place
-from linkrank.operators.numbering import numbered_graph
+from linkrank.operators.numbering import number_titles, numbered_graph
 from linkrank.operators.propagate import DEFAULT_PER_SLICE, SaltedEdges, salt_edges
 from linkrank.session import checkpoint_laid_out, checkpoint_root, path_exists, shuffle_partitions
 
 DAMPING = 0.85
 INITIAL_RANK = 1.0
+# Topics whose ranks travel in one row.
+TOPICS_AT_ONCE = 8
 
 
 @dataclass
@@ -236,3 +239,38 @@ def _observed_rounds(ranks: DataFrame, links: DataFrame, damping: float, rounds:
             seen[-1], F.count(F.when(F.col("before").isNull(), 1)).alias("new"), F.max(F.abs(F.col("rank") - F.col("before"))).alias("most")
         ).select("node", "rank")
     return ranks.checkpoint(), [o.get for o in seen]
+
+
+def topic_ranks(adj: DataFrame, jump: DataFrame, rounds: int, damping: float = DAMPING,
+                per_slice: int = DEFAULT_PER_SLICE) -> DataFrame:
+    """``topic, title, rank`` above 0 after ``rounds`` rounds whose random jump goes by ``jump (topic, title, p)``.
+
+    The ranks of up to ``TOPICS_AT_ONCE`` topics travel side by side in one row for each page.  A node of
+    its own for each topic holds 1 and sends the jump, so that a round is nothing but sums along edges.
+    """
+    numbers, edges = numbered_graph(adj)
+    topics = number_titles(jump.select(F.col("topic").alias("title"))).select(F.col("node_id").alias("topic_id"), F.col("title").alias("topic")).checkpoint()
+    pages, count = numbers.count(), topics.count()
+    nodes, source = pages + count, F.col("topic_id") + pages
+    jumps = jump.join(numbers, on="title").join(topics, on="topic").groupBy("topic_id", F.col("node_id").alias("node")).agg(F.sum("p").alias("p")).checkpoint()
+    found = []
+    with rounds_in_place(edges) as keep:
+        degree = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+        links = edges.join(degree, on="a").select("a", "b", (F.lit(damping) / F.col("n")).alias("weight")).unionByName(
+            jumps.select(source.alias("a"), F.col("node").alias("b"), (F.lit(teleport(damping)) * F.col("p")).alias("weight"))).unionByName(
+            topics.select(source.alias("a"), source.alias("b"), F.lit(1.0).alias("weight")))
+        splits = Splits(links, "a", per_slice)
+        links = keep(lay_out(links, nodes, splits, splits), "a")
+        start = jumps.unionByName(topics.select("topic_id", source.alias("node"), F.lit(1.0).alias("p")))
+        for first in range(0, max(count, 1), TOPICS_AT_ONCE):
+            columns = {f"r{k}": k for k in range(first, max(min(first + TOPICS_AT_ONCE, count), first + 1))}
+            ranks = start.where(F.col("topic_id").between(first, first + TOPICS_AT_ONCE - 1)).groupBy("node").agg(
+                *[F.sum(F.when(F.col("topic_id") == k, F.col("p"))).alias(c) for c, k in columns.items()])
+            ranks = splits.copied(ranks, "node", nodes).checkpoint()
+            for k in range(1, rounds + 1):
+                ranks = flow(ranks, links, list(columns))
+                if k == rounds or k % ROUNDS_PER_JOB == 0:
+                    ranks = ranks.checkpoint()
+            each = F.array(*[F.struct(F.lit(k).cast("long").alias("topic_id"), F.col(c).alias("rank")) for c, k in columns.items()])
+            found.append(ranks.where(F.col("node") < pages).select(F.col("node").alias("node_id"), F.inline(each)).where("rank > 0"))
+    return reduce(DataFrame.unionByName, found).join(topics, on="topic_id").join(numbers, on="node_id").select("topic", "title", "rank")

@@ -9,7 +9,7 @@ from linkrank.functions.fold import with_fold
 from linkrank.operators import graphs as G
 from linkrank.operators import links as L
 from linkrank.operators.numbering import numbered_graph
-from linkrank.operators.rank import build_rank_graph, teleport
+from linkrank.operators.rank import topic_ranks
 from linkrank.operators.reach import reach_within_two
 from linkrank.plans.dump import PARSED_CTE, occurrences, union_adjacency, wide_revisions
 from linkrank.session import checkpoint_root
@@ -194,24 +194,9 @@ def title_variant_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personalized_pagerank(spark: SparkSession, tables_dir: str, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """Topic-sensitive ranks: the random jump returns only to each topic's seed pages.
-
-    All topics run together on one laid-out graph; state rows are ``topic, title``
-    and only non-zero ranks are kept, so the state starts at the seeds and grows
-    with what they reach.
-    """
-    graph = build_rank_graph(union_adjacency(spark, tables_dir))
+    """Topic-sensitive ranks: the random jump returns only to each topic's seed pages."""
+    checkpoint_root(spark)
     seeds = read_table(spark, tables_dir, "rank_seeds").select("topic", "title", "weight")
     total = seeds.groupBy("topic").agg(F.sum("weight").alias("total"))
     jump = seeds.join(total, on="topic").select("topic", "title", (F.col("weight") / F.col("total")).alias("p"))
-    jump = jump.join(graph.nodes, on="title", how="left_semi").checkpoint()
-    ranks = jump.select("topic", "title", F.col("p").alias("rank")).checkpoint()
-    base = teleport(damping)
-    for _ in range(rounds):
-        inflow = graph.edges.propagate(
-            ranks.select("topic", F.col("title").alias("src"), "rank"), "rank", "inflow", extra_keys=["topic"]
-        )
-        parts = inflow.select("topic", F.col("dst").alias("title"), (F.lit(damping) * F.col("inflow")).alias("r"))
-        parts = parts.unionByName(jump.select("topic", "title", (F.lit(base) * F.col("p")).alias("r")))
-        ranks = parts.groupBy("topic", "title").agg(F.sum("r").alias("rank")).where(F.col("rank") > 0).checkpoint()
-    return ranks.select("topic", "title", "rank")
+    return topic_ranks(union_adjacency(spark, tables_dir), jump.checkpoint(), rounds, damping)

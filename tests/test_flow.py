@@ -44,3 +44,17 @@ def test_converged_ranks(spark, adj, tolerance, most, per_slice):
     assert rounds == k
     assert {r.title: r.rank for r in ranks.collect()} == pytest.approx(want)
     assert jobs < 40 + k // 2 or per_slice == 2
+
+
+def test_topics_travel_together(spark, adj, monkeypatch):
+    jump = spark.createDataFrame([("x", "a", 1.0), ("y", "b", 0.5), ("y", "f", 0.5), ("z", "d", 0.25), ("z", "nowhere", 0.75)], "topic string, title string, p double")
+
+    def ranks(rounds, per_slice=100):
+        return {(r.topic, r.title): r.rank for r in rank.topic_ranks(adj, jump, rounds, per_slice=per_slice).collect()}
+
+    want, few = jobs_of(spark, lambda: ranks(10))
+    _, more = jobs_of(spark, lambda: ranks(20))
+    assert more - few < 5
+    assert want["z", "d"] == pytest.approx(0.15 * 0.25) and ("x", "f") not in want
+    monkeypatch.setattr(rank, "TOPICS_AT_ONCE", 2)
+    assert ranks(10, per_slice=2) == pytest.approx(want)
