@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.fold import with_fold
 from linkrank.functions.text import whitespace_tokens
 from linkrank.functions.times import month_from_epoch_ms
-from linkrank.operators.revisions import tag_text, tag_tokens
+from linkrank.operators.revisions import first_copy_per_rev_id, tag_text, tag_tokens
 from linkrank.plans.dump import PARSED_CTE, UNIQUE_CTE, unique_revisions, wide_revisions
 from linkrank.plans.ranking import PAGERANK_ROUNDS_SQL, pagerank_rounds
 
@@ -196,14 +196,17 @@ def external_link_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def comment_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Case-folded (NFC, then lower case) token counts of edit comments."""
-    revs = unique_revisions(spark, tables_dir, comments=tag_text(F.col("rev_lines"), "COMMENT"))
-    comments = revs.select("rev_id", F.explode("comments").alias("comment"))
-    toks = comments.select("rev_id", F.explode(whitespace_tokens("comment")).alias("raw"))
-    # Fold each distinct (revision, token) once, then weigh by its count.
-    per = toks.groupBy("rev_id", "raw").agg(F.count(F.lit(1)).alias("n"))
-    folded = with_fold(per, "raw", "word")
-    return folded.groupBy("word").agg(F.sum("n").alias("n"), F.count_distinct("rev_id").alias("revisions"))
+    """Case-folded (NFC, then lower case) token counts of edit comments.
+
+    A revision's words are sorted within its row, where the first of equal ones counts the revision.  So
+    a task only holds the different words, not which revisions use them.
+    """
+    text = F.array_join(tag_text(F.col("rev_lines"), "COMMENT"), "\n")
+    revs = wide_revisions(spark, tables_dir).select("rev_id", "record_id", "rev_pos", F.when(text != "", text).alias("comment"))
+    comments = first_copy_per_rev_id(revs).where(F.col("comment").isNotNull()).select("comment")
+    words = with_fold(comments, "comment", "folded").select(F.sort_array(whitespace_tokens("folded")).alias("words"))
+    marked = F.transform("words", lambda word, i: F.struct(word.alias("word"), ((i == 0) | (F.get("words", i - 1) != word)).cast("int").alias("first")))
+    return words.select(F.inline(marked)).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("first").alias("revisions"))
 
 
 def anonymous_edit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
