@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.components import component_stars
+from linkrank.operators.flow import ROUNDS_PER_JOB, Splits, flow, lay_out, rounds_in_place
+from linkrank.operators.numbering import number_titles, numbered_edges
 from linkrank.operators.propagate import DEFAULT_PER_SLICE, salt_edges
 from linkrank.session import checkpoint_root, scratch_dir
 
@@ -59,39 +61,43 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def hits(edges: DataFrame, rounds: int = 20, per_slice: int = DEFAULT_PER_SLICE) -> DataFrame:
-    """Hub and authority scores, ``title, hub, authority``, normalized each round.
+    """Hub and authority scores, ``title, hub, authority``, each vector of Euclidean norm 1.
 
-    Edges are laid out twice -- by source for the authority step and by target
-    for the hub step -- so neither step shuffles edges.  Each round saves the raw
-    authority and hub vectors and reads both Euclidean norms back as two scalars
-    from one aggregate; the division is applied when the next round reads them.
+    Edges are laid out twice -- by source for the authority step and by target for the hub step -- so
+    neither step shuffles edges.  A norm only scales what follows from it, so the vectors are divided
+    by theirs once in a few rounds, before they grow too large, and at the end.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select("src", "dst").distinct()
-    by_src = salt_edges(e, key="src", target="dst", per_slice=per_slice)
-    by_dst = salt_edges(e, key="dst", target="src", per_slice=per_slice)
-    nodes = e.select(F.col("src").alias("title")).unionByName(e.select(F.col("dst").alias("title"))).distinct()
-    nodes = nodes.checkpoint()
-    hub = nodes.select("title", F.lit(1.0).alias("hub"))
-    auth = None
-    for _ in range(rounds):
-        sent = by_src.propagate(hub.select(F.col("title").alias("src"), "hub"), "hub", "authority")
-        auth = nodes.join(sent.withColumnRenamed("dst", "title"), on="title", how="left").select(
-            "title", F.coalesce("authority", F.lit(0.0)).alias("authority")
-        ).checkpoint()
-        back = by_dst.propagate(auth.select(F.col("title").alias("dst"), "authority"), "authority", "hub")
-        raw = auth.join(back.withColumnRenamed("src", "title"), on="title", how="left").select(
-            "title", "authority", F.coalesce("hub", F.lit(0.0)).alias("hub")
-        ).checkpoint()
-        norms = raw.agg(F.sqrt(F.sum(F.col("hub") * F.col("hub"))).alias("h"),
-                        F.sqrt(F.sum(F.col("authority") * F.col("authority"))).alias("a")).first()
-        nh = norms["h"] or 0.0
-        na = norms["a"] or 0.0
-        hub = raw.select("title", (F.col("hub") / F.lit(nh) if nh else F.col("hub")).alias("hub"),
-                         (F.col("authority") / F.lit(na) if na else F.col("authority")).alias("authority"))
-        auth = hub
-    return hub.select("title", "hub", "authority")
+    if rounds < 1:
+        raise ValueError(f"rounds must be at least 1, got {rounds}")
+    checkpoint_root(edges.sparkSession)
+    e = edges.select("src", "dst").distinct().checkpoint()
+    numbers = number_titles(e.select(F.col("src").alias("title")).unionByName(e.select(F.col("dst").alias("title")))).checkpoint()
+    links = numbered_edges(e, numbers).withColumn("weight", F.lit(1.0)).checkpoint()
+    nodes = numbers.count()
+    with rounds_in_place(links) as keep:
+        sources, targets = Splits(links, "a", per_slice), Splits(links, "b", per_slice)
+        forward = keep(lay_out(links, nodes, sources, targets), "a")
+        back = links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")
+        backward = keep(lay_out(back, nodes, targets, sources), "a")
+        hub = keep(sources.copied(numbers.select(F.col("node_id").alias("node"), F.lit(1.0).alias("score")), "node", nodes), "node")
+        for k in range(1, rounds + 1):
+            authority = flow(hub, forward, ["score"])
+            if k == rounds:
+                authority = _unit(authority, nodes)
+            hub = flow(authority, backward, ["score"])
+            if k == rounds or k % (ROUNDS_PER_JOB // 2) == 0:
+                hub = _unit(hub, nodes)
+    scores = numbers
+    for name, vector in (("hub", hub), ("authority", authority)):
+        scores = scores.join(vector.where(F.col("node") < nodes).select(F.col("node").alias("node_id"), F.col("score").alias(name)), on="node_id", how="left")
+    return scores.select("title", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("authority", F.lit(0.0)).alias("authority"))
+
+
+def _unit(vector: DataFrame, nodes: int) -> DataFrame:
+    """``node, score`` divided by the Euclidean norm; parts of split nodes, numbered from ``nodes``, do not count."""
+    vector = vector.checkpoint()
+    norm = vector.where(F.col("node") < nodes).agg(F.sqrt(F.sum(F.col("score") * F.col("score")))).first()[0]
+    return vector.select("node", (F.col("score") / F.lit(norm)).alias("score")) if norm else vector
 
 
 def triangles_per_node(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from linkrank.operators import rank
+from linkrank.operators import graphs, rank
 
 LINKS = [("a", ["a", "b", "c", "d"]), ("b", ["a"]), ("c", ["a", "b", "e"]), ("d", []), ("f", ["c", "a", "b"])]
 
@@ -58,3 +58,10 @@ def test_topics_travel_together(spark, adj, monkeypatch):
     assert want["z", "d"] == pytest.approx(0.15 * 0.25) and ("x", "f") not in want
     monkeypatch.setattr(rank, "TOPICS_AT_ONCE", 2)
     assert ranks(10, per_slice=2) == pytest.approx(want)
+
+
+def test_scores_take_few_jobs(spark):
+    edges = spark.createDataFrame([(t, x) for t, links in LINKS for x in links if x != t], "src string, dst string").checkpoint()
+    _, few = jobs_of(spark, lambda: graphs.hits(edges, 10))
+    _, more = jobs_of(spark, lambda: graphs.hits(edges, 20))
+    assert more - few < 15
