@@ -159,7 +159,9 @@ def two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles of the undirected link graph per page with at least one edge."""
-    return G.triangles_per_node(_edges(spark, tables_dir))
+    numbers, edges = numbered_graph(union_adjacency(spark, tables_dir))
+    found = G.triangles_per_node(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return found.withColumnRenamed("title", "node_id").join(numbers, on="node_id").select("title", "triangles")
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from linkrank.operators import graphs, rank
+from linkrank.plans import graph_reports
 
 LINKS = [("a", ["a", "b", "c", "d"]), ("b", ["a"]), ("c", ["a", "b", "e"]), ("d", []), ("f", ["c", "a", "b"])]
 
@@ -65,3 +66,11 @@ def test_scores_take_few_jobs(spark):
     _, few = jobs_of(spark, lambda: graphs.hits(edges, 10))
     _, more = jobs_of(spark, lambda: graphs.hits(edges, 20))
     assert more - few < 15
+
+
+def test_triangles_are_found_by_number(spark, small_dir, monkeypatch):
+    """Lists of neighbours travel as numbers, which take a fraction of the room of titles."""
+    seen, found = [], graphs.triangles_per_node
+    monkeypatch.setattr(graphs, "triangles_per_node", lambda edges: seen.append(edges.dtypes) or found(edges))
+    assert graph_reports.link_triangles(spark, small_dir).columns == ["title", "triangles"]
+    assert seen == [[("src", "bigint"), ("dst", "bigint")]]
