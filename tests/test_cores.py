@@ -47,3 +47,15 @@ def test_link_graph(spark, odd_dir):
     want |= {t: (0, 0) for t in {p.title for p in pages} | {b for _, b in edges} if t not in want}
     rows = graph_shape.link_core_numbers(spark, odd_dir).collect()
     assert len(rows) == len(want) and {r.title: (r.neighbours, r.core) for r in rows} == want
+
+
+def test_a_round_takes_few_jobs(spark):
+    """The cores of a path settle from its ends, so a path twice as long takes twice the rounds."""
+    def jobs(length):
+        spark.sparkContext.setJobGroup(f"path-{length}", "counted")
+        core_numbers(spark.createDataFrame([(n, n + 1) for n in range(length)], "a long, b long"))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"path-{length}"))
+
+    few, more = jobs(12), jobs(24)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert more - few <= 24
