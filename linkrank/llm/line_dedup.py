@@ -14,9 +14,10 @@ Every repeated window is cut, however short.  Where a few short lines in a row m
 run, so a long passage of short lines is cut like any other.
 
 Only window hashes are shuffled to find repeats.  Counting is combined before the shuffle
-and its result checkpointed, so repeats are matched to their windows by joins whose sides are
+and its result saved, so repeats are matched to their windows by joins whose sides are
 all plain exchanges, and a passage held by a third of all documents is split over tasks.  Counting
-takes one hash of 64 bits; windows count as equal only if a second one agrees.
+takes one hash of 64 bits; windows count as equal only if a second one agrees.  Each step frees
+the disk that its shuffle took before the next one begins, and the texts are shuffled last.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_root
+from linkrank.session import passing_steps
 
 MARKS = "\n.,;!?"
 BLANKS = " \t\r\f\x0b"
@@ -58,18 +59,18 @@ def _windows(docs: DataFrame, *more: str) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, marked``: the positions of repeated lines in each document that has any."""
-    checkpoint_root(docs.sparkSession)
-    repeated = _windows(docs).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window").checkpoint()
-    found = _windows(docs, "check").join(repeated, on="window").checkpoint()
-    place = F.struct("doc_id", "text_hash", "pos")
-    first = found.groupBy("window", "check").agg(F.min(place).alias("first")).checkpoint()
-    same_text = (F.col("first.doc_id").eqNullSafe(F.col("doc_id"))) & (F.col("first.text_hash") == F.col("text_hash"))
-    # A later window that overlaps the first one in its own text spares the lines they share.
-    start = F.when(same_text, F.greatest("pos", F.col("first.pos") + WINDOW)).otherwise(F.col("pos"))
-    end = F.col("pos") + (WINDOW - 1)
-    later = found.join(first, on=["window", "check"]).where(place > F.col("first")).where(start <= end)
-    return later.select("doc_id", "text_hash", F.explode(F.sequence(start, end)).alias("pos")).groupBy(
-        "doc_id", "text_hash").agg(F.collect_set("pos").alias("marked"))
+    with passing_steps(docs.sparkSession, "lines") as saved:
+        repeated = saved(_windows(docs).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"))
+        found = saved(_windows(docs, "check").join(repeated, on="window"))
+        place = F.struct("doc_id", "text_hash", "pos")
+        first = saved(found.groupBy("window", "check").agg(F.min(place).alias("first")))
+        same_text = (F.col("first.doc_id").eqNullSafe(F.col("doc_id"))) & (F.col("first.text_hash") == F.col("text_hash"))
+        # A later window that overlaps the first one in its own text spares the lines they share.
+        start = F.when(same_text, F.greatest("pos", F.col("first.pos") + WINDOW)).otherwise(F.col("pos"))
+        end = F.col("pos") + (WINDOW - 1)
+        later = found.join(first, on=["window", "check"]).where(place > F.col("first")).where(start <= end)
+        return saved(later.select("doc_id", "text_hash", F.explode(F.sequence(start, end)).alias("pos")).groupBy(
+            "doc_id", "text_hash").agg(F.collect_set("pos").alias("marked"))).checkpoint()
 
 
 def _without(lines: Column, marked: Column, min_chars: int) -> Column:

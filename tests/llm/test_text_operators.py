@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from linkrank.llm import byte_bpe, licenses, line_dedup, mixing, phrase_prints, simhash, toxicity
+from linkrank.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, cut string"
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two", "a" * 30_000, "word " * 5_000, "Ünï çödé 中文 🙂 \x1c\x85", "same text here now", "same text here now"]
@@ -152,6 +154,24 @@ def test_a_single_repeated_line_stays_and_paragraphs_stay_apart(spark):
     assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: "Before it.\nAfter it."}
 
 
+def files_on_disk(spark):
+    """Shuffle files of a local session, and folders under its checkpoint folder that are no checkpoints."""
+    held = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    folder = checkpoint_root(spark).removeprefix("file:")
+    return {*held.mkString("\n").split("\n")} | {x for x in os.listdir(folder) if not x.startswith("rdd-")}
+
+
+def test_line_dedup_frees_the_disk_of_its_steps(spark):
+    docs = documents(spark, [words(i, 8) + ". " + PASSAGE for i in range(40)])
+    before = files_on_disk(spark)
+    result = line_dedup.dedup_lines(docs)
+    end = time.monotonic() + 20
+    while files_on_disk(spark) - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not files_on_disk(spark) - before
+    assert result.where(F.contains("text", F.lit("river"))).count() == 1
+
+
 def test_raked_shares_meet_their_targets(spark):
     cells = [(s, t, p, n) for s, n0 in (("a", 900), ("b", 100), (None, 50)) for t, n1 in (("en", 3), ("de", 1)) for p, n in (("x", n0 * n1), ("y", n0))]
     targets = {"source": {"a": 0.5, "b": 0.4}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"x": 0.7, "y": 0.3}}
